@@ -1,0 +1,79 @@
+"""Keyed tables merged once per micro-batch, stored as numbered versions.
+
+Batch ``n`` reads the newest complete version older than ``n``, merges its
+changes and writes version ``n`` in overwrite mode. A batch replayed after a
+failure therefore rebuilds the same version from the same input, so a replay
+changes nothing, and readers never see a half-written table: a version counts
+only once its ``_SUCCESS`` marker exists.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+VERSION_PREFIX = "v="
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len(VERSION_PREFIX):]))
+    return sorted(found)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root}/{VERSION_PREFIX}{version:020d}"
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Newest complete version, optionally only among those older than ``before``."""
+    vs = [v for v in _versions(spark, root) if before is None or v < before]
+    return vs[-1] if vs else None
+
+
+def read_latest(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest complete version of the table; no version yet reads as empty."""
+    v = latest_version(spark, root, before)
+    if v is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(root, v))
+
+
+def merge_batch(
+    changes: DataFrame,
+    root: str,
+    batch_id: int,
+    keys: list[str],
+    schema: T.StructType,
+    keep=None,
+) -> None:
+    """Write version ``batch_id``: the previous version with ``changes`` upserted by ``keys``.
+
+    ``changes`` holds the new whole row of every changed key. ``keep`` is an
+    optional Column; changed rows failing it are removed from the table.
+    """
+    spark = changes.sparkSession
+    previous = read_latest(spark, root, schema, before=batch_id)
+    columns = [f.name for f in schema.fields]
+    changes = changes.persist()
+    try:
+        changed_keys = changes.select(*[changes[k].alias(f"_key_{i}") for i, k in enumerate(keys)])
+        # NULL is a key value of its own, so keys match null-safely.
+        match = None
+        for i, k in enumerate(keys):
+            cond = previous[k].eqNullSafe(changed_keys[f"_key_{i}"])
+            match = cond if match is None else match & cond
+        unchanged = previous.join(changed_keys, match, "left_anti")
+        kept = (changes.where(keep) if keep is not None else changes).select(*columns)
+        unchanged.unionByName(kept).write.mode("overwrite").parquet(version_path(root, batch_id))
+    finally:
+        changes.unpersist()

@@ -92,10 +92,22 @@ def delivery_time_model(events: DataFrame) -> DataFrame:
     model = fit_delivery_time_model(events)
     in_flight = active_shipments(events).join(shipment_attributes(events), "shipment_id")
     scored = model.transform(_fillna_categories(in_flight))
-    return scored.join(in_flight.select("shipment_id", *CATEGORICAL_FEATURES), "shipment_id").select(
+    return scored.select(
         "shipment_id",
         "status",
-        *[in_flight[c] for c in CATEGORICAL_FEATURES],
-        scored["weight"],
+        *CATEGORICAL_FEATURES,
+        "weight",
         F.col("prediction").alias("predicted_lead_hours"),
     )
+
+
+def evaluate_delivery_time_model(events: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> float:
+    """Root mean squared error of the model on a held-out share of delivered shipments."""
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    data = _fillna_categories(delivery_training_set(events)).where(F.col("label").isNotNull())
+    train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed)
+    model = _pipeline().fit(train)
+    return RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse").evaluate(
+        model.transform(test)
+    )

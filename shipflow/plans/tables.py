@@ -35,7 +35,11 @@ def table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derby_url(folder: str, name: str = "shipments") -> str:
-    """JDBC URL of an embedded Derby database in ``folder``, created on first use."""
+    """JDBC URL of an embedded Derby database in local ``folder``, created on first use."""
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    if "://" in folder:
+        raise ValueError("an embedded Derby database needs a local folder; pass a JDBC url instead")
     return f"jdbc:derby:{folder}/{name};create=true"
 
 
@@ -48,8 +52,7 @@ def write_log_to_sql(spark: SparkSession, data_dir: str, url: str | None = None,
     events = log(spark, data_dir)
     url = url or derby_url(new_work_dir(spark, "sql"))
     jdbc_sink(events, url, table, mode="overwrite")
-    back = read_jdbc(spark, url, table)
-    return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in EVENT_COLUMNS])
+    return read_jdbc(spark, url, table, EVENT_SCHEMA)
 
 
 COMPACT_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("event_date", T.DateType(), True)])

@@ -57,20 +57,46 @@ def snapshot_batch(target: str, transform: Callable[[DataFrame], DataFrame] | No
     return write
 
 
+def _doubles_as_text(url: str) -> bool:
+    # Derby's DOUBLE holds no NaN or infinity, so doubles are stored there as exact text.
+    return url.startswith("jdbc:derby:")
+
+
+def _double_columns(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+
+
 def jdbc_sink(df: DataFrame, url: str, table: str, mode: str = "append", properties: dict | None = None) -> None:
     """Append to or replace a SQL database table, creating it on first write.
 
     Write errors are raised to the caller; nothing is swallowed. An append is
-    not idempotent, so a retried append can add a batch twice.
+    not idempotent, so a retried append can add a batch twice. On Derby, double
+    columns are stored as text that reads back to the identical double,
+    NaN included.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
-    df.write.jdbc(url=url, table=table, mode=mode, properties=dict(properties or {}))
+    props = dict(properties or {})
+    if _doubles_as_text(url):
+        doubles = _double_columns(df.schema)
+        if doubles:
+            df = df.select(*[F.col(c).cast(T.StringType()).alias(c) if c in doubles else F.col(c) for c in df.columns])
+    df.write.jdbc(url=url, table=table, mode=mode, properties=props)
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    """Read a SQL database table whole."""
-    return spark.read.jdbc(url=url, table=table, properties=dict(properties or {}))
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    schema: T.StructType | None = None,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read a SQL database table whole; with ``schema``, columns are named and typed as declared."""
+    df = spark.read.jdbc(url=url, table=table, properties=dict(properties or {}))
+    if schema is None:
+        return df
+    stored = {c.lower(): c for c in df.columns}
+    return df.select(*[F.col(stored[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def kafka_source(

@@ -155,7 +155,8 @@ def late_arrivals(
         Window.unboundedPreceding, -1
     )
     with_inside = timed.withColumn("inside_max", F.max("event_time").over(inside))
-    bucket_max = timed.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
+    # Derived from the windowed rows, so both branches share one exchange and one parse.
+    bucket_max = with_inside.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
     # One row per arrival bucket: the size follows the arrival time span, not the data volume.
     carried = bucket_max.withColumn(
         "carry_max",

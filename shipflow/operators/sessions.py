@@ -1,17 +1,26 @@
 """Vehicle activity sessions: runs of events with gaps shorter than an idle limit.
 
 A plain per-vehicle window would put a busy vehicle's whole history into one
-task. Instead, events are collapsed to distinct (vehicle, time) with a count,
-the timeline is cut into day buckets (at least as long as the idle limit), and
-windows run per (vehicle, bucket). The only cross-bucket information needed -
-the last event time and the last session start of earlier buckets - comes from
-a small per-bucket table.
+task. Instead the plan is one pipeline over bounded pieces:
+
+1. collapse events to distinct (key, time) with a count (map-side combined, so
+   repeated events cost nothing downstream);
+2. cut each key's timeline into day buckets and, with a window per
+   (key, bucket), split each bucket into runs: a run starts at the bucket's
+   first point or after a gap of at least the idle limit;
+3. summarise each run (first and last time, event count) - a table whose size
+   follows the number of runs, not the number of events;
+4. with a window per key over that summary, decide whether a bucket's first
+   run continues the previous bucket's last run, and give every run the start
+   of the session it belongs to;
+5. add up the runs of each session.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def activity_sessions(
@@ -26,63 +35,47 @@ def activity_sessions(
     A session ends when the next event of the same key comes ``gap_minutes`` or
     more after the previous one. Rows with a NULL key or time are left out.
     """
-    gap_micros = gap_minutes * 60 * 1_000_000
-    if bucket_seconds * 1_000_000 < gap_micros:
-        raise ValueError("bucket_seconds must be at least the session gap")
+    gap_us = gap_minutes * 60 * 1_000_000
     points = (
         events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
-        .groupBy(key, time_col)
+        .groupBy(key, F.unix_micros(time_col).alias("us"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("us", F.unix_micros(time_col))
         .withColumn("bucket", F.floor(F.col("us") / F.lit(bucket_seconds * 1_000_000)))
     )
     in_bucket = Window.partitionBy(key, "bucket").orderBy("us")
-    points = points.withColumn("prev_us", F.lag("us").over(in_bucket))
-
-    # Per (key, bucket): the last event time of the previous non-empty bucket.
-    per_key = Window.partitionBy(key).orderBy("bucket")
-    bucket_last = (
-        points.groupBy(key, "bucket")
-        .agg(F.max("us").alias("last_us"))
-        .withColumn("prev_bucket_last_us", F.lag("last_us").over(per_key))
-        .select(key, "bucket", "prev_bucket_last_us")
-    )
-    points = (
-        points.join(bucket_last, [key, "bucket"])
-        .withColumn("prev_us", F.coalesce("prev_us", "prev_bucket_last_us"))
+    prev = F.lag("us").over(in_bucket)
+    runs = (
+        points.withColumn("opens", prev.isNull() | (F.col("us") - prev >= F.lit(gap_us)))
+        .withColumn("first_in_bucket", prev.isNull())
         .withColumn(
-            "start_us",
-            F.when(
-                F.col("prev_us").isNull() | (F.col("us") - F.col("prev_us") >= F.lit(gap_micros)),
-                F.col("us"),
+            "run_us",
+            F.max(F.when(F.col("opens"), F.col("us"))).over(
+                in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             ),
         )
-        .drop("prev_bucket_last_us")
-    )
-
-    # Session start of each point: latest start so far in its bucket, else carried in.
-    carried = (
-        points.groupBy(key, "bucket")
-        .agg(F.max("start_us").alias("bucket_start_us"))
-        .withColumn(
-            "carry_start_us",
-            F.max("bucket_start_us").over(per_key.rowsBetween(Window.unboundedPreceding, -1)),
+        .groupBy(key, "bucket", "run_us")
+        .agg(
+            F.sum("n").alias("n"),
+            F.max("us").alias("last_us"),
+            F.max(F.col("first_in_bucket").cast(T.IntegerType())).alias("first_run"),
         )
-        .select(key, "bucket", "carry_start_us")
     )
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    assigned = (
-        points.withColumn("inside_start_us", F.max("start_us").over(running))
-        .join(carried, [key, "bucket"])
-        .withColumn("session_us", F.coalesce("inside_start_us", "carry_start_us"))
+    along_key = Window.partitionBy(key).orderBy("bucket", "run_us")
+    prev_last = F.lag("last_us").over(along_key)
+    continues = (F.col("first_run") == 1) & prev_last.isNotNull() & (F.col("run_us") - prev_last < F.lit(gap_us))
+    sessions = runs.withColumn("session_us", F.when(~continues, F.col("run_us"))).withColumn(
+        "session_us",
+        F.last("session_us", ignorenulls=True).over(
+            along_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
     )
     return (
-        assigned.groupBy(key, "session_us")
-        .agg(F.sum("n").alias("events"), F.max("us").alias("last_us"))
+        sessions.groupBy(key, "session_us")
+        .agg(F.sum("n").alias("events"), F.max("last_us").alias("last_us"))
         .select(
             key,
             F.timestamp_micros("session_us").alias("session_start"),
-            F.timestamp_micros(F.col("last_us") + F.lit(gap_micros)).alias("session_end"),
-            F.col("events").cast("bigint").alias("events"),
+            F.timestamp_micros(F.col("last_us") + F.lit(gap_us)).alias("session_end"),
+            F.col("events").cast(T.LongType()).alias("events"),
         )
     )

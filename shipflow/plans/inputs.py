@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shipflow.operators.events import parse_messages
 from shipflow.schema import EVENT_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA
 from shipflow.session import configure
-from shipflow.sources.tables import read_table
+from shipflow.sources.tables import read_table, spread
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,9 +17,9 @@ def log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored broker messages."""
+    """The stored broker messages, spread over the cluster for parsing when the scan is narrow."""
     configure(spark)
-    return read_table(spark, data_dir, "shipment_messages", MESSAGE_SCHEMA)
+    return spread(read_table(spark, data_dir, "shipment_messages", MESSAGE_SCHEMA))
 
 
 def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def approx_unique_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_window_unique_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct shipments per one-hour window and destination."""
     return sketches.approx_window_distinct(
-        parsed_messages(spark, data_dir), "shipment_id", "1 hour", "destination", 0.01, "approx_shipments"
+        parsed_messages(spark, data_dir), "shipment_id", "1 hour", "destination", 0.02, "approx_shipments"
     )
 
 

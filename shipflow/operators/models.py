@@ -32,15 +32,22 @@ def revenue_rate_fit(events: DataFrame) -> DataFrame:
 
 
 CATEGORICAL_FEATURES = ("origin", "destination", "priority")
+# Ridge strengths tried; a validation split picks one, so noise-only features shrink away.
+REG_PARAMS = (0.01, 0.1, 1.0, 10.0, 100.0)
 
 
 def shipment_attributes(events: DataFrame) -> DataFrame:
-    """Per shipment: one value of each fixed attribute (the greatest non-NULL one, for determinism)."""
+    """Per shipment: one value of each fixed attribute.
+
+    Category text is trimmed and lower-cased so case and space variants of one
+    city or priority count as one level; the greatest value is kept, for
+    determinism, and a NaN weight is ignored.
+    """
     return (
         events.where(F.col("shipment_id").isNotNull())
         .groupBy("shipment_id")
         .agg(
-            *[F.max(c).alias(c) for c in CATEGORICAL_FEATURES],
+            *[F.max(F.lower(F.trim(c))).alias(c) for c in CATEGORICAL_FEATURES],
             F.max(F.when(~F.isnan("weight"), F.col("weight"))).alias("weight"),
         )
     )
@@ -53,10 +60,12 @@ def delivery_training_set(events: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline():
+def _pipeline(seed: int = 7):
     from pyspark.ml import Pipeline
+    from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
+    from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES
@@ -70,8 +79,15 @@ def _pipeline():
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES] + ["weight_filled"], outputCol="features"
     )
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
+    regression = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0)
+    tuned = TrainValidationSplit(
+        estimator=regression,
+        estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, list(REG_PARAMS)).build(),
+        evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
+        trainRatio=0.8,
+        seed=seed,
+    )
+    return Pipeline(stages=[*indexers, encoder, imputer, assembler, tuned])
 
 
 def _fillna_categories(df: DataFrame) -> DataFrame:
@@ -79,7 +95,7 @@ def _fillna_categories(df: DataFrame) -> DataFrame:
 
 
 def fit_delivery_time_model(events: DataFrame):
-    """Fit a linear model of lead hours on origin, destination, priority and weight."""
+    """Fit a ridge model of lead hours on origin, destination, priority and weight."""
     train = _fillna_categories(delivery_training_set(events)).where(F.col("label").isNotNull())
     return _pipeline().fit(train)
 
@@ -101,13 +117,16 @@ def delivery_time_model(events: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_delivery_time_model(events: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> float:
-    """Root mean squared error of the model on a held-out share of delivered shipments."""
+def evaluate_delivery_time_model(events: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> tuple[float, float]:
+    """Held-out root mean squared error of the model, and of always predicting the training mean."""
     from pyspark.ml.evaluation import RegressionEvaluator
 
     data = _fillna_categories(delivery_training_set(events)).where(F.col("label").isNotNull())
     train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed)
-    model = _pipeline().fit(train)
-    return RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse").evaluate(
+    model = _pipeline(seed).fit(train)
+    rmse = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse").evaluate(
         model.transform(test)
     )
+    mean = train.select(F.avg("label")).scalar()
+    baseline = test.select(F.sqrt(F.avg(F.pow(F.col("label") - mean, 2)))).first()[0]
+    return rmse, baseline

@@ -1,8 +1,13 @@
 """Approximate distinct counts and quantiles with bounded memory per group.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna style
-``percentile_approx`` merge partial sketches across partitions, so memory per
-group stays fixed however many rows the group holds.
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``): a
+sketch holds exact hash coupons while a group is small and switches to a
+fixed-size HLL array (2^lg_k buckets, about 1.04/sqrt(2^lg_k) relative error)
+once it grows, so small groups come out exact and large ones stay bounded.
+Sketches merge across partitions and micro-batches, and can be stored and
+unioned later (``hll_union_agg``) to roll windows up without the raw rows.
+Quantiles use ``percentile_approx``, whose rank error is at most
+1/``accuracy`` of the group size.
 """
 
 from __future__ import annotations
@@ -14,10 +19,17 @@ from pyspark.sql import types as T
 from shipflow.functions import event_time
 from shipflow.operators.metrics import flatten_window
 
+DEFAULT_LG_K = 12
 
-def approx_distinct(events: DataFrame, col: str, rsd: float = 0.01, alias: str | None = None) -> DataFrame:
-    """Estimated number of distinct non-NULL values of ``col`` (relative standard deviation ``rsd``)."""
-    return events.agg(F.approx_count_distinct(col, rsd).cast(T.DoubleType()).alias(alias or f"approx_{col}"))
+
+def approx_distinct_count(col: str, lg_k: int = DEFAULT_LG_K):
+    """Column: estimated number of distinct non-NULL values of ``col`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast(T.DoubleType())
+
+
+def approx_distinct(events: DataFrame, col: str, lg_k: int = DEFAULT_LG_K, alias: str | None = None) -> DataFrame:
+    """One row: estimated number of distinct non-NULL values of ``col``."""
+    return events.agg(approx_distinct_count(col, lg_k).alias(alias or f"approx_{col}"))
 
 
 def approx_window_distinct(
@@ -25,7 +37,7 @@ def approx_window_distinct(
     col: str = "shipment_id",
     size: str = "1 hour",
     by: str = "destination",
-    rsd: float = 0.01,
+    lg_k: int = DEFAULT_LG_K,
     alias: str = "approx_shipments",
 ) -> DataFrame:
     """Estimated distinct ``col`` per event-time window and ``by`` value."""
@@ -33,7 +45,7 @@ def approx_window_distinct(
         F.col("timestamp_parsed").isNotNull()
     )
     grouped = timed.groupBy(F.window("timestamp_parsed", size).alias("window"), F.col(by)).agg(
-        F.approx_count_distinct(col, rsd).cast(T.DoubleType()).alias(alias)
+        approx_distinct_count(col, lg_k).alias(alias)
     )
     return flatten_window(grouped, by)
 

@@ -22,13 +22,13 @@ def top_vehicles_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unique_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct vehicles, with bounded memory."""
-    return sketches.approx_distinct(parsed_messages(spark, data_dir), "vehicle_id", 0.01, "approx_vehicles")
+    return sketches.approx_distinct(parsed_messages(spark, data_dir), "vehicle_id", 12, "approx_vehicles")
 
 
 def approx_window_unique_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct shipments per one-hour window and destination."""
     return sketches.approx_window_distinct(
-        parsed_messages(spark, data_dir), "shipment_id", "1 hour", "destination", 0.02, "approx_shipments"
+        parsed_messages(spark, data_dir), "shipment_id", "1 hour", "destination", 12, "approx_shipments"
     )
 
 

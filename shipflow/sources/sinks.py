@@ -92,7 +92,11 @@ def read_jdbc(
     properties: dict | None = None,
 ) -> DataFrame:
     """Read a SQL database table whole; with ``schema``, columns are named and typed as declared."""
-    df = spark.read.jdbc(url=url, table=table, properties=dict(properties or {}))
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**dict(properties or {}))
+    if _doubles_as_text(url):
+        # Derby stores Spark strings as CLOB, which it cannot compare, so filters stay in Spark.
+        reader = reader.option("pushDownPredicate", "false")
+    df = reader.load()
     if schema is None:
         return df
     stored = {c.lower(): c for c in df.columns}

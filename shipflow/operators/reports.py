@@ -79,6 +79,32 @@ def window_rows_labelled(windowed_metrics: DataFrame) -> DataFrame:
     return windowed_metrics.withColumn("window_time", window_label())
 
 
+# Display names of the dashboard's tables, column name to label.
+RECENT_WINDOW_LABELS = {
+    "window_time": "Time Window",
+    "destination": "City",
+    "shipment_count": "Shipments",
+    "avg_weight": "Avg Weight (kg)",
+}
+EVENT_LOG_LABELS = {
+    "timestamp": "Timestamp",
+    "shipment_id": "Shipment ID",
+    "priority": "Priority",
+    "origin": "Origin",
+    "destination": "Destination",
+    "vehicle_id": "Vehicle ID",
+    "weight": "Weight (kg)",
+    "status": "Status",
+    "revenue": "Revenue (₹)",
+}
+
+
+def recent_windows_table(windowed_metrics: DataFrame, n: int = 10) -> DataFrame:
+    """The recent-windows table: the ``n`` latest window rows, labelled, with display column names."""
+    latest = window_rows_labelled(latest_windows(windowed_metrics, n))
+    return report_columns(latest, {"position": "position", **RECENT_WINDOW_LABELS})
+
+
 RECENT_EVENT_ORDER = (
     "shipment_id",
     "status",

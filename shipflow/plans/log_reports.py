@@ -175,6 +175,11 @@ def latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_windows(metrics.tumbling_metrics(log(spark, data_dir)), 10)
 
 
+def recent_windows_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's recent-windows table: latest ten windows, labelled, with display names."""
+    return reports.recent_windows_table(metrics.tumbling_metrics(log(spark, data_dir)), 10)
+
+
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen log rows with the greatest timestamp text."""
     return reports.recent_events(log(spark, data_dir), 15)

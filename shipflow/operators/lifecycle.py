@@ -168,7 +168,8 @@ def stage_funnel(events: DataFrame, stage_catalog: DataFrame) -> DataFrame:
         "status",
         F.coalesce(F.col("shipments"), F.lit(0).cast(T.LongType())).alias("shipments"),
     )
-    created = funnel.where(F.col("stage_idx") == 0).select(F.max("shipments")).scalar()
+    # One row per catalogued stage, so this window covers five rows.
+    created = F.max(F.when(F.col("stage_idx") == 0, F.col("shipments"))).over(Window.partitionBy())
     return funnel.withColumn(
         "pct_of_created",
         F.when(created > 0, F.lit(100.0) * F.col("shipments") / created),

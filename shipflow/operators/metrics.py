@@ -14,7 +14,7 @@ Money and weight are doubles; a NaN input makes its sum or mean NaN.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,22 @@ def overall_kpis(events: DataFrame) -> DataFrame:
     )
 
 
+def headline_numbers(events: DataFrame) -> DataFrame:
+    """One pass, one row: the three KPIs and the exact unique-vehicle count (NULL counted once).
+
+    NULL revenue or weight shows as 0.0 and an empty input gives (0, 0.0, 0.0, 0).
+    """
+    return events.agg(
+        F.count("shipment_id").alias("total_shipments"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.avg("weight"), F.lit(0.0)).alias("avg_weight"),
+        (
+            F.count_distinct("vehicle_id")
+            + F.coalesce(F.max(F.col("vehicle_id").isNull().cast(T.LongType())), F.lit(0))
+        ).alias("unique_vehicles"),
+    )
+
+
 def city_metrics(events: DataFrame, by: str = "destination") -> DataFrame:
     """Per city (exact text, NULL its own group): event count, revenue and mean weight."""
     return events.groupBy(by).agg(*_event_measures())
@@ -108,7 +124,9 @@ def revenue_by_priority(events: DataFrame) -> DataFrame:
         F.sum("revenue").alias("revenue"),
         F.avg("weight").alias("avg_weight"),
     )
-    total = grouped.select(F.sum("revenue")).scalar()
+    # The total comes from the aggregate itself (one row per priority text), so the
+    # log is scanned once.
+    total = F.sum("revenue").over(Window.partitionBy())
     return grouped.withColumn("revenue_share", F.lit(100.0) * F.col("revenue") / total)
 
 
@@ -144,8 +162,6 @@ def cumulative_daily_revenue(events: DataFrame) -> DataFrame:
     The running total is a window over the per-day table, whose size is the
     number of calendar days covered, not the number of events.
     """
-    from pyspark.sql import Window
-
     daily = _with_day(events).groupBy("day").agg(F.sum("revenue").alias("revenue"))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("running_revenue", F.sum("revenue").over(w))

@@ -22,8 +22,12 @@ def _positioned(df: DataFrame, order: list[Column]) -> DataFrame:
 
 
 def status_share(status_metrics: DataFrame) -> DataFrame:
-    """Each status's percent of all counted rows."""
-    total = status_metrics.select(F.sum("count")).scalar()
+    """Each status's percent of all counted rows.
+
+    The total is a window over the status table (one row per status text), so
+    the input behind it is read once.
+    """
+    total = F.sum("count").over(Window.partitionBy())
     return status_metrics.withColumn("percent", F.lit(100.0) * F.col("count") / total)
 
 

@@ -151,8 +151,7 @@ def status_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Always one row of the four headline numbers, NULL shown as zero."""
-    events = log(spark, data_dir)
-    return reports.kpi_summary(metrics.overall_kpis(events), metrics.unique_vehicles(events))
+    return metrics.headline_numbers(log(spark, data_dir))
 
 
 def format_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

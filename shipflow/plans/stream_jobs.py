@@ -16,7 +16,7 @@ from shipflow.operators.reports import table_audit
 from shipflow.plans.inputs import messages as read_messages
 from shipflow.plans.record_reports import publish_records
 from shipflow.schema import EVENT_SCHEMA, RESULT_SCHEMAS, RESULT_TABLES
-from shipflow.session import configure, new_work_dir
+from shipflow.session import configure, configure_streaming, new_work_dir
 from shipflow.sources.tables import read_message_stream, read_result_table
 from shipflow.streaming.ingest import start_log_ingest, start_validated_ingest
 from shipflow.streaming.pipeline import run_bounded, start_pipeline
@@ -31,14 +31,16 @@ from shipflow.streaming.versioned import read_latest
 from shipflow.streaming.watermark import start_watermarked_windows
 
 DRAIN = {"availableNow": True}
+# Files per micro-batch when draining a backlog, so no batch has to hold all of it.
+FILES_PER_BATCH = 256
 # Longest wait for a drained stream; a query still running then is stopped.
 TIMEOUT_SECONDS = 3600.0
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str):
-    configure(spark)
+    configure_streaming(spark)
     work = new_work_dir(spark, name)
-    return read_message_stream(spark, data_dir), work
+    return read_message_stream(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH), work
 
 
 def _running(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -184,11 +186,11 @@ TOPIC_SCHEMA = T.StructType(
 def daily_shipment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the records as messages, drain them from the first message through the
     seven outputs, and audit the written tables."""
-    configure(spark)
+    configure_streaming(spark)
     work = new_work_dir(spark, "daily-run")
     topic = f"{work}/topic/shipment-events"
     publish_records(spark, data_dir, topic)
-    stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(topic)
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", str(FILES_PER_BATCH)).parquet(topic)
     queries = start_pipeline(stream, f"{work}/tables", f"{work}/_checkpoints", available_now=True)
     run_bounded(queries, TIMEOUT_SECONDS)
     return _audit_outputs(spark, f"{work}/tables")

@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -18,6 +20,21 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def configure_streaming(spark: SparkSession) -> SparkSession:
+    """Streaming defaults for large state, applied only where the session has not chosen.
+
+    Keyed state (windows, shipments, vehicles) can outgrow executor memory, so new
+    queries keep it in RocksDB with changelog checkpointing. A query resumed
+    from an existing checkpoint keeps the provider it was started with.
+    """
+    configure(spark)
+    chosen = spark.conf.get(STATE_STORE_KEY, None) or spark.sparkContext.getConf().get(STATE_STORE_KEY, None)
+    if not chosen:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

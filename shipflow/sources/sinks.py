@@ -108,19 +108,29 @@ def kafka_source(
     servers: str,
     topic: str,
     starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to one Kafka topic as a stream of ``key``/``value`` binary messages.
 
+    ``max_offsets_per_trigger`` bounds each micro-batch when draining a backlog;
+    ``min_partitions`` splits topic partitions into more Spark tasks without a
+    shuffle, which spreads JSON parsing when the topic has few partitions.
     Needs the ``spark-sql-kafka-0-10`` connector matching the Spark build on the
     classpath.
     """
-    return (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .load()
+        .option("failOnDataLoss", "true")
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    return reader.load()
 
 
 def kafka_sink(df: DataFrame, servers: str, topic: str) -> None:

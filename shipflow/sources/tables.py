@@ -84,8 +84,8 @@ def read_message_stream(
 ) -> DataFrame:
     """Stream a stored message table, file by file, as the broker would hand it over.
 
-    The table may be a single Parquet file inside ``root`` or a folder of files;
-    new files appearing later are picked up as new micro-batches.
+    The table may be a folder of files or a single Parquet file inside ``root``;
+    new files appearing in the folder are picked up as new micro-batches.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:

@@ -58,16 +58,21 @@ def write_log_to_sql(spark: SparkSession, data_dir: str, url: str | None = None,
 COMPACT_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("event_date", T.DateType(), True)])
 
 
-def compact_log(events: DataFrame, target: str) -> None:
+def compact_log(events: DataFrame, target: str, files: int | None = None) -> None:
     """Rewrite the log without exact duplicate rows, partitioned by UTC event date.
 
     The whole output is replaced. Duplicates are removed by a hash aggregate
-    whose map-side step collapses repeated rows before the shuffle.
+    whose map-side step collapses repeated rows before the shuffle. Rows are then
+    range-partitioned on (date, row hash): a busy day is split over several
+    writer tasks and quiet days share one, so output files stay even in size
+    and few in number.
     """
+    distinct = events.dropDuplicates(list(EVENT_COLUMNS)).withColumn(
+        "event_date", F.to_date(event_time("timestamp"))
+    )
+    n = files or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        events.dropDuplicates(list(EVENT_COLUMNS))
-        .withColumn("event_date", F.to_date(event_time("timestamp")))
-        .repartition("event_date")
+        distinct.repartitionByRange(n, "event_date", F.xxhash64(*EVENT_COLUMNS))
         .write.mode("overwrite")
         .partitionBy("event_date")
         .parquet(target)

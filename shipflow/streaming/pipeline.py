@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shipflow.operators.events import parse_events
 from shipflow.schema import EVENT_COLUMNS
-from shipflow.sources.sinks import append_batch
+from shipflow.sources.sinks import append_batch, snapshot_batch
 from shipflow.streaming.running import RUNNING_METRICS, start_running_aggregate
 
 # Cadence per output: the raw log every second, aggregates every two, windows every five.
@@ -32,6 +32,54 @@ def with_trigger(writer, interval: str | None = None, available_now: bool = Fals
     return writer.trigger(processingTime=interval or "2 seconds")
 
 
+def for_each_batch(
+    stream: DataFrame,
+    fn,
+    checkpoint: str,
+    output_mode: str = "append",
+    interval: str | None = None,
+    available_now: bool = False,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Start a query that calls ``fn(batch_df, batch_id)`` on every micro-batch.
+
+    The batch id lets ``fn`` write idempotently: a batch replayed after a
+    failure arrives with the same id and the same rows.
+    """
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return with_trigger(writer, interval, available_now).start()
+
+
+def append_sink(
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    interval: str = "1 second",
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Append every row of a stream to a Parquet table, skipping empty micro-batches."""
+    return for_each_batch(stream, append_batch(target), checkpoint, "append", interval, available_now)
+
+
+def snapshot_sink(
+    aggregate: DataFrame,
+    target: str,
+    checkpoint: str,
+    interval: str = "2 seconds",
+    available_now: bool = False,
+    transform=None,
+) -> StreamingQuery:
+    """Replace a Parquet table with the whole result of a streaming aggregate after each batch.
+
+    An empty result leaves the table as it is.
+    """
+    return for_each_batch(
+        aggregate, snapshot_batch(target, transform), checkpoint, "complete", interval, available_now
+    )
+
+
 def start_ingest(
     events: DataFrame,
     target: str,

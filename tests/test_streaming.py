@@ -199,3 +199,21 @@ def test_unique_vehicles_stream_counts_null_once(spark, work):
     q = start_running_aggregate(events, "vehicle_metrics", f"{work}/v", f"{work}/ck", {"availableNow": True})
     run_bounded([q], 600)
     assert rows(read_result_table(spark, f"{work}/v", RESULT_SCHEMAS["vehicle_metrics"])) == [(4,)]
+
+
+def test_sink_starters_append_snapshot_and_batch_ids(spark, work):
+    from shipflow.streaming import append_sink, for_each_batch, snapshot_sink
+
+    root, values = golden_source((4, 4, 5))
+    events = ev.parse_events(stream(spark, root), "value")
+    seen = []
+    queries = [
+        append_sink(events, f"{work}/log", f"{work}/ck1", available_now=True),
+        snapshot_sink(metrics.status_metrics(events), f"{work}/status", f"{work}/ck2", available_now=True),
+        for_each_batch(events, lambda df, batch_id: seen.append((batch_id, df.count())), f"{work}/ck3", available_now=True),
+    ]
+    run_bounded(queries, 600)
+    assert read_result_table(spark, f"{work}/log", EVENT_SCHEMA).count() == len(values)
+    batch = metrics.status_metrics(ev.parse_events(spark.createDataFrame([(v,) for v in values], "value binary"), "value"))
+    same(read_result_table(spark, f"{work}/status", RESULT_SCHEMAS["status_metrics"]), batch, "status snapshot")
+    assert [b for b, _ in seen] == [0, 1, 2] and sum(n for _, n in seen) == len(values)

@@ -86,6 +86,7 @@ def _pipeline(seed: int = 7):
         evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
         trainRatio=0.8,
         seed=seed,
+        parallelism=len(REG_PARAMS),
     )
     return Pipeline(stages=[*indexers, encoder, imputer, assembler, tuned])
 
@@ -95,9 +96,20 @@ def _fillna_categories(df: DataFrame) -> DataFrame:
 
 
 def fit_delivery_time_model(events: DataFrame):
-    """Fit a ridge model of lead hours on origin, destination, priority and weight."""
+    """Fit a ridge model of lead hours on origin, destination, priority and weight.
+
+    The training set (one row per delivered shipment) is cached, memory and disk,
+    for the duration of the fit, since every pipeline stage and validation fit
+    passes over it again.
+    """
+    from pyspark import StorageLevel
+
     train = _fillna_categories(delivery_training_set(events)).where(F.col("label").isNotNull())
-    return _pipeline().fit(train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _pipeline().fit(train)
+    finally:
+        train.unpersist()
 
 
 def delivery_time_model(events: DataFrame) -> DataFrame:
@@ -121,12 +133,18 @@ def evaluate_delivery_time_model(events: DataFrame, test_fraction: float = 0.2,
     """Held-out root mean squared error of the model, and of always predicting the training mean."""
     from pyspark.ml.evaluation import RegressionEvaluator
 
+    from pyspark import StorageLevel
+
     data = _fillna_categories(delivery_training_set(events)).where(F.col("label").isNotNull())
-    train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed)
-    model = _pipeline(seed).fit(train)
-    rmse = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse").evaluate(
-        model.transform(test)
-    )
-    mean = train.select(F.avg("label")).scalar()
-    baseline = test.select(F.sqrt(F.avg(F.pow(F.col("label") - mean, 2)))).first()[0]
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed)
+        model = _pipeline(seed).fit(train)
+        rmse = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse").evaluate(
+            model.transform(test)
+        )
+        mean = train.select(F.avg("label")).first()[0]
+        baseline = test.select(F.sqrt(F.avg(F.pow(F.col("label") - F.lit(mean), 2)))).first()[0]
+    finally:
+        data.unpersist()
     return rmse, baseline

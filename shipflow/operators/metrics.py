@@ -182,3 +182,17 @@ def vehicle_utilization(events: DataFrame) -> DataFrame:
             F.max("_t").alias("last_event_time"),
         )
     )
+
+
+def priority_mix_by_day(events: DataFrame) -> DataFrame:
+    """Per UTC event day and priority text: created shipments and their percent of the day.
+
+    A created shipment is a distinct shipment id with a 'Shipment Created' row
+    that day; the day's total is a window over the small per-day table.
+    """
+    created = _with_day(events).where(
+        F.col("shipment_id").isNotNull() & (F.col("status") == F.lit("Shipment Created"))
+    )
+    per_priority = created.groupBy("day", "priority").agg(F.count_distinct("shipment_id").alias("shipments"))
+    day_total = F.sum("shipments").over(Window.partitionBy("day"))
+    return per_priority.withColumn("pct_of_day", F.lit(100.0) * F.col("shipments") / day_total)

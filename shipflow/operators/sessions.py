@@ -79,3 +79,42 @@ def activity_sessions(
             F.col("events").cast(T.LongType()).alias("events"),
         )
     )
+
+
+def longest_gaps(
+    events: DataFrame,
+    key: str = "vehicle_id",
+    time_col: str = "event_time",
+    bucket_seconds: int = 86_400,
+) -> DataFrame:
+    """Per key: the longest time between two consecutive events, and when it started and ended.
+
+    Like the sessions, consecutive pairs are found with windows per (key, day
+    bucket); the pair that crosses into a bucket comes from a window over the
+    small per-bucket table of first and last times. Keys with one distinct
+    event time have no gap and are absent. Ties keep the earliest gap.
+    """
+    points = (
+        events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+        .groupBy(key, F.unix_micros(time_col).alias("us"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("bucket", F.floor(F.col("us") / F.lit(bucket_seconds * 1_000_000)))
+    )
+    in_bucket = Window.partitionBy(key, "bucket").orderBy("us")
+    inside = points.select(key, F.lag("us").over(in_bucket).alias("from_us"), F.col("us").alias("to_us"))
+    buckets = points.groupBy(key, "bucket").agg(F.min("us").alias("first_us"), F.max("us").alias("last_us"))
+    across = buckets.select(
+        key,
+        F.lag("last_us").over(Window.partitionBy(key).orderBy("bucket")).alias("from_us"),
+        F.col("first_us").alias("to_us"),
+    )
+    gaps = inside.unionByName(across).where(F.col("from_us").isNotNull())
+    best = gaps.groupBy(key).agg(
+        F.max_by(F.struct("from_us", "to_us"), F.struct(F.col("to_us") - F.col("from_us"), -F.col("from_us"))).alias("g")
+    )
+    return best.select(
+        key,
+        ((F.col("g.to_us") - F.col("g.from_us")) / F.lit(3_600_000_000.0)).alias("gap_hours"),
+        F.timestamp_micros("g.from_us").alias("gap_start"),
+        F.timestamp_micros("g.to_us").alias("gap_end"),
+    )

@@ -63,3 +63,30 @@ def weight_quantiles(
     return usable.groupBy(by).agg(q.alias("q")).select(
         by, *[F.col("q")[i].alias(name) for i, name in enumerate(names)]
     )
+
+
+def window_sketches(
+    events: DataFrame,
+    col: str = "shipment_id",
+    size: str = "1 hour",
+    by: str = "destination",
+    lg_k: int = DEFAULT_LG_K,
+) -> DataFrame:
+    """Per event-time window and ``by`` value: a binary HLL sketch of ``col``.
+
+    Sketches are small (at most a few kilobytes) and can be stored instead of
+    raw events, then unioned into coarser periods with ``rollup_sketches``.
+    """
+    timed = events.withColumn("timestamp_parsed", event_time("timestamp")).where(
+        F.col("timestamp_parsed").isNotNull()
+    )
+    return timed.groupBy(F.window("timestamp_parsed", size).alias("window"), F.col(by)).agg(
+        F.hll_sketch_agg(col, lg_k).alias("sketch")
+    )
+
+
+def rollup_sketches(sketches: DataFrame, by: str = "destination", alias: str = "approx_shipments") -> DataFrame:
+    """Union window sketches into UTC days and estimate distinct values per day and ``by`` value."""
+    return sketches.groupBy(F.to_date("window.start").alias("day"), F.col(by)).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast(T.DoubleType()).alias(alias)
+    )

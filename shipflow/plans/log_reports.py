@@ -119,6 +119,11 @@ def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.daily_kpis(log(spark, data_dir))
 
 
+def priority_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day and priority: created shipments and their percent of the day."""
+    return metrics.priority_mix_by_day(log(spark, data_dir))
+
+
 def cumulative_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per event day and its running total."""
     return metrics.cumulative_daily_revenue(log(spark, data_dir))

@@ -58,3 +58,15 @@ def validated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_messages(messages(spark, data_dir)).select(
         "message_id", "valid", F.col("reason")
     )
+
+
+def daily_unique_shipments_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct shipments per UTC day and destination, from unioned hourly sketches."""
+    hourly = sketches.window_sketches(parsed_messages(spark, data_dir), "shipment_id", "1 hour", "destination", 12)
+    return sketches.rollup_sketches(hourly, "destination", "approx_shipments")
+
+
+def vehicle_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: its longest time without an event, in hours, and when that gap started and ended."""
+    timed = parsed_messages(spark, data_dir).withColumn("event_time", event_time("timestamp"))
+    return sessions.longest_gaps(timed, "vehicle_id", "event_time")

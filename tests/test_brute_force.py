@@ -123,3 +123,28 @@ def test_late_arrivals_match_running_maximum(spark):
         if t is not None:
             best = t if best is None else max(best, t)
     assert got == want
+
+
+def test_longest_gaps_cross_buckets(spark):
+    rng = random.Random(9)
+    points = []
+    for k in ("V-a", "V-b", "V-c"):
+        t = BASE
+        for _ in range(60):
+            t += dt.timedelta(minutes=rng.choice([1, 10, 45, 300, 2000]))
+            points.append((k, t))
+    points += [("V-solo", BASE), ("V-solo", BASE), (None, BASE)]
+    df = spark.createDataFrame(points, "vehicle_id string, event_time timestamp")
+    got = sorted(tuple(r) for r in sessions.longest_gaps(df, bucket_seconds=3600).collect())
+    want = []
+    by = defaultdict(set)
+    for k, t in points:
+        if k is not None:
+            by[k].add(t)
+    for k, ts in by.items():
+        ts = sorted(ts)
+        pairs = list(zip(ts, ts[1:]))
+        if pairs:
+            a, b = max(pairs, key=lambda p: (p[1] - p[0], -p[0].timestamp()))
+            want.append((k, (b - a).total_seconds() / 3600, a, b))
+    assert got == sorted(want)

@@ -47,3 +47,17 @@ def test_weight_quantiles_rank_within_1_percent(spark, odd):
             hi = sum(1 for x in w if x <= value)
             # Some rank the value holds lies within 1% of n of the target rank.
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (row["destination"], name)
+
+
+def test_daily_rollup_of_hourly_sketches_within_10_percent(spark, sf001):
+    approx = message_reports.daily_unique_shipments_rollup(spark, sf001)
+    exact = (
+        inputs.parsed_messages(spark, sf001)
+        .withColumn("t", F.expr("try_cast(timestamp as timestamp)"))
+        .where("t is not null and timestamp rlike '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?Z?$'")
+        .groupBy(F.to_date("t").alias("day"), "destination")
+        .agg(F.count_distinct("shipment_id").alias("exact"))
+    )
+    joined = approx.join(exact, [approx.day == exact.day, approx.destination.eqNullSafe(exact.destination)], "full")
+    assert joined.where(F.col("exact").isNull() | F.col("approx_shipments").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("approx_shipments") - F.col("exact")) > 0.1 * F.col("exact")).count() == 0

@@ -169,7 +169,7 @@ def _audit_outputs(spark: SparkSession, out_root: str) -> DataFrame:
 def start_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fan the message stream out to the log and six aggregates, drain it, and audit the tables."""
     stream, work = _stream(spark, data_dir, "all-outputs")
-    queries = start_pipeline(stream, f"{work}/tables", f"{work}/_checkpoints", available_now=True)
+    queries = start_pipeline(stream, f"{work}/tables", f"{work}/_checkpoints", available_now=True, share_parse=True)
     run_bounded(queries, TIMEOUT_SECONDS)
     return _audit_outputs(spark, f"{work}/tables")
 
@@ -191,6 +191,6 @@ def daily_shipment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = f"{work}/topic/shipment-events"
     publish_records(spark, data_dir, topic)
     stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", str(FILES_PER_BATCH)).parquet(topic)
-    queries = start_pipeline(stream, f"{work}/tables", f"{work}/_checkpoints", available_now=True)
+    queries = start_pipeline(stream, f"{work}/tables", f"{work}/_checkpoints", available_now=True, share_parse=True)
     run_bounded(queries, TIMEOUT_SECONDS)
     return _audit_outputs(spark, f"{work}/tables")

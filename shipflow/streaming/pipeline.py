@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shipflow.operators.events import parse_events
-from shipflow.schema import EVENT_COLUMNS
+from shipflow.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from shipflow.sources.sinks import append_batch, snapshot_batch
 from shipflow.streaming.running import RUNNING_METRICS, start_running_aggregate
 
@@ -87,43 +87,85 @@ def start_ingest(
     interval: str = "1 second",
     available_now: bool = False,
     query_name: str | None = None,
+    file_sink: bool = False,
 ) -> StreamingQuery:
-    """Append every parsed event to the log table; nothing is filtered or deduplicated."""
-    writer = (
-        events.select(*EVENT_COLUMNS)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(append_batch(target))
-    )
+    """Append every parsed event to the log table; nothing is filtered or deduplicated.
+
+    By default each non-empty micro-batch is written to its own ``batch_id=n``
+    folder, replay-safe by batch id. With ``file_sink`` the log is written by
+    Spark's exactly-once Parquet sink, whose commit log also lets other streams
+    read the log exactly once (see ``start_pipeline``).
+    """
+    logged = events.select(*EVENT_COLUMNS)
+    if file_sink:
+        writer = (
+            logged.writeStream.outputMode("append")
+            .format("parquet")
+            .option("path", target)
+            .option("checkpointLocation", checkpoint)
+        )
+    else:
+        writer = (
+            logged.writeStream.outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(append_batch(target))
+        )
     if query_name:
         writer = writer.queryName(query_name)
     return with_trigger(writer, interval, available_now).start()
 
 
+def read_log_stream(spark, log_path: str) -> DataFrame:
+    """Stream the rows of a log written by the exactly-once file sink, each row once."""
+    return spark.readStream.schema(EVENT_SCHEMA).parquet(log_path)
+
+
+def _ensure_folder(spark, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        fs.mkdirs(jpath)
+
+
 def start_pipeline(
     messages: DataFrame,
     out_root: str,
     checkpoint_root: str,
     triggers: dict[str, str] | None = None,
     available_now: bool = False,
+    share_parse: bool = False,
 ) -> dict[str, StreamingQuery]:
     """Start the raw log and six running aggregates on one message stream.
 
     Each output is its own query with its own checkpoint under
-    ``checkpoint_root`` and its own table under ``out_root``. The queries read
-    the source independently, so the tables agree only once all have drained.
+    ``checkpoint_root`` and its own table under ``out_root``.
+
+    Without ``share_parse`` every query reads and parses the source on its own,
+    as Spark shares no scan between streaming queries, and the tables agree once
+    all have drained. With ``share_parse`` only the raw-log query parses
+    messages; the six aggregates stream the written log instead, so each
+    payload is parsed once. The log query first works through the backlog, then
+    the aggregates start and follow the log one trigger behind.
     """
     cadence = {**DEFAULT_TRIGGERS, **(triggers or {})}
+    spark = messages.sparkSession
+    log_path = f"{out_root}/shipments"
     events = parse_events(messages, "value")
     queries = {
         "shipments": start_ingest(
             events,
-            f"{out_root}/shipments",
+            log_path,
             f"{checkpoint_root}/shipments",
             cadence["shipments"],
             available_now,
+            file_sink=share_parse,
         )
     }
+    if share_parse:
+        queries["shipments"].processAllAvailable()
+        _ensure_folder(spark, log_path)
+        events = read_log_stream(spark, log_path)
     for name in RUNNING_METRICS:
         trigger = {"availableNow": True} if available_now else {"processingTime": cadence[name]}
         queries[name] = start_running_aggregate(

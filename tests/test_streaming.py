@@ -55,9 +55,12 @@ def golden_source(batches=(3, 4, 4)):
     return root, values
 
 
-def test_pipeline_tables_equal_batch_results(spark, work):
+@pytest.mark.parametrize("share_parse", [False, True])
+def test_pipeline_tables_equal_batch_results(spark, work, share_parse):
     root, values = golden_source()
-    queries = start_pipeline(stream(spark, root), f"{work}/out", f"{work}/ck", available_now=True)
+    queries = start_pipeline(
+        stream(spark, root), f"{work}/out", f"{work}/ck", available_now=True, share_parse=share_parse
+    )
     run_bounded(queries, 600)
     batch_events = ev.parse_events(
         spark.createDataFrame([(v,) for v in values], "value binary"), "value"
@@ -217,3 +220,30 @@ def test_sink_starters_append_snapshot_and_batch_ids(spark, work):
     batch = metrics.status_metrics(ev.parse_events(spark.createDataFrame([(v,) for v in values], "value binary"), "value"))
     same(read_result_table(spark, f"{work}/status", RESULT_SCHEMAS["status_metrics"]), batch, "status snapshot")
     assert [b for b, _ in seen] == [0, 1, 2] and sum(n for _, n in seen) == len(values)
+
+
+def test_shared_parse_pipeline_follows_new_files(spark, work):
+    """Processing-time mode: aggregates keep following the log as new messages arrive."""
+    import time
+
+    root = new_source()
+    vals = [payload(e) for e in GOLDEN_EVENTS]
+    nid = add_batch(root, vals[:5], 0)
+    queries = start_pipeline(
+        stream(spark, root), f"{work}/out", f"{work}/ck", triggers={k: "1 second" for k in RESULT_SCHEMAS},
+        share_parse=True,
+    )
+    try:
+        add_batch(root, vals[5:], nid)
+        deadline = time.time() + 120
+        while time.time() < deadline:
+            for q in queries.values():
+                q.processAllAvailable()
+            kpis = read_result_table(spark, f"{work}/out/kpis", RESULT_SCHEMAS["kpis"]).collect()
+            if kpis and kpis[0]["total_shipments"] == len(vals):
+                break
+            time.sleep(1)
+        assert kpis[0]["total_shipments"] == len(vals)
+    finally:
+        for q in queries.values():
+            q.stop()

@@ -60,7 +60,7 @@ def ingest_shipment_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest valid events to the log and quarantine the rest; returns each message's verdict."""
+    """Ingest valid events to the log and quarantine the rest; returns each message's validation result."""
     stream, work = _stream(spark, data_dir, "validated-ingest")
     q = start_validated_ingest(
         stream,

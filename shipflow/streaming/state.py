@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shipflow.functions import event_time, stage_name, stage_position
 from shipflow.schema import DELIVERED_IDX
 from shipflow.streaming.pipeline import with_trigger
-from shipflow.streaming.versioned import merge_batch
+from shipflow.streaming.versioned import VersionedWriter
 
 SHIPMENT_STATE_SCHEMA = T.StructType(
     [
@@ -67,14 +67,11 @@ def start_shipment_state(
 ) -> StreamingQuery:
     """Keep one current-state row per shipment in ``target``, upserted every micro-batch."""
 
-    def upsert(changes: DataFrame, batch_id: int) -> None:
-        merge_batch(changes, target, batch_id, ["shipment_id"], SHIPMENT_STATE_SCHEMA)
-
     writer = (
         shipment_state_updates(events)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
+        .foreachBatch(VersionedWriter(target, ["shipment_id"], SHIPMENT_STATE_SCHEMA))
     )
     return with_trigger(writer, interval, available_now).start()
 
@@ -93,16 +90,13 @@ def start_active_shipments(
     because the stored stage is a maximum.
     """
 
-    def upsert(changes: DataFrame, batch_id: int) -> None:
-        merge_batch(
-            changes.select("shipment_id", "status", "stage_idx"),
-            target,
-            batch_id,
-            ["shipment_id"],
-            ACTIVE_SHIPMENTS_SCHEMA,
-            keep=F.col("stage_idx").isNotNull() & (F.col("stage_idx") < DELIVERED_IDX),
-        )
-
+    upsert = VersionedWriter(
+        target,
+        ["shipment_id"],
+        ACTIVE_SHIPMENTS_SCHEMA,
+        keep=F.col("stage_idx").isNotNull() & (F.col("stage_idx") < DELIVERED_IDX),
+        prepare=lambda changes: changes.select("shipment_id", "status", "stage_idx"),
+    )
     writer = (
         shipment_state_updates(events)
         .writeStream.outputMode("update")

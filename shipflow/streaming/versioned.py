@@ -4,7 +4,8 @@ Batch ``n`` reads the newest complete version older than ``n``, merges its
 changes and writes version ``n`` in overwrite mode. A batch replayed after a
 failure therefore rebuilds the same version from the same input, so a replay
 changes nothing, and readers never see a half-written table: a version counts
-only once its ``_SUCCESS`` marker exists.
+only once its ``_SUCCESS`` marker exists. A ``VersionedWriter`` removes old
+versions it wrote itself, keeping the newest few.
 """
 
 from __future__ import annotations
@@ -77,3 +78,33 @@ def merge_batch(
         unchanged.unionByName(kept).write.mode("overwrite").parquet(version_path(root, batch_id))
     finally:
         changes.unpersist()
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+class VersionedWriter:
+    """foreachBatch writer that upserts each micro-batch into a versioned keyed table.
+
+    Only versions written by this writer are ever removed, and the newest
+    ``retain`` of them are kept (a replay needs the one before its own).
+    """
+
+    def __init__(self, root: str, keys: list[str], schema: T.StructType, keep=None, prepare=None, retain: int = 3):
+        if retain < 2:
+            raise ValueError("retain at least two versions so a replayed batch finds its predecessor")
+        self.root, self.keys, self.schema = root, keys, schema
+        self.keep, self.prepare, self.retain = keep, prepare, retain
+        self.written: list[int] = []
+
+    def __call__(self, changes: DataFrame, batch_id: int) -> None:
+        if self.prepare is not None:
+            changes = self.prepare(changes)
+        merge_batch(changes, self.root, batch_id, self.keys, self.schema, self.keep)
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        while len(self.written) > self.retain:
+            _delete(changes.sparkSession, version_path(self.root, self.written.pop(0)))

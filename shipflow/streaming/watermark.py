@@ -18,7 +18,7 @@ from shipflow.operators.metrics import flatten_window
 from shipflow.schema import RESULT_SCHEMAS
 from shipflow.streaming.pipeline import with_trigger
 from shipflow.streaming.running import _windowed_stream
-from shipflow.streaming.versioned import merge_batch
+from shipflow.streaming.versioned import VersionedWriter
 
 
 def watermarked_window_metrics(
@@ -49,11 +49,9 @@ def start_watermarked_windows(
             .option("checkpointLocation", checkpoint)
         )
     elif mode == "update":
-        schema = RESULT_SCHEMAS["windowed_metrics"]
-
-        def upsert(changes: DataFrame, batch_id: int) -> None:
-            merge_batch(flatten_window(changes), target, batch_id, ["window_start", "destination"], schema)
-
+        upsert = VersionedWriter(
+            target, ["window_start", "destination"], RESULT_SCHEMAS["windowed_metrics"], prepare=flatten_window
+        )
         writer = (
             agg.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)

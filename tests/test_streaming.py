@@ -247,3 +247,15 @@ def test_shared_parse_pipeline_follows_new_files(spark, work):
     finally:
         for q in queries.values():
             q.stop()
+
+
+def test_versioned_writer_keeps_only_its_newest_versions(spark, work):
+    import os
+
+    from shipflow.streaming.versioned import VersionedWriter
+
+    writer = VersionedWriter(f"{work}/t", ["shipment_id"], ACTIVE_SHIPMENTS_SCHEMA, retain=2)
+    for i in range(5):
+        writer(spark.createDataFrame([(f"SH-{i}", "In Transit")], ACTIVE_SHIPMENTS_SCHEMA), i)
+    assert sorted(os.listdir(f"{work}/t")) == ["v=00000000000000000003", "v=00000000000000000004"]
+    assert len(rows(read_latest(spark, f"{work}/t", ACTIVE_SHIPMENTS_SCHEMA))) == 5

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipflow.operators.lifecycle import active_shipments, delivery_lead_time
 
@@ -107,6 +108,8 @@ def fit_delivery_time_model(events: DataFrame):
     train = _fillna_categories(delivery_training_set(events)).where(F.col("label").isNotNull())
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if train.isEmpty():
+            return None
         return _pipeline().fit(train)
     finally:
         train.unpersist()
@@ -115,11 +118,15 @@ def fit_delivery_time_model(events: DataFrame):
 def delivery_time_model(events: DataFrame) -> DataFrame:
     """Train on delivered shipments and predict hours from creation to delivery for in-flight ones.
 
-    Returns one row per active shipment: its stage, attributes and predicted lead hours.
+    Returns one row per active shipment: its stage, attributes and predicted lead
+    hours, which are NULL when no delivered shipment exists to learn from.
     """
     model = fit_delivery_time_model(events)
     in_flight = active_shipments(events).join(shipment_attributes(events), "shipment_id")
-    scored = model.transform(_fillna_categories(in_flight))
+    if model is None:
+        scored = _fillna_categories(in_flight).withColumn("prediction", F.lit(None).cast(T.DoubleType()))
+    else:
+        scored = model.transform(_fillna_categories(in_flight))
     return scored.select(
         "shipment_id",
         "status",

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from shipflow.functions import event_time, price
 from shipflow.operators.events import parse_events
 from shipflow.schema import EVENT_COLUMNS
+from shipflow.session import checkpoint_root
 
 _MICROS = 1_000_000.0
 
@@ -140,7 +141,11 @@ def late_arrivals(
     scan: arrival time is cut into ``bucket_seconds`` buckets, a window gives the
     maximum of earlier rows inside each bucket, and a running maximum over the
     small per-bucket table carries in everything received in earlier buckets.
+    Both parts need the parsed times, so the narrow (id, arrival, event time)
+    table is checkpointed to the shared checkpoint folder once instead of
+    parsing every payload twice.
     """
+    checkpoint_root(messages.sparkSession)
     parsed = parse_events(messages, "value", keep=("message_id", "msg_timestamp"))
     timed = (
         parsed.select(
@@ -150,13 +155,13 @@ def late_arrivals(
         )
         .where(F.col("event_time").isNotNull())
         .withColumn("bucket", F.floor(F.unix_micros("msg_timestamp") / F.lit(bucket_seconds * 1_000_000)))
+        .checkpoint()
     )
     inside = Window.partitionBy("bucket").orderBy("msg_timestamp", "message_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
     with_inside = timed.withColumn("inside_max", F.max("event_time").over(inside))
-    # Derived from the windowed rows, so both branches share one exchange and one parse.
-    bucket_max = with_inside.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
+    bucket_max = timed.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
     # One row per arrival bucket: the size follows the arrival time span, not the data volume.
     carried = bucket_max.withColumn(
         "carry_max",

@@ -16,7 +16,7 @@ from shipflow.operators.reports import table_audit
 from shipflow.plans.inputs import messages as read_messages
 from shipflow.plans.record_reports import publish_records
 from shipflow.schema import EVENT_SCHEMA, RESULT_SCHEMAS, RESULT_TABLES
-from shipflow.session import configure, configure_streaming, new_work_dir
+from shipflow.session import configure_streaming, new_work_dir
 from shipflow.sources.tables import read_message_stream, read_result_table
 from shipflow.streaming.ingest import start_log_ingest, start_validated_ingest
 from shipflow.streaming.pipeline import run_bounded, start_pipeline

@@ -122,9 +122,15 @@ def rebuild_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.table_audit(spark, paths)
 
 
-def read_results(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
-    """Read all seven result tables under ``out_root``; a missing one reads as empty."""
-    return {name: read_typed(spark, f"{out_root}/{name}", schema) for name, schema in RESULT_SCHEMAS.items()}
+def read_results(spark: SparkSession, out_root: str, paths: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Read all seven result tables under ``out_root``; a missing one reads as empty.
+
+    ``paths`` overrides the location of single tables, such as an event log
+    that is kept elsewhere.
+    """
+    where = {name: f"{out_root}/{name}" for name in RESULT_SCHEMAS}
+    where.update(paths or {})
+    return {name: read_typed(spark, where[name], schema) for name, schema in RESULT_SCHEMAS.items()}
 
 
 PANEL_SCHEMA = "panel string, position int, label string, value string"
@@ -213,11 +219,11 @@ def refresh_dashboard(
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the result tables from the stored log, then one dashboard refresh over them."""
+    """Build the six aggregate tables from the stored log, then one dashboard refresh over
+    them, reading recent events from the stored log itself."""
     events = log(spark, data_dir)
     out_root = f"{new_work_dir(spark, 'dashboard')}/tables"
     write_snapshots(events, out_root)
-    events.write.mode("overwrite").parquet(f"{out_root}/shipments")
-    return dashboard_panels(read_results(spark, out_root))
+    return dashboard_panels(read_results(spark, out_root, {"shipments": table_path(data_dir, "shipment_log")}))
 
 

@@ -69,6 +69,9 @@ def _double_columns(schema: T.StructType) -> list[str]:
 def jdbc_sink(df: DataFrame, url: str, table: str, mode: str = "append", properties: dict | None = None) -> None:
     """Append to or replace a SQL database table, creating it on first write.
 
+    Each task writes its partition over its own connection in batches of
+    ``batchsize`` rows (10,000 unless ``properties`` says otherwise), so the
+    write runs in parallel; repartition first to bound the database connections.
     Write errors are raised to the caller; nothing is swallowed. An append is
     not idempotent, so a retried append can add a batch twice. On Derby, double
     columns are stored as text that reads back to the identical double,
@@ -76,7 +79,7 @@ def jdbc_sink(df: DataFrame, url: str, table: str, mode: str = "append", propert
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
-    props = dict(properties or {})
+    props = {"batchsize": "10000", **dict(properties or {})}
     if _doubles_as_text(url):
         doubles = _double_columns(df.schema)
         if doubles:

@@ -7,7 +7,6 @@ import datetime as dt
 import random
 from collections import defaultdict, deque
 
-import pytest
 
 from shipflow.operators import graph, lifecycle, quality, sessions
 from tests.golden import events

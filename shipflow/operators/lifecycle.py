@@ -52,7 +52,7 @@ def stuck_shipments(events: DataFrame, idle_hours: float = 24.0) -> DataFrame:
     """Active shipments idle for more than ``idle_hours`` before the latest event time in the input."""
     per_shipment = current_stages(events)
     as_of = events.select(F.max(event_time("timestamp"))).scalar()
-    idle = _seconds_to_hours((F.unix_micros(as_of) - F.unix_micros(F.col("last_event_time"))) / F.lit(_MICROS))
+    idle = (F.unix_micros(as_of) - F.unix_micros(F.col("last_event_time"))) / F.lit(_MICROS * 3600.0)
     return (
         per_shipment.where((F.col("stage_idx") < DELIVERED_IDX) & F.col("last_event_time").isNotNull())
         .withColumn("hours_idle", idle)
@@ -66,10 +66,6 @@ def stuck_shipments(events: DataFrame, idle_hours: float = 24.0) -> DataFrame:
     )
 
 
-def _seconds_to_hours(seconds):
-    return seconds / F.lit(3600.0)
-
-
 def stage_times(events: DataFrame) -> DataFrame:
     """Per shipment id: earliest readable event time of each stage, as columns ``t0`` to ``t4``."""
     pos = stage_position("status")

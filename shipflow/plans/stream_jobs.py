@@ -16,7 +16,7 @@ from shipflow.operators.reports import table_audit
 from shipflow.plans.inputs import messages as read_messages
 from shipflow.plans.record_reports import publish_records
 from shipflow.schema import EVENT_SCHEMA, RESULT_SCHEMAS, RESULT_TABLES
-from shipflow.session import configure_streaming, new_work_dir
+from shipflow.session import configure_streaming, new_work_dir, partitions_for_new_queries, state_partitions
 from shipflow.sources.tables import read_message_stream, read_result_table
 from shipflow.streaming.ingest import start_log_ingest, start_validated_ingest
 from shipflow.streaming.pipeline import run_bounded, start_pipeline
@@ -46,7 +46,8 @@ def _stream(spark: SparkSession, data_dir: str, name: str):
 def _running(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     stream, work = _stream(spark, data_dir, table)
     events = parse_events(stream, "value")
-    q = start_running_aggregate(events, table, f"{work}/{table}", f"{work}/_checkpoints/{table}", DRAIN)
+    with partitions_for_new_queries(spark, state_partitions(spark)):
+        q = start_running_aggregate(events, table, f"{work}/{table}", f"{work}/_checkpoints/{table}", DRAIN)
     run_bounded([q], TIMEOUT_SECONDS)
     return read_result_table(spark, f"{work}/{table}", RESULT_SCHEMAS[table])
 
@@ -54,7 +55,8 @@ def _running(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def ingest_shipment_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every message and append it to the event log; returns the final log."""
     stream, work = _stream(spark, data_dir, "ingest")
-    q = start_log_ingest(stream, f"{work}/shipments", f"{work}/_checkpoints/shipments", available_now=True)
+    with partitions_for_new_queries(spark, state_partitions(spark)):
+        q = start_log_ingest(stream, f"{work}/shipments", f"{work}/_checkpoints/shipments", available_now=True)
     run_bounded([q], TIMEOUT_SECONDS)
     return read_result_table(spark, f"{work}/shipments", EVENT_SCHEMA)
 
@@ -62,13 +64,14 @@ def ingest_shipment_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest valid events to the log and quarantine the rest; returns each message's validation result."""
     stream, work = _stream(spark, data_dir, "validated-ingest")
-    q = start_validated_ingest(
-        stream,
-        f"{work}/shipments",
-        f"{work}/quarantine",
-        f"{work}/_checkpoints/validated",
-        available_now=True,
-    )
+    with partitions_for_new_queries(spark, state_partitions(spark)):
+        q = start_validated_ingest(
+            stream,
+            f"{work}/shipments",
+            f"{work}/quarantine",
+            f"{work}/_checkpoints/validated",
+            available_now=True,
+        )
     run_bounded([q], TIMEOUT_SECONDS)
     quarantine_schema = T.StructType(
         [
@@ -126,9 +129,10 @@ def hourly_destination_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running one-hour window metrics per destination."""
     stream, work = _stream(spark, data_dir, "hourly-windows")
     events = parse_events(stream, "value")
-    q = start_window_snapshot(
-        events, f"{work}/hourly_windows", f"{work}/_checkpoints/hourly_windows", "1 hour", "10 seconds", DRAIN
-    )
+    with partitions_for_new_queries(spark, state_partitions(spark)):
+        q = start_window_snapshot(
+            events, f"{work}/hourly_windows", f"{work}/_checkpoints/hourly_windows", "1 hour", "10 seconds", DRAIN
+        )
     run_bounded([q], TIMEOUT_SECONDS)
     return read_result_table(spark, f"{work}/hourly_windows", RESULT_SCHEMAS["windowed_metrics"])
 
@@ -137,9 +141,10 @@ def watermarked_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-second window metrics in append mode: windows are written once the watermark closes them."""
     stream, work = _stream(spark, data_dir, "watermarked-windows")
     events = parse_events(stream, "value")
-    q = start_watermarked_windows(
-        events, f"{work}/windows", f"{work}/_checkpoints/windows", mode="append", available_now=True
-    )
+    with partitions_for_new_queries(spark, state_partitions(spark)):
+        q = start_watermarked_windows(
+            events, f"{work}/windows", f"{work}/_checkpoints/windows", mode="append", available_now=True
+        )
     run_bounded([q], TIMEOUT_SECONDS)
     return read_result_table(spark, f"{work}/windows", RESULT_SCHEMAS["windowed_metrics"])
 
@@ -148,7 +153,8 @@ def running_active_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments not yet delivered, kept up to date over the stream."""
     stream, work = _stream(spark, data_dir, "active-shipments")
     events = parse_events(stream, "value")
-    q = start_active_shipments(events, f"{work}/active", f"{work}/_checkpoints/active", available_now=True)
+    with partitions_for_new_queries(spark, state_partitions(spark)):
+        q = start_active_shipments(events, f"{work}/active", f"{work}/_checkpoints/active", available_now=True)
     run_bounded([q], TIMEOUT_SECONDS)
     return read_latest(spark, f"{work}/active", ACTIVE_SHIPMENTS_SCHEMA)
 
@@ -157,7 +163,8 @@ def shipment_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current-state row per shipment, merged every micro-batch."""
     stream, work = _stream(spark, data_dir, "shipment-state")
     events = parse_events(stream, "value")
-    q = start_shipment_state(events, f"{work}/state", f"{work}/_checkpoints/state", available_now=True)
+    with partitions_for_new_queries(spark, state_partitions(spark)):
+        q = start_shipment_state(events, f"{work}/state", f"{work}/_checkpoints/state", available_now=True)
     run_bounded([q], TIMEOUT_SECONDS)
     return read_latest(spark, f"{work}/state", SHIPMENT_STATE_SCHEMA)
 
@@ -169,7 +176,8 @@ def _audit_outputs(spark: SparkSession, out_root: str) -> DataFrame:
 def start_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fan the message stream out to the log and six aggregates, drain it, and audit the tables."""
     stream, work = _stream(spark, data_dir, "all-outputs")
-    queries = start_pipeline(stream, f"{work}/tables", f"{work}/_checkpoints", available_now=True, share_parse=True)
+    with partitions_for_new_queries(spark, state_partitions(spark)):
+        queries = start_pipeline(stream, f"{work}/tables", f"{work}/_checkpoints", available_now=True, share_parse=True)
     run_bounded(queries, TIMEOUT_SECONDS)
     return _audit_outputs(spark, f"{work}/tables")
 
@@ -191,6 +199,7 @@ def daily_shipment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = f"{work}/topic/shipment-events"
     publish_records(spark, data_dir, topic)
     stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", str(FILES_PER_BATCH)).parquet(topic)
-    queries = start_pipeline(stream, f"{work}/tables", f"{work}/_checkpoints", available_now=True, share_parse=True)
+    with partitions_for_new_queries(spark, state_partitions(spark)):
+        queries = start_pipeline(stream, f"{work}/tables", f"{work}/_checkpoints", available_now=True, share_parse=True)
     run_bounded(queries, TIMEOUT_SECONDS)
     return _audit_outputs(spark, f"{work}/tables")

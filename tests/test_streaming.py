@@ -259,3 +259,18 @@ def test_versioned_writer_keeps_only_its_newest_versions(spark, work):
         writer(spark.createDataFrame([(f"SH-{i}", "In Transit")], ACTIVE_SHIPMENTS_SCHEMA), i)
     assert sorted(os.listdir(f"{work}/t")) == ["v=00000000000000000003", "v=00000000000000000004"]
     assert len(rows(read_latest(spark, f"{work}/t", ACTIVE_SHIPMENTS_SCHEMA))) == 5
+
+
+def test_state_partitions_are_bounded_and_setting_restored(spark):
+    from shipflow.session import partitions_for_new_queries, state_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5000")
+    try:
+        n = state_partitions(spark)
+        assert n == 2 * spark.sparkContext.defaultParallelism
+        with partitions_for_new_queries(spark, n):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == str(n)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

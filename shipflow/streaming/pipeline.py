@@ -174,16 +174,22 @@ def start_pipeline(
     return queries
 
 
-def run_bounded(queries, timeout: float | None = None, poll_seconds: float = 0.5) -> None:
-    """Wait until every query has ended or ``timeout`` seconds pass, then stop the rest.
-
-    With no timeout (or 0) it waits for all queries to end on their own, as
-    drained ``availableNow`` queries do. A query that failed raises its error.
+def run_bounded(queries, timeout: float | None = None, poll_seconds: float = 0.5, wait_for: str = "all") -> None:
+    """Wait until the queries end or ``timeout`` seconds pass, then stop those still running.
+
+    ``wait_for="all"`` (the default) waits for every query, as drained
+    ``availableNow`` queries end on their own. ``wait_for="any"`` returns as soon
+    as one query ends (finished, stopped or failed) and stops the others, which
+    suits long-running processing-time queries that should go down together. No
+    timeout (or 0) waits without limit. A query that failed raises its error.
     """
+    if wait_for not in ("all", "any"):
+        raise ValueError("wait_for must be 'all' or 'any'")
     qs = list(queries.values()) if isinstance(queries, dict) else list(queries)
     deadline = time.monotonic() + timeout if timeout else None
+    done = all if wait_for == "all" else any
     try:
-        while any(q.isActive for q in qs):
+        while qs and not done(not q.isActive for q in qs):
             if deadline is not None and time.monotonic() >= deadline:
                 break
             time.sleep(poll_seconds)

@@ -274,3 +274,16 @@ def test_state_partitions_are_bounded_and_setting_restored(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_run_bounded_any_stops_the_rest_and_timeout_stops_all(spark, work):
+    from shipflow.streaming import for_each_batch
+
+    root, _ = golden_source()
+    drained = for_each_batch(stream(spark, root), lambda df, i: None, f"{work}/ck1", available_now=True)
+    endless = for_each_batch(stream(spark, root), lambda df, i: None, f"{work}/ck2", interval="1 second")
+    run_bounded([drained, endless], 120, wait_for="any")
+    assert not drained.isActive and not endless.isActive
+    endless = for_each_batch(stream(spark, root), lambda df, i: None, f"{work}/ck3", interval="1 second")
+    run_bounded([endless], 3)
+    assert not endless.isActive

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from shipflow.functions import event_time, stage_name, stage_position
 from shipflow.schema import DELIVERED_IDX, STAGES
+from shipflow.session import checkpoint_root
 
 _MICROS = 1_000_000.0
 
@@ -137,12 +138,18 @@ def delivery_lead_time(events: DataFrame) -> DataFrame:
 
 
 def stage_delay_anomalies(events: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Transitions slower than mean + ``threshold`` population standard deviations of their stage pair."""
-    transitions = stage_transitions(events)
+    """Transitions slower than mean + ``threshold`` population standard deviations of their stage pair.
+
+    The narrow transition table feeds both the per-pair statistics and the
+    comparison, so it is checkpointed to the shared checkpoint folder once
+    rather than grouping the events by shipment twice.
+    """
+    checkpoint_root(events.sparkSession)
+    transitions = stage_transitions(events).checkpoint()
+    # At most four rows, one per stage pair.
     stats = transitions.groupBy("k").agg(
         F.avg("seconds").alias("mean"), F.stddev_pop("seconds").alias("std")
     )
-    # At most four rows, one per stage pair.
     joined = transitions.join(F.broadcast(stats), "k")
     return joined.where(F.col("seconds") > F.col("mean") + F.lit(threshold) * F.col("std")).select(
         "shipment_id",

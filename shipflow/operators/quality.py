@@ -20,8 +20,10 @@ _MICROS = 1_000_000.0
 def log_quality_profile(events: DataFrame, columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
     """One row per column: rows, NULLs, NaNs, distinct non-NULL values, and all-NULL rows.
 
-    A single pass computes every measure; the one-row result is then turned into
-    one row per column.
+    Row, NULL and NaN counts come from one pass. Each column's distinct count is
+    its own aggregate over that column alone: on a columnar table every such
+    scan reads a single column, and no row is copied once per column as a
+    combined multi-column distinct aggregate would do.
     """
     types = {f.name: f.dataType for f in events.schema.fields}
     all_null = F.lit(True)
@@ -33,9 +35,8 @@ def log_quality_profile(events: DataFrame, columns: tuple[str, ...] = EVENT_COLU
         measures += [
             F.count(F.when(F.col(c).isNull(), 1)).alias(f"nulls_{i}"),
             (F.count(F.when(F.isnan(c), 1)) if is_float else F.lit(0).cast(T.LongType())).alias(f"nans_{i}"),
-            F.count_distinct(c).alias(f"distinct_{i}"),
         ]
-    one_row = events.agg(*measures)
+    counts = events.agg(*measures)
     per_column = F.explode(
         F.array(
             *[
@@ -43,14 +44,21 @@ def log_quality_profile(events: DataFrame, columns: tuple[str, ...] = EVENT_COLU
                     F.lit(c).alias("column_name"),
                     F.col(f"nulls_{i}").alias("nulls"),
                     F.col(f"nans_{i}").alias("nans"),
-                    F.col(f"distinct_{i}").alias("distinct_values"),
                 )
                 for i, c in enumerate(columns)
             ]
         )
     )
-    return one_row.select("rows", "all_null_rows", per_column.alias("p")).select(
-        "p.column_name", "rows", "p.nulls", "p.nans", "p.distinct_values", "all_null_rows"
+    counted = counts.select("rows", "all_null_rows", per_column.alias("p")).select(
+        "p.column_name", "rows", "p.nulls", "p.nans", "all_null_rows"
+    )
+    distinct = None
+    for c in columns:
+        one = events.select(F.lit(c).alias("column_name"), F.count_distinct(c).alias("distinct_values"))
+        distinct = one if distinct is None else distinct.unionByName(one)
+    # Nine rows on each side.
+    return counted.join(F.broadcast(distinct), "column_name").select(
+        "column_name", "rows", "nulls", "nans", "distinct_values", "all_null_rows"
     )
 
 

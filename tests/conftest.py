@@ -49,11 +49,19 @@ def scratch_dir():
     return tempfile.mkdtemp(prefix="shipflow-scratch-")
 
 
+def data_set(name: str) -> str:
+    path = f"{data_root()}/{name}"
+    if not os.path.isdir(path):
+        pytest.skip(f"data set {name} is not in TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return f"{data_root()}/sf0.01"
+    return data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return f"{data_root()}/odd"
+    """The small data set with NULLs, repeated rows and repeated keys."""
+    return data_set("odd")

@@ -287,3 +287,17 @@ def test_run_bounded_any_stops_the_rest_and_timeout_stops_all(spark, work):
     endless = for_each_batch(stream(spark, root), lambda df, i: None, f"{work}/ck3", interval="1 second")
     run_bounded([endless], 3)
     assert not endless.isActive
+
+
+def test_validated_ingest_resumes_without_loss_or_repeats(spark, work):
+    bad_time = ("SH-7", "A", "B", "V-1", 1.0, "Low", 10.0, "Delivered", "07/03/2024 10:00:00")
+    root = new_source()
+    nid = add_batch(root, [payload(GOLDEN_EVENTS[0]), b"oops"], 0)
+    args = (f"{work}/log", f"{work}/q", f"{work}/ck")
+    run_bounded([start_validated_ingest(stream(spark, root), *args, available_now=True)], 600)
+    add_batch(root, [payload(GOLDEN_EVENTS[1]), payload(bad_time)], nid)
+    run_bounded([start_validated_ingest(stream(spark, root), *args, available_now=True)], 600)
+    log = read_result_table(spark, f"{work}/log", EVENT_SCHEMA)
+    assert sorted(r["shipment_id"] for r in log.collect()) == ["SH-1001", "SH-1002"]
+    quarantine = spark.read.parquet(f"{work}/q").select("message_id", "reason").orderBy("message_id")
+    assert rows(quarantine) == [(1, "missing_shipment_id"), (3, "bad_event_time")]

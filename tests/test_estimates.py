@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from shipflow.plans import inputs, log_reports, message_reports
 
 
-def test_approx_unique_vehicles_within_5_percent(spark, sf001):
-    exact = inputs.parsed_messages(spark, sf001).select(F.count_distinct("vehicle_id")).first()[0]
-    approx = message_reports.approx_unique_vehicles(spark, sf001).first()[0]
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_approx_unique_vehicles_within_5_percent(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    exact = inputs.parsed_messages(spark, data_dir).select(F.count_distinct("vehicle_id")).first()[0]
+    approx = message_reports.approx_unique_vehicles(spark, data_dir).first()[0]
     assert abs(approx - exact) <= 0.05 * exact
 
 
-def test_approx_window_unique_shipments_each_within_10_percent(spark, sf001):
-    approx = message_reports.approx_window_unique_shipments(spark, sf001)
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_approx_window_unique_shipments_each_within_10_percent(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    approx = message_reports.approx_window_unique_shipments(spark, data_dir)
     exact = (
-        inputs.parsed_messages(spark, sf001)
+        inputs.parsed_messages(spark, data_dir)
         .withColumn("t", F.expr("try_cast(timestamp as timestamp)"))
         .where("t is not null and timestamp rlike '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?Z?$'")
         .groupBy(F.date_format(F.window("t", "1 hour").start, "yyyy-MM-dd HH:mm:ss").alias("window_start"), "destination")
@@ -49,10 +54,12 @@ def test_weight_quantiles_rank_within_1_percent(spark, odd):
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (row["destination"], name)
 
 
-def test_daily_rollup_of_hourly_sketches_within_10_percent(spark, sf001):
-    approx = message_reports.daily_unique_shipments_rollup(spark, sf001)
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_daily_rollup_of_hourly_sketches_within_10_percent(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    approx = message_reports.daily_unique_shipments_rollup(spark, data_dir)
     exact = (
-        inputs.parsed_messages(spark, sf001)
+        inputs.parsed_messages(spark, data_dir)
         .withColumn("t", F.expr("try_cast(timestamp as timestamp)"))
         .where("t is not null and timestamp rlike '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?Z?$'")
         .groupBy(F.to_date("t").alias("day"), "destination")

@@ -119,10 +119,32 @@ def test_update_mode_drops_late_events(spark, work):
     events = ev.parse_events(stream(spark, late_source()), "value")
     q = start_watermarked_windows(events, f"{work}/w", f"{work}/ck", mode="update", available_now=True)
     run_bounded([q], 600)
-    got = windows(read_latest(spark, f"{work}/w", RESULT_SCHEMAS["windowed_metrics"]))
+    got = windows(spark.read.parquet(f"{work}/w"))
     assert got == [("09:00:00", 2), ("09:01:00", 2)]
 
 
+def test_update_mode_rewrites_only_touched_dates(spark, work):
+    import os
+
+    def at(day, t):
+        return payload(("SH-1", "A", "B", "V-1", 1.0, "Low", 10.0, "In Transit", f"2024-03-0{day} {t}"))
+
+    root = new_source()
+    nid = add_batch(root, [at(1, "09:00:00"), at(2, "09:00:00")], 0)
+    events = ev.parse_events(stream(spark, root), "value")
+    q = start_watermarked_windows(events, f"{work}/w", f"{work}/ck", mode="update", available_now=True)
+    run_bounded([q], 600)
+    day1 = f"{work}/w/window_date=2024-03-01"
+    before = sorted(os.listdir(day1))
+    add_batch(root, [at(2, "09:00:05"), at(2, "09:00:20")], nid)
+    events = ev.parse_events(stream(spark, root), "value")
+    q = start_watermarked_windows(events, f"{work}/w", f"{work}/ck", mode="update", available_now=True)
+    run_bounded([q], 600)
+    assert sorted(os.listdir(day1)) == before
+    got = sorted((r["window_start"], r["shipment_count"]) for r in spark.read.parquet(f"{work}/w").collect())
+    assert got == [("2024-03-01 09:00:00", 1), ("2024-03-02 09:00:00", 2), ("2024-03-02 09:00:20", 1)]
+
+
 def test_ingest_resumes_without_loss_or_repeats(spark, work):
     root = new_source()
     vals = [payload(e) for e in GOLDEN_EVENTS]

@@ -19,13 +19,20 @@ from shipflow.plans import log_reports, message_reports, record_reports, stream_
 MODULES = (log_reports, message_reports, record_reports, stream_jobs, tables)
 
 
+def _takes_spark_and_folder(fn) -> bool:
+    params = list(inspect.signature(fn).parameters.values())
+    return [p.name for p in params[:2]] == ["spark", "data_dir"] and all(
+        p.default is not inspect.Parameter.empty for p in params[2:]
+    )
+
+
 def ready_jobs() -> dict:
     """Every job of the form ``job(spark, data_dir)``, by name."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+                if _takes_spark_and_folder(fn):
                     found[name] = fn
     return dict(sorted(found.items()))
 

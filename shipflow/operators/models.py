@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shipflow.operators.lifecycle import active_shipments, delivery_lead_time
+from shipflow.functions import event_time, stage_name, stage_position
+from shipflow.schema import DELIVERED_IDX, STAGES
+from shipflow.session import checkpoint_root
 
 
 def revenue_rate_fit(events: DataFrame) -> DataFrame:
@@ -37,6 +39,13 @@ CATEGORICAL_FEATURES = ("origin", "destination", "priority")
 REG_PARAMS = (0.01, 0.1, 1.0, 10.0, 100.0)
 
 
+def _attribute_measures() -> list:
+    return [
+        *[F.max(F.lower(F.trim(c))).alias(c) for c in CATEGORICAL_FEATURES],
+        F.max(F.when(~F.isnan("weight"), F.col("weight"))).alias("weight"),
+    ]
+
+
 def shipment_attributes(events: DataFrame) -> DataFrame:
     """Per shipment: one value of each fixed attribute.
 
@@ -44,19 +53,38 @@ def shipment_attributes(events: DataFrame) -> DataFrame:
     city or priority count as one level; the greatest value is kept, for
     determinism, and a NaN weight is ignored.
     """
+    return events.where(F.col("shipment_id").isNotNull()).groupBy("shipment_id").agg(*_attribute_measures())
+
+
+def shipment_profiles(events: DataFrame) -> DataFrame:
+    """Per shipment, in one aggregate: attributes, highest stage, creation and delivery times,
+    and lead hours when both times exist."""
+    pos = stage_position("status")
+    t = event_time("timestamp")
+    last = len(STAGES) - 1
     return (
         events.where(F.col("shipment_id").isNotNull())
         .groupBy("shipment_id")
         .agg(
-            *[F.max(F.lower(F.trim(c))).alias(c) for c in CATEGORICAL_FEATURES],
-            F.max(F.when(~F.isnan("weight"), F.col("weight"))).alias("weight"),
+            *_attribute_measures(),
+            F.max(pos).alias("stage_idx"),
+            F.min(F.when(pos == 0, t)).alias("created_time"),
+            F.min(F.when(pos == last, t)).alias("delivered_time"),
+        )
+        .withColumn(
+            "lead_hours",
+            (F.unix_micros("delivered_time") - F.unix_micros("created_time")) / F.lit(3_600_000_000.0),
         )
     )
 
 
 def delivery_training_set(events: DataFrame) -> DataFrame:
     """Delivered shipments with their attributes and hours from creation to delivery."""
-    return delivery_lead_time(events).join(shipment_attributes(events), "shipment_id").select(
+    return _training_rows(shipment_profiles(events))
+
+
+def _training_rows(profiles: DataFrame) -> DataFrame:
+    return profiles.where(F.col("lead_hours").isNotNull()).select(
         "shipment_id", *CATEGORICAL_FEATURES, "weight", F.col("lead_hours").alias("label")
     )
 
@@ -68,9 +96,12 @@ def _pipeline(seed: int = 7):
     from pyspark.ml.regression import LinearRegression
     from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES
-    ]
+    # One pass indexes all three category columns.
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL_FEATURES),
+        outputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
+        handleInvalid="keep",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
         outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES],
@@ -89,7 +120,7 @@ def _pipeline(seed: int = 7):
         seed=seed,
         parallelism=len(REG_PARAMS),
     )
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, tuned])
+    return Pipeline(stages=[indexer, encoder, imputer, assembler, tuned])
 
 
 def _fillna_categories(df: DataFrame) -> DataFrame:
@@ -97,16 +128,17 @@ def _fillna_categories(df: DataFrame) -> DataFrame:
 
 
 def fit_delivery_time_model(events: DataFrame):
-    """Fit a ridge model of lead hours on origin, destination, priority and weight.
+    """Fit a ridge model of lead hours on origin, destination, priority and weight."""
+    return _fit(_training_rows(shipment_profiles(events)))
 
-    The training set (one row per delivered shipment) is cached, memory and disk,
-    for the duration of the fit, since every pipeline stage and validation fit
-    passes over it again.
-    """
+
+def _fit(training: DataFrame):
+    """Fit on the training rows, cached (memory and disk) for the duration of the fit,
+    since every pipeline stage and validation fit passes over them again.
+    Returns None when there is nothing to learn from."""
     from pyspark import StorageLevel
 
-    train = _fillna_categories(delivery_training_set(events)).where(F.col("label").isNotNull())
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = _fillna_categories(training).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if train.isEmpty():
             return None
@@ -119,14 +151,20 @@ def delivery_time_model(events: DataFrame) -> DataFrame:
     """Train on delivered shipments and predict hours from creation to delivery for in-flight ones.
 
     Returns one row per active shipment: its stage, attributes and predicted lead
-    hours, which are NULL when no delivered shipment exists to learn from.
+    hours, which are NULL when no delivered shipment exists to learn from. Both
+    sets come from one per-shipment aggregate, checkpointed to the shared
+    checkpoint folder so the log is grouped by shipment once.
     """
-    model = fit_delivery_time_model(events)
-    in_flight = active_shipments(events).join(shipment_attributes(events), "shipment_id")
+    checkpoint_root(events.sparkSession)
+    profiles = shipment_profiles(events).checkpoint()
+    model = _fit(_training_rows(profiles))
+    in_flight = _fillna_categories(
+        profiles.where(F.col("stage_idx") < DELIVERED_IDX).withColumn("status", stage_name("stage_idx"))
+    )
     if model is None:
-        scored = _fillna_categories(in_flight).withColumn("prediction", F.lit(None).cast(T.DoubleType()))
+        scored = in_flight.withColumn("prediction", F.lit(None).cast(T.DoubleType()))
     else:
-        scored = model.transform(_fillna_categories(in_flight))
+        scored = model.transform(in_flight)
     return scored.select(
         "shipment_id",
         "status",

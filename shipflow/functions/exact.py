@@ -1,0 +1,59 @@
+"""Order-independent sums and means of doubles.
+
+A double sum depends on the order rows are added, which changes with
+partitioning and micro-batching. These aggregates add finite values exactly as
+decimals (to ``SUM_SCALE`` places, beyond the two decimals of weights and
+prices) and convert the total to a double once, so every run, partitioning and
+engine gives the same bits. Non-finite values keep double semantics: any NaN,
+or both infinities, gives NaN; otherwise an infinity wins. No non-NULL value
+gives NULL.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Decimal places kept when adding; values are rounded half up to this scale.
+SUM_SCALE = 4
+_DECIMAL = T.DecimalType(30, SUM_SCALE)
+_INF = float("inf")
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def _non_finite_rule(x: Column, finite_result: Column) -> Column:
+    def has(cond: Column) -> Column:
+        return F.max(cond.cast(T.IntegerType())) == 1
+
+    return (
+        F.when(has(F.isnan(x)), F.lit(float("nan")))
+        .when(has(x == F.lit(_INF)) & has(x == F.lit(-_INF)), F.lit(float("nan")))
+        .when(has(x == F.lit(_INF)), F.lit(_INF))
+        .when(has(x == F.lit(-_INF)), F.lit(-_INF))
+        .otherwise(finite_result)
+    )
+
+
+def _finite_sum(x: Column) -> Column:
+    """Sum of the finite values: exact in decimal, or a plain double sum for a group
+    holding a value too large for the decimal."""
+    finite = ~F.isnan(x) & (F.abs(x) != F.lit(_INF))
+    as_decimal = F.when(finite, x.try_cast(_DECIMAL))
+    too_large = F.count(F.when(finite & as_decimal.isNull(), 1)) > 0
+    return F.when(too_large, F.sum(F.when(finite, x))).otherwise(F.sum(as_decimal).cast(T.DoubleType()))
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Aggregate: sum of the non-NULL values, independent of row order."""
+    x = _col(c)
+    return _non_finite_rule(x, _finite_sum(x))
+
+
+def exact_avg(c: Column | str) -> Column:
+    """Aggregate: mean of the non-NULL values, independent of row order."""
+    x = _col(c)
+    return _non_finite_rule(x, _finite_sum(x) / F.count(x))

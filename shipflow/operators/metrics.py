@@ -9,7 +9,9 @@ DataFrames and also run on streams where Spark allows the aggregate.
 
 "Shipments" in the headline measures means events: an event counts when its
 shipment_id is not NULL, so a delivered shipment counts once per status change.
-Money and weight are doubles; a NaN input makes its sum or mean NaN.
+Money and weight are doubles, added exactly (``shipflow.functions.exact``) so
+results do not depend on partitioning or batching; a NaN input makes its sum or
+mean NaN.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shipflow.functions import event_time
+from shipflow.functions.exact import exact_avg, exact_sum
 from shipflow.functions.formats import TIME_FORMAT
 from shipflow.schema import HIGH_PRIORITY
 
@@ -26,8 +29,8 @@ from shipflow.schema import HIGH_PRIORITY
 def _event_measures() -> list[Column]:
     return [
         F.count("shipment_id").alias("shipment_count"),
-        F.sum("revenue").alias("revenue"),
-        F.avg("weight").alias("avg_weight"),
+        exact_sum("revenue").alias("revenue"),
+        exact_avg("weight").alias("avg_weight"),
     ]
 
 
@@ -35,8 +38,8 @@ def overall_kpis(events: DataFrame) -> DataFrame:
     """One row: events with a shipment id, total revenue and mean weight. No input gives (0, NULL, NULL)."""
     return events.agg(
         F.count("shipment_id").alias("total_shipments"),
-        F.sum("revenue").alias("total_revenue"),
-        F.avg("weight").alias("avg_weight"),
+        exact_sum("revenue").alias("total_revenue"),
+        exact_avg("weight").alias("avg_weight"),
     )
 
 
@@ -47,8 +50,8 @@ def headline_numbers(events: DataFrame) -> DataFrame:
     """
     return events.agg(
         F.count("shipment_id").alias("total_shipments"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
-        F.coalesce(F.avg("weight"), F.lit(0.0)).alias("avg_weight"),
+        F.coalesce(exact_sum("revenue"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(exact_avg("weight"), F.lit(0.0)).alias("avg_weight"),
         (
             F.count_distinct("vehicle_id")
             + F.coalesce(F.max(F.col("vehicle_id").isNull().cast(T.LongType())), F.lit(0))
@@ -86,7 +89,7 @@ def high_priority_metrics(events: DataFrame, priority: str = HIGH_PRIORITY) -> D
     return (
         events.where(F.col("priority") == F.lit(priority))
         .groupBy("destination")
-        .agg(F.count("shipment_id").alias("shipment_count"), F.avg("weight").alias("avg_weight"))
+        .agg(F.count("shipment_id").alias("shipment_count"), exact_avg("weight").alias("avg_weight"))
     )
 
 
@@ -97,7 +100,7 @@ def windowed(events: DataFrame, size: str, by: str, time_col: str = "timestamp_p
     window stays a struct so a stream can keep it as state; see ``flatten_window``.
     """
     return events.groupBy(F.window(time_col, size).alias("window"), F.col(by)).agg(
-        F.count("shipment_id").alias("shipment_count"), F.avg("weight").alias("avg_weight")
+        F.count("shipment_id").alias("shipment_count"), exact_avg("weight").alias("avg_weight")
     )
 
 
@@ -121,12 +124,12 @@ def revenue_by_priority(events: DataFrame) -> DataFrame:
     """Per priority text: events, revenue, mean weight and percent of all revenue."""
     grouped = events.groupBy("priority").agg(
         F.count("shipment_id").alias("event_count"),
-        F.sum("revenue").alias("revenue"),
-        F.avg("weight").alias("avg_weight"),
+        exact_sum("revenue").alias("revenue"),
+        exact_avg("weight").alias("avg_weight"),
     )
-    # The total comes from the aggregate itself (one row per priority text), so the
-    # log is scanned once.
-    total = F.sum("revenue").over(Window.partitionBy())
+    # The total is an exact sum over the revenue column, so shares do not depend on
+    # the order in which groups are added.
+    total = events.select(exact_sum("revenue")).scalar()
     return grouped.withColumn("revenue_share", F.lit(100.0) * F.col("revenue") / total)
 
 
@@ -135,8 +138,8 @@ def lane_matrix(events: DataFrame) -> DataFrame:
     return events.groupBy("origin", "destination").agg(
         F.count("shipment_id").alias("events"),
         F.count_distinct("shipment_id").alias("shipments"),
-        F.sum("revenue").alias("revenue"),
-        F.avg("weight").alias("avg_weight"),
+        exact_sum("revenue").alias("revenue"),
+        exact_avg("weight").alias("avg_weight"),
     )
 
 
@@ -149,8 +152,8 @@ def daily_kpis(events: DataFrame) -> DataFrame:
     """Per UTC event day: events, revenue, mean weight, distinct shipments and vehicles."""
     return _with_day(events).groupBy("day").agg(
         F.count("shipment_id").alias("events"),
-        F.sum("revenue").alias("revenue"),
-        F.avg("weight").alias("avg_weight"),
+        exact_sum("revenue").alias("revenue"),
+        exact_avg("weight").alias("avg_weight"),
         F.count_distinct("shipment_id").alias("shipments"),
         F.count_distinct("vehicle_id").alias("vehicles"),
     )
@@ -162,7 +165,7 @@ def cumulative_daily_revenue(events: DataFrame) -> DataFrame:
     The running total is a window over the per-day table, whose size is the
     number of calendar days covered, not the number of events.
     """
-    daily = _with_day(events).groupBy("day").agg(F.sum("revenue").alias("revenue"))
+    daily = _with_day(events).groupBy("day").agg(exact_sum("revenue").alias("revenue"))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("running_revenue", F.sum("revenue").over(w))
 

@@ -8,7 +8,7 @@ WITH log AS (
 ), w AS (
   SELECT strftime(time_bucket(INTERVAL 10 SECOND, t), '%Y-%m-%d %H:%M:%S') AS window_start,
          strftime(time_bucket(INTERVAL 10 SECOND, t) + INTERVAL 10 SECOND, '%Y-%m-%d %H:%M:%S') AS window_end,
-         destination, count(shipment_id) AS shipment_count, avg(weight) AS avg_weight
+         destination, count(shipment_id) AS shipment_count, (CASE WHEN bool_or(isnan(weight)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(weight = CAST('inf' AS DOUBLE)) AND bool_or(weight = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(weight = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(weight = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE CAST(sum(CASE WHEN isfinite(weight) THEN CAST(weight AS DECIMAL(30, 4)) END) AS DOUBLE) / count(weight) END) AS avg_weight
   FROM log WHERE t IS NOT NULL GROUP BY 1, 2, destination
 )
 SELECT * FROM (

@@ -1,2 +1,2 @@
-SELECT count(shipment_id) AS total_shipments, sum(revenue) AS total_revenue, avg(weight) AS avg_weight
+SELECT count(shipment_id) AS total_shipments, (CASE WHEN bool_or(isnan(revenue)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) AND bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE CAST(sum(CASE WHEN isfinite(revenue) THEN CAST(revenue AS DECIMAL(30, 4)) END) AS DOUBLE) END) AS total_revenue, (CASE WHEN bool_or(isnan(weight)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(weight = CAST('inf' AS DOUBLE)) AND bool_or(weight = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(weight = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(weight = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE CAST(sum(CASE WHEN isfinite(weight) THEN CAST(weight AS DECIMAL(30, 4)) END) AS DOUBLE) / count(weight) END) AS avg_weight
 FROM shipment_log

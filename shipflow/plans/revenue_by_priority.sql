@@ -1,6 +1,6 @@
 WITH g AS (
-  SELECT priority, count(shipment_id) AS event_count, sum(revenue) AS revenue, avg(weight) AS avg_weight
+  SELECT priority, count(shipment_id) AS event_count, (CASE WHEN bool_or(isnan(revenue)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) AND bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE CAST(sum(CASE WHEN isfinite(revenue) THEN CAST(revenue AS DECIMAL(30, 4)) END) AS DOUBLE) END) AS revenue, (CASE WHEN bool_or(isnan(weight)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(weight = CAST('inf' AS DOUBLE)) AND bool_or(weight = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(weight = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(weight = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE CAST(sum(CASE WHEN isfinite(weight) THEN CAST(weight AS DECIMAL(30, 4)) END) AS DOUBLE) / count(weight) END) AS avg_weight
   FROM shipment_log GROUP BY priority
 )
-SELECT *, 100.0 * revenue / (SELECT sum(revenue) FROM shipment_log) AS revenue_share
+SELECT *, 100.0 * revenue / (SELECT (CASE WHEN bool_or(isnan(revenue)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) AND bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE CAST(sum(CASE WHEN isfinite(revenue) THEN CAST(revenue AS DECIMAL(30, 4)) END) AS DOUBLE) END) FROM shipment_log) AS revenue_share
 FROM g

@@ -1,0 +1,46 @@
+"""Exact sums and means: the same bits however rows are ordered or partitioned."""
+
+from __future__ import annotations
+
+import math
+import random
+
+import pytest
+
+from shipflow.functions.exact import exact_avg, exact_sum
+
+
+def agg(spark, values, partitions):
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(partitions)
+    return tuple(df.agg(exact_sum("x"), exact_avg("x")).first())
+
+
+def test_same_bits_for_any_order_and_partitioning(spark):
+    rng = random.Random(1)
+    values = [round(rng.uniform(10, 1500), 2) for _ in range(5000)] + [None] * 5
+    first = agg(spark, values, 1)
+    for parts in (3, 8, 17):
+        rng.shuffle(values)
+        assert agg(spark, values, parts) == first
+    assert first[0] == pytest.approx(math.fsum(v for v in values if v is not None), rel=1e-15)
+
+
+@pytest.mark.parametrize(
+    "values,want_sum",
+    [
+        ([1.5, float("nan"), 2.0], float("nan")),
+        ([1.5, float("inf"), 2.0], float("inf")),
+        ([float("-inf"), 2.0], float("-inf")),
+        ([float("inf"), float("-inf")], float("nan")),
+        ([None, None], None),
+        ([1e30, 1.0], 1e30 + 1.0),
+    ],
+)
+def test_non_finite_and_oversized_values(spark, values, want_sum):
+    got_sum, got_avg = agg(spark, values, 2)
+    if want_sum is None:
+        assert got_sum is None and got_avg is None
+    elif math.isnan(want_sum):
+        assert math.isnan(got_sum) and math.isnan(got_avg)
+    else:
+        assert got_sum == want_sum

@@ -1,12 +1,14 @@
 """Order-independent sums and means of doubles.
 
 A double sum depends on the order rows are added, which changes with
-partitioning and micro-batching. These aggregates add finite values exactly as
-decimals (to ``SUM_SCALE`` places, beyond the two decimals of weights and
-prices) and convert the total to a double once, so every run, partitioning and
-engine gives the same bits. Non-finite values keep double semantics: any NaN,
-or both infinities, gives NaN; otherwise an infinity wins. No non-NULL value
-gives NULL.
+partitioning and micro-batching. These aggregates add finite values exactly,
+as whole multiples of 10^-``SUM_SCALE`` (beyond the two decimals of weights and
+prices) in 64-bit integers, and convert the total to a double once, so every
+run, partitioning and engine gives the same bits. Integer sums stay in
+generated code; a group whose total would overflow falls back to a plain
+double sum. Non-finite values keep double semantics: any NaN, or both
+infinities, gives NaN; otherwise an infinity wins. No non-NULL value gives
+NULL.
 """
 
 from __future__ import annotations
@@ -17,8 +19,10 @@ from pyspark.sql import types as T
 
 # Decimal places kept when adding; values are rounded half up to this scale.
 SUM_SCALE = 4
-_DECIMAL = T.DecimalType(30, SUM_SCALE)
+_UNIT = float(10**SUM_SCALE)
 _INF = float("inf")
+# Values at or beyond this size are added as doubles, since their units may not fit 64 bits.
+_LIMIT = 1e14
 
 
 def _col(c: Column | str) -> Column:
@@ -39,12 +43,14 @@ def _non_finite_rule(x: Column, finite_result: Column) -> Column:
 
 
 def _finite_sum(x: Column) -> Column:
-    """Sum of the finite values: exact in decimal, or a plain double sum for a group
-    holding a value too large for the decimal."""
+    """Sum of the finite values: exact in integer units, or a plain double sum for a
+    group whose values or total do not fit 64-bit integers."""
     finite = ~F.isnan(x) & (F.abs(x) != F.lit(_INF))
-    as_decimal = F.when(finite, x.try_cast(_DECIMAL))
-    too_large = F.count(F.when(finite & as_decimal.isNull(), 1)) > 0
-    return F.when(too_large, F.sum(F.when(finite, x))).otherwise(F.sum(as_decimal).cast(T.DoubleType()))
+    small = finite & (F.abs(x) < F.lit(_LIMIT))
+    # floor(x * unit + 0.5): rounds half up, and unlike round() stays on primitive doubles.
+    units = F.try_sum(F.when(small, F.floor(x * F.lit(_UNIT) + F.lit(0.5))))
+    exact_fits = (F.count(F.when(finite & ~small, 1)) == 0) & (units.isNotNull() | (F.count(F.when(small, 1)) == 0))
+    return F.when(exact_fits, units.cast(T.DoubleType()) / F.lit(_UNIT)).otherwise(F.sum(F.when(finite, x)))
 
 
 def exact_sum(c: Column | str) -> Column:

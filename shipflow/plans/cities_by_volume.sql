@@ -1,5 +1,5 @@
 WITH g AS (
-  SELECT destination, count(shipment_id) AS shipment_count, (CASE WHEN bool_or(isnan(revenue)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) AND bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE CAST(sum(CASE WHEN isfinite(revenue) THEN CAST(revenue AS DECIMAL(30, 4)) END) AS DOUBLE) END) AS revenue, (CASE WHEN bool_or(isnan(weight)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(weight = CAST('inf' AS DOUBLE)) AND bool_or(weight = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(weight = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(weight = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE CAST(sum(CASE WHEN isfinite(weight) THEN CAST(weight AS DECIMAL(30, 4)) END) AS DOUBLE) / count(weight) END) AS avg_weight
+  SELECT destination, count(shipment_id) AS shipment_count, (CASE WHEN bool_or(isnan(revenue)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) AND bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE (CAST(sum(CASE WHEN isfinite(revenue) THEN CAST(floor(revenue * 10000 + 0.5) AS BIGINT) END) AS DOUBLE) / 10000.0) END) AS revenue, (CASE WHEN bool_or(isnan(weight)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(weight = CAST('inf' AS DOUBLE)) AND bool_or(weight = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(weight = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(weight = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE (CAST(sum(CASE WHEN isfinite(weight) THEN CAST(floor(weight * 10000 + 0.5) AS BIGINT) END) AS DOUBLE) / 10000.0) / count(weight) END) AS avg_weight
   FROM shipment_log GROUP BY destination
 )
 SELECT CAST(row_number() OVER (ORDER BY shipment_count ASC, destination ASC NULLS LAST) AS INTEGER) AS position, *

@@ -6,7 +6,7 @@ WITH log AS (
          WHEN 'Out for Delivery' THEN 3 WHEN 'Delivered' THEN 4 END AS pos
   FROM shipment_log
 ), daily AS (
-  SELECT CAST(t AS DATE) AS day, (CASE WHEN bool_or(isnan(revenue)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) AND bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE CAST(sum(CASE WHEN isfinite(revenue) THEN CAST(revenue AS DECIMAL(30, 4)) END) AS DOUBLE) END) AS revenue FROM log WHERE t IS NOT NULL GROUP BY 1
+  SELECT CAST(t AS DATE) AS day, (CASE WHEN bool_or(isnan(revenue)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) AND bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE (CAST(sum(CASE WHEN isfinite(revenue) THEN CAST(floor(revenue * 10000 + 0.5) AS BIGINT) END) AS DOUBLE) / 10000.0) END) AS revenue FROM log WHERE t IS NOT NULL GROUP BY 1
 )
 SELECT day, revenue, sum(revenue) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_revenue
 FROM daily

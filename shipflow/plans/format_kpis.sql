@@ -1,6 +1,6 @@
 WITH k AS (
-  SELECT count(shipment_id) AS total_shipments, coalesce((CASE WHEN bool_or(isnan(revenue)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) AND bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE CAST(sum(CASE WHEN isfinite(revenue) THEN CAST(revenue AS DECIMAL(30, 4)) END) AS DOUBLE) END), 0.0) AS total_revenue,
-         coalesce((CASE WHEN bool_or(isnan(weight)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(weight = CAST('inf' AS DOUBLE)) AND bool_or(weight = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(weight = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(weight = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE CAST(sum(CASE WHEN isfinite(weight) THEN CAST(weight AS DECIMAL(30, 4)) END) AS DOUBLE) / count(weight) END), 0.0) AS avg_weight,
+  SELECT count(shipment_id) AS total_shipments, coalesce((CASE WHEN bool_or(isnan(revenue)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) AND bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(revenue = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(revenue = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE (CAST(sum(CASE WHEN isfinite(revenue) THEN CAST(floor(revenue * 10000 + 0.5) AS BIGINT) END) AS DOUBLE) / 10000.0) END), 0.0) AS total_revenue,
+         coalesce((CASE WHEN bool_or(isnan(weight)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(weight = CAST('inf' AS DOUBLE)) AND bool_or(weight = CAST('-inf' AS DOUBLE)) THEN CAST('NaN' AS DOUBLE) WHEN bool_or(weight = CAST('inf' AS DOUBLE)) THEN CAST('inf' AS DOUBLE) WHEN bool_or(weight = CAST('-inf' AS DOUBLE)) THEN CAST('-inf' AS DOUBLE) ELSE (CAST(sum(CASE WHEN isfinite(weight) THEN CAST(floor(weight * 10000 + 0.5) AS BIGINT) END) AS DOUBLE) / 10000.0) / count(weight) END), 0.0) AS avg_weight,
          (SELECT count(*) FROM (SELECT DISTINCT vehicle_id FROM shipment_log)) AS unique_vehicles
   FROM shipment_log
 )

@@ -1,4 +1,5 @@
-"""Column expressions: parsing, event time, pricing, stage names and text formats.
+"""Column expressions: parsing, event time, pricing, stage names, text formats and
+order-independent sums.
 
 Every function here returns a ``Column`` built from Spark's own SQL functions, so
 it runs inside whole-stage code generation and works on batch and streaming
@@ -12,6 +13,7 @@ from shipflow.functions.events import (
     stage_name,
     stage_position,
 )
+from shipflow.functions.exact import exact_avg, exact_sum
 from shipflow.functions.formats import (
     encode_event_json,
     id_text,
@@ -27,6 +29,8 @@ __all__ = [
     "count_text",
     "encode_event_json",
     "event_time",
+    "exact_avg",
+    "exact_sum",
     "id_text",
     "money_text",
     "parse_payload",

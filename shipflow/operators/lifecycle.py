@@ -79,14 +79,15 @@ def stage_times(events: DataFrame) -> DataFrame:
 
 
 def stage_transitions(events: DataFrame) -> DataFrame:
-    """One row per shipment and stage k (0 to 3) with times for k and k+1: seconds between them."""
+    """One row per shipment and stage k (0 to 3) with times for k and k+1: microseconds and
+    seconds between them."""
     times = stage_times(events)
     pairs = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(k).alias("k"),
-                    ((F.unix_micros(f"t{k + 1}") - F.unix_micros(f"t{k}")) / F.lit(_MICROS)).alias("seconds"),
+                    (F.unix_micros(f"t{k + 1}") - F.unix_micros(f"t{k}")).alias("micros"),
                 )
                 for k in range(len(STAGES) - 1)
             ]
@@ -94,8 +95,13 @@ def stage_transitions(events: DataFrame) -> DataFrame:
     )
     return (
         times.select("shipment_id", pairs.alias("p"))
-        .select("shipment_id", F.col("p.k").alias("k"), F.col("p.seconds").alias("seconds"))
-        .where(F.col("seconds").isNotNull())
+        .select(
+            "shipment_id",
+            F.col("p.k").alias("k"),
+            F.col("p.micros").alias("micros"),
+            (F.col("p.micros") / F.lit(_MICROS)).alias("seconds"),
+        )
+        .where(F.col("micros").isNotNull())
     )
 
 
@@ -107,10 +113,11 @@ def _stage_pairs(spark: SparkSession) -> DataFrame:
 
 def stage_transition_times(events: DataFrame) -> DataFrame:
     """Per consecutive stage pair: shipments with both times, mean and max seconds between them."""
+    # Whole microseconds are added as integers, so the mean does not depend on row order.
     summary = stage_transitions(events).groupBy("k").agg(
         F.count(F.lit(1)).alias("shipments"),
-        F.avg("seconds").alias("avg_seconds"),
-        F.max("seconds").alias("max_seconds"),
+        (F.try_sum("micros").cast(T.DoubleType()) / F.count(F.lit(1)) / F.lit(_MICROS)).alias("avg_seconds"),
+        (F.max("micros") / F.lit(_MICROS)).alias("max_seconds"),
     )
     pairs = _stage_pairs(events.sparkSession)
     return pairs.join(F.broadcast(summary), "k", "left").select(

@@ -162,7 +162,7 @@ def stage_delay_anomalies(events: DataFrame, threshold: float = 3.0) -> DataFram
         "shipment_id",
         stage_name("k").alias("from_status"),
         "seconds",
-        ((F.col("seconds") - F.col("mean")) / F.col("std")).alias("z"),
+        F.try_divide(F.col("seconds") - F.col("mean"), F.col("std")).alias("z"),
     )
 
 

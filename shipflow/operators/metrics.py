@@ -130,7 +130,8 @@ def revenue_by_priority(events: DataFrame) -> DataFrame:
     # The total is an exact sum over the revenue column, so shares do not depend on
     # the order in which groups are added.
     total = events.select(exact_sum("revenue")).scalar()
-    return grouped.withColumn("revenue_share", F.lit(100.0) * F.col("revenue") / total)
+    # A total of exactly zero leaves shares undefined: NULL rather than an error.
+    return grouped.withColumn("revenue_share", F.try_divide(F.lit(100.0) * F.col("revenue"), total))
 
 
 def lane_matrix(events: DataFrame) -> DataFrame:

@@ -104,3 +104,13 @@ def test_cities_by_volume_puts_null_last_on_ties(spark):
     df = events(spark, GOLDEN_EVENTS + [ALL_NULL, ("SH-9", "Pune", "Goa", "V-1", 1.0, "Low", 10.0, "Delivered", None)])
     got = rows(reports.cities_by_volume(metrics.city_metrics(df)))
     assert [(r[0], r[1], r[2]) for r in got][:2] == [(1, None, 0), (2, "Goa", 1)]
+
+
+def test_revenue_shares_of_a_zero_total_are_null(spark):
+    # Made-up rows whose revenues add up to exactly zero.
+    rows = [
+        ("SH-1", "A", "B", "V-1", 1.0, "High", 0.0, "Delivered", None),
+        ("SH-2", "A", "B", "V-1", 1.0, "Low", 0.0, "Delivered", None),
+    ]
+    got = {r["priority"]: r["revenue_share"] for r in metrics.revenue_by_priority(events(spark, rows)).collect()}
+    assert got == {"High": None, "Low": None}

@@ -91,23 +91,33 @@ def pieces(raw: np.ndarray) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def hashed_words(texts: pa.Array, lower: bool = True) -> Words:
+def letter_runs(raw: np.ndarray) -> np.ndarray:
+    """0 for white space, 1 for letters and all beyond ASCII, 2 for digits, 3 for other characters."""
+    kind = np.full(len(raw), 3, np.uint8)
+    kind[((raw - np.uint8(48)) < 10)] = 2
+    kind[(((raw | np.uint8(32)) - np.uint8(97)) < 26) | (raw > 127)] = 1
+    kind[is_space(raw)] = 0
+    return kind
+
+
+def hashed_words(texts: pa.Array, lower: bool = True, runs: bool = False) -> Words:
     """A 64-bit hash of every word of the texts, with its place.
 
-    ``lower`` reads A to Z as a to z. A null text has no words.
+    ``lower`` reads A to Z as a to z. With ``runs``, letters, digits and other characters
+    are words of their own. A null text has no words.
     """
     raw, bounds = text_bytes(texts)
     inverse = pow(_BASE, -1, 1 << 64)
     hashes, starts, ends = [], [], []
     for at, end in pieces(raw):
         piece = raw[at:end]
-        word = ~is_space(piece)
+        word = letter_runs(piece) if runs else ~is_space(piece)
         new = np.empty(len(piece) + 1, dtype=bool)
         new[0], new[-1] = True, True
         np.not_equal(word[1:], word[:-1], out=new[1:-1])
         new[bounds[np.searchsorted(bounds, at) : np.searchsorted(bounds, end)] - at] = True
         edges = np.flatnonzero(new)
-        inside = word[edges[:-1]]
+        inside = word[edges[:-1]] != 0
         first, last = edges[:-1][inside], edges[1:][inside]
         if not len(first):
             continue

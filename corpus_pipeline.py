@@ -1,5 +1,74 @@
-"""Prepare a training corpus: each stage works on the documents that the stage before it kept."""
+"""Prepare a training corpus from the table ``documents``.
+
+Each stage takes (spark, docs, data_dir), works on all documents that the stage before it
+kept, and returns the documents that go on. The last one returns where each document lies
+in the written token file. Stages are written as Parquet, so each can be looked at, and a
+lost executor never costs an earlier stage.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shipflow.llm.decontamination import contaminated
+from shipflow.llm.language import UNKNOWN, identify_languages, train_languages
+from shipflow.llm.mixing import mix_sources
+from shipflow.llm.near_duplicates import near_duplicates
+from shipflow.llm.token_files import token_checksums, write_token_file
+from shipflow.session import new_work_dir
+
+#: Predictions less sure than this are rejected.
+LANGUAGE_SURE = 0.5
+
+
+def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the documents whose language can be told; null texts and texts without letters go."""
+    found = identify_languages(spark, docs, train_languages(docs))
+    sure = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LANGUAGE_SURE)).select("doc_id").distinct()
+    return docs.join(sure, "doc_id", "left_semi").select(docs.columns)
+
+
+def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates, the one with the smallest id."""
+    kept = near_duplicates(spark, docs).where("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the documents that hold a passage of the benchmark."""
+    found = contaminated(spark, docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat and sample documents so that each source has its share of the words."""
+    copies = mix_sources(spark, docs).where("copies > 0").select("doc_id", "copies")
+    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+
+
+def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Write the corpus as a token file and list where each document lies in it."""
+    path = new_work_dir(spark, "corpus-tokens")
+    write_token_file(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    return token_checksums(spark, path)
+
+
+STAGES = [
+    ("language", known_language),
+    ("near-duplicates", one_of_each),
+    ("decontamination", without_benchmark),
+    ("mixing", mixed),
+    ("token-file", tokenized),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the table ``documents`` of the folder."""
+    docs, path = spark.read.parquet(f"{data_dir}/documents.parquet"), new_work_dir(spark, "corpus")
+    for number, (name, stage) in enumerate(STAGES):
+        stage(spark, docs, data_dir).write.parquet(f"{path}/{number}-{name}")
+        docs = spark.read.parquet(f"{path}/{number}-{name}")
+    return docs

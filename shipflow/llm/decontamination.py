@@ -21,7 +21,7 @@ SIMILARITY = 0.8
 #: Rows of a few numbers each that are sent to all tasks at most; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
-_WORDS = r"transform(filter(split(lower(text), '[^\\p{L}\\p{N}]+'), w -> w <> ''), w -> xxhash64(w)) AS words"
+_WORDS = r"transform(array_remove(split(lower(text), '[^\\p{L}\\p{N}]+'), ''), w -> xxhash64(w)) AS words"
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -31,11 +31,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 def _seeds(texts: DataFrame, key: str) -> DataFrame:
     """key, place and seed for every window of each text, under every mask."""
-    windows = ", ".join(
-        f"transform(sequence(0, size(words) - {SPAN}), i -> xxhash64({number}, {', '.join(f'words[i + {p}]' for p in mask)}))"
-        for number, mask in enumerate(MASKS))
-    long = texts.selectExpr(key, _WORDS).where(f"size(words) >= {SPAN}")
-    return long.selectExpr(key, f"size(words) - {SPAN - 1} AS n", f"posexplode(concat({windows})) AS (at, seed)").selectExpr(
+    windows = []
+    for mask in MASKS:
+        seed = f"slice(words, 1, size(words) - {SPAN - 1})"
+        for place in mask[1:]:
+            seed = f"zip_with({seed}, slice(words, {place + 1}, size(words) - {SPAN - 1}), (a, b) -> xxhash64(a, b))"
+        windows.append(seed)
+    # Short texts are told apart inside the expression: a filter would split every text twice.
+    return texts.selectExpr(key, _WORDS).selectExpr(
+        key, f"size(words) - {SPAN - 1} AS n",
+        f"posexplode(if(size(words) < {SPAN}, array(), concat({', '.join(windows)}))) AS (at, seed)").selectExpr(
         key, "cast(at % n AS int) AS place", "seed")
 
 

@@ -31,7 +31,7 @@ NOTICES = (
 
 
 def _pairs(text: str) -> str:
-    words = rf"filter(split(lower({text}), '[^\\p{{L}}\\p{{N}}]+'), w -> w <> '')"
+    words = rf"array_remove(split(lower({text}), '[^\\p{{L}}\\p{{N}}]+'), '')"
     return f"transform(array({words}), ws -> array_distinct(zip_with(slice(ws, 1, greatest(size(ws) - 1, 0)), slice(ws, 2, greatest(size(ws) - 1, 0)), (a, b) -> concat(a, ' ', b))))[0]"
 
 

@@ -13,7 +13,6 @@ from shipflow.functions.events import (
     stage_name,
     stage_position,
 )
-from shipflow.functions.exact import exact_avg, exact_sum
 from shipflow.functions.formats import (
     encode_event_json,
     id_text,
@@ -29,8 +28,6 @@ __all__ = [
     "count_text",
     "encode_event_json",
     "event_time",
-    "exact_avg",
-    "exact_sum",
     "id_text",
     "money_text",
     "parse_payload",

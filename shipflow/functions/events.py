@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 from shipflow.schema import EVENT_SCHEMA, STAGES
 
+# A number field whose value is a non-finite number in quotes, which the JSON reader would take as the number.
+QUOTED_NON_FINITE = r'(?i)("(?:weight|revenue)"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
+
 # ISO-8601 date or date-time: a date, optionally followed by 'T' or a space and a
 # time with optional fraction, optionally ending in 'Z' or a numeric offset.
 ISO_DATETIME_PATTERN = (
@@ -28,11 +31,15 @@ def payload_text(value: Column | str = "value") -> Column:
 def parse_payload(value: Column | str = "value", schema: T.StructType = EVENT_SCHEMA) -> Column:
     """Parse a binary or text JSON payload into a struct of the event schema.
 
-    Parsing is permissive: text that is not a JSON object gives a struct of
-    NULLs, and a field of the wrong type is NULL while the others are kept.
+    Text that is not a JSON object gives a struct of NULLs, and a field of the
+    wrong type is NULL while the others are kept. A number field given as quoted
+    text is NULL, "NaN" and "Infinity" included; the bare words are numbers.
     """
-    c = _col(value)
-    return F.from_json(c.cast(T.StringType()), schema, {"mode": "PERMISSIVE"})
+    text = _col(value).cast(T.StringType())
+    text = F.regexp_replace(text, QUOTED_NON_FINITE, "$1null")
+    # The reader ignores what follows the object, so the text must end with it.
+    whole = F.when(text.rlike(r"\}\s*$"), text)
+    return F.from_json(F.coalesce(whole, F.lit("")), schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def event_time(text: Column | str = "timestamp") -> Column:

@@ -144,6 +144,20 @@ def delivery_lead_time(events: DataFrame) -> DataFrame:
     )
 
 
+def lane_transit_times(events: DataFrame) -> DataFrame:
+    """Per origin-destination lane: delivered shipments, mean and 90th percentile hours from creation to delivery.
+
+    A shipment's lane is the one on its earliest creation event; of several, the least origin and
+    then the least destination, NULL last.
+    """
+    created = events.where(F.col("status") == STAGES[0]).withColumn("t", event_time("timestamp")).where("t is not null")
+    first = F.min(F.struct("t", F.isnull("origin").alias("a"), "origin", F.isnull("destination").alias("b"), "destination"))
+    lanes = created.groupBy("shipment_id").agg(first.alias("first")).select("shipment_id", "first.origin", "first.destination")
+    return delivery_lead_time(events).join(lanes, "shipment_id").groupBy("origin", "destination").agg(
+        F.count("*").alias("shipments"), F.avg("lead_hours").alias("mean_hours"),
+        F.percentile("lead_hours", F.lit(0.9)).alias("p90_hours"))
+
+
 def stage_delay_anomalies(events: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Transitions slower than mean + ``threshold`` population standard deviations of their stage pair.
 

@@ -109,6 +109,11 @@ def delivery_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.delivery_lead_time(log(spark, data_dir))
 
 
+def lane_transit_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lane: delivered shipments, mean and 90th percentile hours from creation to delivery."""
+    return lifecycle.lane_transit_times(log(spark, data_dir))
+
+
 def stage_delay_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage transitions more than three standard deviations slower than the mean."""
     return lifecycle.stage_delay_anomalies(log(spark, data_dir), 3.0)

@@ -16,7 +16,7 @@ from shipflow.operators.reports import table_audit
 from shipflow.plans.inputs import messages as read_messages
 from shipflow.plans.record_reports import publish_records
 from shipflow.schema import EVENT_SCHEMA, RESULT_SCHEMAS, RESULT_TABLES
-from shipflow.session import configure_streaming, new_work_dir, partitions_for_new_queries, state_partitions
+from shipflow.session import configure_streaming, new_work_dir
 from shipflow.sources.tables import read_message_stream, read_result_table
 from shipflow.streaming.ingest import start_log_ingest, start_validated_ingest
 from shipflow.streaming.pipeline import run_bounded, start_pipeline
@@ -33,8 +33,6 @@ from shipflow.streaming.watermark import start_watermarked_windows
 DRAIN = {"availableNow": True}
 # Files per micro-batch when draining a backlog, so no batch has to hold all of it.
 FILES_PER_BATCH = 256
-# Longest wait for a drained stream; a query still running then is stopped.
-TIMEOUT_SECONDS = 3600.0
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str):
@@ -46,46 +44,37 @@ def _stream(spark: SparkSession, data_dir: str, name: str):
 def _running(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     stream, work = _stream(spark, data_dir, table)
     events = parse_events(stream, "value")
-    with partitions_for_new_queries(spark, state_partitions(spark)):
-        q = start_running_aggregate(events, table, f"{work}/{table}", f"{work}/_checkpoints/{table}", DRAIN)
-    run_bounded([q], TIMEOUT_SECONDS)
+    q = start_running_aggregate(events, table, f"{work}/{table}", f"{work}/_checkpoints/{table}", DRAIN)
+    run_bounded([q], wait_for="all")
     return read_result_table(spark, f"{work}/{table}", RESULT_SCHEMAS[table])
 
 
 def ingest_shipment_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every message and append it to the event log; returns the final log."""
     stream, work = _stream(spark, data_dir, "ingest")
-    with partitions_for_new_queries(spark, state_partitions(spark)):
-        q = start_log_ingest(stream, f"{work}/shipments", f"{work}/_checkpoints/shipments", available_now=True)
-    run_bounded([q], TIMEOUT_SECONDS)
+    q = start_log_ingest(stream, f"{work}/shipments", f"{work}/_checkpoints/shipments", available_now=True)
+    run_bounded([q], wait_for="all")
     return read_result_table(spark, f"{work}/shipments", EVENT_SCHEMA)
 
 
 def validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest valid events to the log and quarantine the rest; returns each message's validation result."""
     stream, work = _stream(spark, data_dir, "validated-ingest")
-    with partitions_for_new_queries(spark, state_partitions(spark)):
-        q = start_validated_ingest(
-            stream,
-            f"{work}/shipments",
-            f"{work}/quarantine",
-            f"{work}/_checkpoints/validated",
-            available_now=True,
-        )
-    run_bounded([q], TIMEOUT_SECONDS)
-    quarantine_schema = T.StructType(
-        [
-            T.StructField("message_id", T.LongType(), True),
-            T.StructField("value", T.BinaryType(), True),
-            T.StructField("reason", T.StringType(), True),
-        ]
+    q = start_validated_ingest(
+        stream,
+        f"{work}/shipments",
+        f"{work}/quarantine",
+        f"{work}/_checkpoints/validated",
+        available_now=True,
     )
-    quarantined = read_result_table(spark, f"{work}/quarantine", quarantine_schema).select("message_id", "reason")
-    return (
-        read_messages(spark, data_dir)
-        .select("message_id")
-        .join(quarantined, "message_id", "left")
-        .select("message_id", F.col("reason").isNull().alias("valid"), "reason")
+    run_bounded([q], wait_for="all")
+    # Both sides come from what was written, so a lost message shows as a missing row.
+    logged = read_result_table(spark, f"{work}/shipments", T.StructType().add("message_id", T.LongType()))
+    quarantined = read_result_table(
+        spark, f"{work}/quarantine", T.StructType().add("message_id", T.LongType()).add("reason", T.StringType())
+    )
+    return logged.select("message_id", F.lit(True).alias("valid"), F.lit(None).cast(T.StringType()).alias("reason")).union(
+        quarantined.select("message_id", F.lit(False), "reason")
     )
 
 
@@ -129,11 +118,10 @@ def hourly_destination_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running one-hour window metrics per destination."""
     stream, work = _stream(spark, data_dir, "hourly-windows")
     events = parse_events(stream, "value")
-    with partitions_for_new_queries(spark, state_partitions(spark)):
-        q = start_window_snapshot(
-            events, f"{work}/hourly_windows", f"{work}/_checkpoints/hourly_windows", "1 hour", "10 seconds", DRAIN
-        )
-    run_bounded([q], TIMEOUT_SECONDS)
+    q = start_window_snapshot(
+        events, f"{work}/hourly_windows", f"{work}/_checkpoints/hourly_windows", "1 hour", "10 seconds", DRAIN
+    )
+    run_bounded([q], wait_for="all")
     return read_result_table(spark, f"{work}/hourly_windows", RESULT_SCHEMAS["windowed_metrics"])
 
 
@@ -141,11 +129,10 @@ def watermarked_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-second window metrics in append mode: windows are written once the watermark closes them."""
     stream, work = _stream(spark, data_dir, "watermarked-windows")
     events = parse_events(stream, "value")
-    with partitions_for_new_queries(spark, state_partitions(spark)):
-        q = start_watermarked_windows(
-            events, f"{work}/windows", f"{work}/_checkpoints/windows", mode="append", available_now=True
-        )
-    run_bounded([q], TIMEOUT_SECONDS)
+    q = start_watermarked_windows(
+        events, f"{work}/windows", f"{work}/_checkpoints/windows", mode="append", available_now=True
+    )
+    run_bounded([q], wait_for="all")
     return read_result_table(spark, f"{work}/windows", RESULT_SCHEMAS["windowed_metrics"])
 
 
@@ -153,9 +140,8 @@ def running_active_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments not yet delivered, kept up to date over the stream."""
     stream, work = _stream(spark, data_dir, "active-shipments")
     events = parse_events(stream, "value")
-    with partitions_for_new_queries(spark, state_partitions(spark)):
-        q = start_active_shipments(events, f"{work}/active", f"{work}/_checkpoints/active", available_now=True)
-    run_bounded([q], TIMEOUT_SECONDS)
+    q = start_active_shipments(events, f"{work}/active", f"{work}/_checkpoints/active", available_now=True)
+    run_bounded([q], wait_for="all")
     return read_latest(spark, f"{work}/active", ACTIVE_SHIPMENTS_SCHEMA)
 
 
@@ -163,9 +149,8 @@ def shipment_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current-state row per shipment, merged every micro-batch."""
     stream, work = _stream(spark, data_dir, "shipment-state")
     events = parse_events(stream, "value")
-    with partitions_for_new_queries(spark, state_partitions(spark)):
-        q = start_shipment_state(events, f"{work}/state", f"{work}/_checkpoints/state", available_now=True)
-    run_bounded([q], TIMEOUT_SECONDS)
+    q = start_shipment_state(events, f"{work}/state", f"{work}/_checkpoints/state", available_now=True)
+    run_bounded([q], wait_for="all")
     return read_latest(spark, f"{work}/state", SHIPMENT_STATE_SCHEMA)
 
 
@@ -176,9 +161,8 @@ def _audit_outputs(spark: SparkSession, out_root: str) -> DataFrame:
 def start_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fan the message stream out to the log and six aggregates, drain it, and audit the tables."""
     stream, work = _stream(spark, data_dir, "all-outputs")
-    with partitions_for_new_queries(spark, state_partitions(spark)):
-        queries = start_pipeline(stream, f"{work}/tables", f"{work}/_checkpoints", available_now=True, share_parse=True)
-    run_bounded(queries, TIMEOUT_SECONDS)
+    queries = start_pipeline(stream, f"{work}/tables", f"{work}/_checkpoints", available_now=True, share_parse=True)
+    run_bounded(queries, wait_for="all")
     return _audit_outputs(spark, f"{work}/tables")
 
 
@@ -199,7 +183,6 @@ def daily_shipment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = f"{work}/topic/shipment-events"
     publish_records(spark, data_dir, topic)
     stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", str(FILES_PER_BATCH)).parquet(topic)
-    with partitions_for_new_queries(spark, state_partitions(spark)):
-        queries = start_pipeline(stream, f"{work}/tables", f"{work}/_checkpoints", available_now=True, share_parse=True)
-    run_bounded(queries, TIMEOUT_SECONDS)
+    queries = start_pipeline(stream, f"{work}/tables", f"{work}/_checkpoints", available_now=True, share_parse=True)
+    run_bounded(queries, wait_for="all")
     return _audit_outputs(spark, f"{work}/tables")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,30 +60,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/shipflow-runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
-SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
-
-
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for a new stateful query: the session's shuffle partitions, at most
-    twice the cluster's parallelism. Each is a state store that every micro-batch
-    opens and commits, so many more than there are cores only adds overhead."""
-    configured = int(spark.conf.get(SHUFFLE_PARTITIONS_KEY))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
-
-
-@contextmanager
-def partitions_for_new_queries(spark: SparkSession, n: int):
-    """Start streaming queries with ``n`` shuffle (and state) partitions, then restore the setting.
-
-    A streaming query copies the session settings when it starts and keeps its
-    state partition count in its checkpoint, so the change affects only the
-    queries started inside the block.
-    """
-    old = spark.conf.get(SHUFFLE_PARTITIONS_KEY)
-    spark.conf.set(SHUFFLE_PARTITIONS_KEY, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_KEY, old)

@@ -44,21 +44,6 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's parallelism).
-
-    A Parquet file is split by row group, so a table stored as one large row
-    group is read by a single task. When a scan yields fewer partitions than
-    the cluster can run, a round-robin repartition spreads the costly per-row
-    work that follows (JSON parsing). A scan that is already wide is left
-    alone, so at scale this adds no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def read_result_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table whole with its declared schema.
 

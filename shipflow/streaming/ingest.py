@@ -47,7 +47,7 @@ def start_validated_ingest(
             if batch.isEmpty():
                 return
             part = f"batch_id={int(batch_id)}"
-            valid = batch.where(F.col("valid")).select(*EVENT_COLUMNS)
+            valid = batch.where(F.col("valid")).select("message_id", *EVENT_COLUMNS)
             valid.write.mode("overwrite").parquet(f"{log_target}/{part}")
             rejected = batch.where(~F.col("valid")).select("message_id", "value", "reason")
             rejected.write.mode("overwrite").parquet(f"{quarantine_target}/{part}")

@@ -174,23 +174,26 @@ def start_pipeline(
     return queries
 
 
-def run_bounded(queries, timeout: float | None = None, poll_seconds: float = 0.5, wait_for: str = "all") -> None:
-    """Wait until the queries end or ``timeout`` seconds pass, then stop those still running.
-
-    ``wait_for="all"`` (the default) waits for every query, as drained
-    ``availableNow`` queries end on their own. ``wait_for="any"`` returns as soon
-    as one query ends (finished, stopped or failed) and stops the others, which
-    suits long-running processing-time queries that should go down together. No
-    timeout (or 0) waits without limit. A query that failed raises its error.
+def run_bounded(queries, timeout: float | None = None, poll_seconds: float = 0.5, wait_for: str = "any",
+                may_time_out: bool = False) -> None:
+    """Wait until a query ends, then stop those still running.
+
+    ``wait_for="any"`` suits long-running queries that should go down together;
+    ``wait_for="all"`` waits for every one, as drained ``availableNow`` queries end on
+    their own. A query that fails ends the wait at once and raises its error. When
+    ``timeout`` seconds pass first, the queries are stopped and TimeoutError is
+    raised, since their tables are incomplete; with ``may_time_out`` that is a normal end.
     """
     if wait_for not in ("all", "any"):
         raise ValueError("wait_for must be 'all' or 'any'")
     qs = list(queries.values()) if isinstance(queries, dict) else list(queries)
     deadline = time.monotonic() + timeout if timeout else None
     done = all if wait_for == "all" else any
+    late = False
     try:
-        while qs and not done(not q.isActive for q in qs):
-            if deadline is not None and time.monotonic() >= deadline:
+        while qs and not done(not q.isActive for q in qs) and not any(q.exception() for q in qs if not q.isActive):
+            late = deadline is not None and time.monotonic() >= deadline
+            if late:
                 break
             time.sleep(poll_seconds)
     finally:
@@ -201,3 +204,5 @@ def run_bounded(queries, timeout: float | None = None, poll_seconds: float = 0.5
         err = q.exception()
         if err is not None:
             raise err
+    if late and not may_time_out:
+        raise TimeoutError(f"streaming queries still ran after {timeout} seconds; their tables are incomplete")

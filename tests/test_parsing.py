@@ -48,6 +48,21 @@ def test_wrong_types_null_only_that_field(spark):
     assert got[10]["destination"] == "Kāravali"
 
 
+def test_only_whole_json_objects_are_parsed(spark):
+    # Made-up payloads: single quotes, trailing text, numbers in quotes.
+    lines = [
+        (1, b"{'shipment_id': 'SH-1'}"),
+        (2, b'{"shipment_id": "SH-2"} junk'),
+        (3, b'{"shipment_id": "SH-3", "weight": "NaN", "revenue": "Infinity"}'),
+        (4, b'{"shipment_id": "SH-4", "weight": NaN} \n'),
+    ]
+    df = spark.createDataFrame(lines, "message_id long, value binary")
+    got = {r["message_id"]: r for r in ev.parse_messages(df).collect()}
+    assert got[1]["shipment_id"] is None and got[2]["shipment_id"] is None
+    assert (got[3]["shipment_id"], got[3]["weight"], got[3]["revenue"]) == ("SH-3", None, None)
+    assert got[4]["shipment_id"] == "SH-4" and math.isnan(got[4]["weight"])
+
+
 def test_event_time_reads_iso_text_only(spark):
     texts = [
         ("2024-03-01 09:00:01", dt.datetime(2024, 3, 1, 9, 0, 1)),

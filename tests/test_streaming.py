@@ -61,7 +61,7 @@ def test_pipeline_tables_equal_batch_results(spark, work, share_parse):
     queries = start_pipeline(
         stream(spark, root), f"{work}/out", f"{work}/ck", available_now=True, share_parse=share_parse
     )
-    run_bounded(queries, 600)
+    run_bounded(queries, 600, wait_for="all")
     batch_events = ev.parse_events(
         spark.createDataFrame([(v,) for v in values], "value binary"), "value"
     )
@@ -102,7 +102,7 @@ def test_complete_mode_counts_late_events(spark, work):
 
     events = ev.parse_events(stream(spark, late_source()), "value")
     q = start_running_aggregate(events, "windowed_metrics", f"{work}/w", f"{work}/ck", {"availableNow": True})
-    run_bounded([q], 600)
+    run_bounded([q], 600, wait_for="all")
     got = windows(read_result_table(spark, f"{work}/w", RESULT_SCHEMAS["windowed_metrics"]))
     assert got == [("09:00:00", 3), ("09:01:00", 2)]
 
@@ -110,7 +110,7 @@ def test_complete_mode_counts_late_events(spark, work):
 def test_append_mode_drops_late_events_and_withholds_open_windows(spark, work):
     events = ev.parse_events(stream(spark, late_source()), "value")
     q = start_watermarked_windows(events, f"{work}/w", f"{work}/ck", mode="append", available_now=True)
-    run_bounded([q], 600)
+    run_bounded([q], 600, wait_for="all")
     got = windows(read_result_table(spark, f"{work}/w", RESULT_SCHEMAS["windowed_metrics"]))
     assert got == [("09:00:00", 2)]
 
@@ -118,7 +118,7 @@ def test_append_mode_drops_late_events_and_withholds_open_windows(spark, work):
 def test_update_mode_drops_late_events(spark, work):
     events = ev.parse_events(stream(spark, late_source()), "value")
     q = start_watermarked_windows(events, f"{work}/w", f"{work}/ck", mode="update", available_now=True)
-    run_bounded([q], 600)
+    run_bounded([q], 600, wait_for="all")
     got = windows(spark.read.parquet(f"{work}/w"))
     assert got == [("09:00:00", 2), ("09:01:00", 2)]
 
@@ -133,13 +133,13 @@ def test_update_mode_rewrites_only_touched_dates(spark, work):
     nid = add_batch(root, [at(1, "09:00:00"), at(2, "09:00:00")], 0)
     events = ev.parse_events(stream(spark, root), "value")
     q = start_watermarked_windows(events, f"{work}/w", f"{work}/ck", mode="update", available_now=True)
-    run_bounded([q], 600)
+    run_bounded([q], 600, wait_for="all")
     day1 = f"{work}/w/window_date=2024-03-01"
     before = sorted(os.listdir(day1))
     add_batch(root, [at(2, "09:00:05"), at(2, "09:00:20")], nid)
     events = ev.parse_events(stream(spark, root), "value")
     q = start_watermarked_windows(events, f"{work}/w", f"{work}/ck", mode="update", available_now=True)
-    run_bounded([q], 600)
+    run_bounded([q], 600, wait_for="all")
     assert sorted(os.listdir(day1)) == before
     got = sorted((r["window_start"], r["shipment_count"]) for r in spark.read.parquet(f"{work}/w").collect())
     assert got == [("2024-03-01 09:00:00", 1), ("2024-03-02 09:00:00", 2), ("2024-03-02 09:00:20", 1)]
@@ -151,11 +151,11 @@ def test_ingest_resumes_without_loss_or_repeats(spark, work):
     nid = add_batch(root, vals[:4], 0)
     nid = add_batch(root, vals[4:6], nid)
     q = start_log_ingest(stream(spark, root), f"{work}/log", f"{work}/ck", available_now=True)
-    run_bounded([q], 600)
+    run_bounded([q], 600, wait_for="all")
     assert read_result_table(spark, f"{work}/log", EVENT_SCHEMA).count() == 6
     add_batch(root, vals[6:] + vals[:1], nid)
     q = start_log_ingest(stream(spark, root), f"{work}/log", f"{work}/ck", available_now=True)
-    run_bounded([q], 600)
+    run_bounded([q], 600, wait_for="all")
     log = read_result_table(spark, f"{work}/log", EVENT_SCHEMA)
     want = ev.parse_events(spark.createDataFrame([(v,) for v in vals + vals[:1]], "value binary"), "value")
     same(log, want, "resumed log")
@@ -166,7 +166,7 @@ def test_validated_ingest_splits_log_and_quarantine(spark, work):
     root = new_source()
     add_batch(root, [payload(GOLDEN_EVENTS[0]), payload(bad_time), b"oops"], 0)
     q = start_validated_ingest(stream(spark, root), f"{work}/log", f"{work}/q", f"{work}/ck", available_now=True)
-    run_bounded([q], 600)
+    run_bounded([q], 600, wait_for="all")
     assert read_result_table(spark, f"{work}/log", EVENT_SCHEMA).count() == 1
     quarantine = spark.read.parquet(f"{work}/q").select("message_id", "reason").orderBy("message_id")
     assert rows(quarantine) == [(1, "bad_event_time"), (2, "missing_shipment_id")]
@@ -184,7 +184,7 @@ def test_active_shipments_follow_late_and_repeated_events(spark, work):
     events = ev.parse_events(stream(spark, root), "value")
     q1 = start_active_shipments(events, f"{work}/active", f"{work}/ck1", available_now=True)
     q2 = start_shipment_state(events, f"{work}/state", f"{work}/ck2", available_now=True)
-    run_bounded([q1, q2], 600)
+    run_bounded([q1, q2], 600, wait_for="all")
     assert rows(read_latest(spark, f"{work}/active", ACTIVE_SHIPMENTS_SCHEMA)) == [("SH-2", "In Transit")]
     state = {r["shipment_id"]: r for r in read_latest(spark, f"{work}/state", SHIPMENT_STATE_SCHEMA).collect()}
     assert state["SH-1"]["stage_idx"] == 4 and state["SH-1"]["event_count"] == 3
@@ -209,7 +209,7 @@ def test_stream_active_shipments_equal_batch(spark, work):
     root, values = golden_source((2, 5, 3))
     events = ev.parse_events(stream(spark, root), "value")
     q = start_active_shipments(events, f"{work}/active", f"{work}/ck", available_now=True)
-    run_bounded([q], 600)
+    run_bounded([q], 600, wait_for="all")
     batch = lifecycle.active_shipments(
         ev.parse_events(spark.createDataFrame([(v,) for v in values], "value binary"), "value")
     )
@@ -222,7 +222,7 @@ def test_unique_vehicles_stream_counts_null_once(spark, work):
     root, _ = golden_source()
     events = ev.parse_events(stream(spark, root), "value")
     q = start_running_aggregate(events, "vehicle_metrics", f"{work}/v", f"{work}/ck", {"availableNow": True})
-    run_bounded([q], 600)
+    run_bounded([q], 600, wait_for="all")
     assert rows(read_result_table(spark, f"{work}/v", RESULT_SCHEMAS["vehicle_metrics"])) == [(4,)]
 
 
@@ -237,7 +237,7 @@ def test_sink_starters_append_snapshot_and_batch_ids(spark, work):
         snapshot_sink(metrics.status_metrics(events), f"{work}/status", f"{work}/ck2", available_now=True),
         for_each_batch(events, lambda df, batch_id: seen.append((batch_id, df.count())), f"{work}/ck3", available_now=True),
     ]
-    run_bounded(queries, 600)
+    run_bounded(queries, 600, wait_for="all")
     assert read_result_table(spark, f"{work}/log", EVENT_SCHEMA).count() == len(values)
     batch = metrics.status_metrics(ev.parse_events(spark.createDataFrame([(v,) for v in values], "value binary"), "value"))
     same(read_result_table(spark, f"{work}/status", RESULT_SCHEMAS["status_metrics"]), batch, "status snapshot")
@@ -283,21 +283,6 @@ def test_versioned_writer_keeps_only_its_newest_versions(spark, work):
     assert len(rows(read_latest(spark, f"{work}/t", ACTIVE_SHIPMENTS_SCHEMA))) == 5
 
 
-def test_state_partitions_are_bounded_and_setting_restored(spark):
-    from shipflow.session import partitions_for_new_queries, state_partitions
-
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "5000")
-    try:
-        n = state_partitions(spark)
-        assert n == 2 * spark.sparkContext.defaultParallelism
-        with partitions_for_new_queries(spark, n):
-            assert spark.conf.get("spark.sql.shuffle.partitions") == str(n)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-
-
 def test_run_bounded_any_stops_the_rest_and_timeout_stops_all(spark, work):
     from shipflow.streaming import for_each_batch
 
@@ -307,8 +292,11 @@ def test_run_bounded_any_stops_the_rest_and_timeout_stops_all(spark, work):
     run_bounded([drained, endless], 120, wait_for="any")
     assert not drained.isActive and not endless.isActive
     endless = for_each_batch(stream(spark, root), lambda df, i: None, f"{work}/ck3", interval="1 second")
-    run_bounded([endless], 3)
+    run_bounded([endless], 3, may_time_out=True)
     assert not endless.isActive
+    endless = for_each_batch(stream(spark, root), lambda df, i: None, f"{work}/ck4", interval="1 second")
+    with pytest.raises(TimeoutError):
+        run_bounded([endless], 0.1)
 
 
 def test_validated_ingest_resumes_without_loss_or_repeats(spark, work):
@@ -316,9 +304,9 @@ def test_validated_ingest_resumes_without_loss_or_repeats(spark, work):
     root = new_source()
     nid = add_batch(root, [payload(GOLDEN_EVENTS[0]), b"oops"], 0)
     args = (f"{work}/log", f"{work}/q", f"{work}/ck")
-    run_bounded([start_validated_ingest(stream(spark, root), *args, available_now=True)], 600)
+    run_bounded([start_validated_ingest(stream(spark, root), *args, available_now=True)], 600, wait_for="all")
     add_batch(root, [payload(GOLDEN_EVENTS[1]), payload(bad_time)], nid)
-    run_bounded([start_validated_ingest(stream(spark, root), *args, available_now=True)], 600)
+    run_bounded([start_validated_ingest(stream(spark, root), *args, available_now=True)], 600, wait_for="all")
     log = read_result_table(spark, f"{work}/log", EVENT_SCHEMA)
     assert sorted(r["shipment_id"] for r in log.collect()) == ["SH-1001", "SH-1002"]
     quarantine = spark.read.parquet(f"{work}/q").select("message_id", "reason").orderBy("message_id")

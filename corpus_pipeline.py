@@ -1,7 +1,7 @@
 """Prepare a training corpus from the table ``documents``.
 
 Each stage takes (spark, docs, data_dir), works on all documents that the stage before it
-kept, and returns the documents that go on. The last one returns where each document lies
+kept, and returns the documents that go on. Rows without an id go in the first stage. The last one returns where each document lies
 in the written token file. Stages are written as Parquet, so each can be looked at, and a
 lost executor never costs an earlier stage.
 """
@@ -45,8 +45,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and sample documents so that each source has its share of the words."""
-    copies = mix_sources(spark, docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    copies = mix_sources(spark, docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("n"))
+    rows = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "n"))).select("doc_id")
+    return docs.join(rows, "doc_id").select(docs.columns)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

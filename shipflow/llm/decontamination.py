@@ -38,9 +38,9 @@ def _seeds(texts: DataFrame, key: str) -> DataFrame:
             seed = f"zip_with({seed}, slice(words, {place + 1}, size(words) - {SPAN - 1}), (a, b) -> xxhash64(a, b))"
         windows.append(seed)
     # Short texts are told apart inside the expression: a filter would split every text twice.
-    return texts.selectExpr(key, _WORDS).selectExpr(
-        key, f"size(words) - {SPAN - 1} AS n",
-        f"posexplode(if(size(words) < {SPAN}, array(), concat({', '.join(windows)}))) AS (at, seed)").selectExpr(
+    # The number of windows is told beforehand, so that no row of the result carries the words along.
+    return texts.selectExpr(key, _WORDS).selectExpr(key, "words", f"size(words) - {SPAN - 1} AS n").selectExpr(
+        key, "n", f"posexplode(if(size(words) < {SPAN}, array(), concat({', '.join(windows)}))) AS (at, seed)").selectExpr(
         key, "cast(at % n AS int) AS place", "seed")
 
 

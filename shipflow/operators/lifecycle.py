@@ -50,12 +50,20 @@ def active_shipments(events: DataFrame) -> DataFrame:
 
 
 def stuck_shipments(events: DataFrame, idle_hours: float = 24.0) -> DataFrame:
-    """Active shipments idle for more than ``idle_hours`` before the latest event time in the input."""
-    per_shipment = current_stages(events)
-    as_of = events.select(F.max(event_time("timestamp"))).scalar()
+    """Active shipments idle for more than ``idle_hours`` before the latest event time in the input.
+
+    The latest time is read off the per-shipment table, which is checkpointed so that the log is
+    scanned once. Rows without an id count there as one more group.
+    """
+    checkpoint_root(events.sparkSession)
+    per_shipment = events.groupBy("shipment_id").agg(
+        F.max(stage_position("status")).alias("stage_idx"), F.max(event_time("timestamp")).alias("last_event_time")
+    ).checkpoint()
+    as_of = per_shipment.select(F.max("last_event_time")).scalar()
     idle = (F.unix_micros(as_of) - F.unix_micros(F.col("last_event_time"))) / F.lit(_MICROS * 3600.0)
     return (
-        per_shipment.where((F.col("stage_idx") < DELIVERED_IDX) & F.col("last_event_time").isNotNull())
+        per_shipment.where(F.col("shipment_id").isNotNull())
+        .where((F.col("stage_idx") < DELIVERED_IDX) & F.col("last_event_time").isNotNull())
         .withColumn("hours_idle", idle)
         .where(F.col("hours_idle") > F.lit(float(idle_hours)))
         .select(

@@ -124,9 +124,8 @@ def revenue_by_priority(events: DataFrame) -> DataFrame:
         F.sum("revenue").alias("revenue"),
         F.avg("weight").alias("avg_weight"),
     )
-    # The total is an exact sum over the revenue column, so shares do not depend on
-    # the order in which groups are added.
-    total = events.select(F.sum("revenue")).scalar()
+    # One row per priority text, so this window covers a handful of rows.
+    total = F.sum("revenue").over(Window.partitionBy())
     # A total of exactly zero leaves shares undefined: NULL rather than an error.
     return grouped.withColumn("revenue_share", F.try_divide(F.lit(100.0) * F.col("revenue"), total))
 

@@ -66,9 +66,18 @@ FIXED_ATTRIBUTES = ("origin", "destination", "vehicle_id", "weight", "priority",
 
 
 def shipment_attribute_conflicts(events: DataFrame, columns: tuple[str, ...] = FIXED_ATTRIBUTES) -> DataFrame:
-    """Shipments and attribute columns holding more than one distinct non-NULL value."""
+    """Shipments and attribute columns holding more than one distinct non-NULL value.
+
+    Least and greatest values tell which shipments have a conflict at all; only the rows of
+    those few go into the distinct counts, which copy each row once per column.
+    """
+    differs = F.lit(False)
+    for c in columns:
+        differs = differs | F.coalesce(F.min(c) != F.max(c), F.lit(False))
+    known = events.where(F.col("shipment_id").isNotNull())
+    suspects = known.groupBy("shipment_id").agg(differs.alias("differs")).where("differs").select("shipment_id")
     per_shipment = (
-        events.where(F.col("shipment_id").isNotNull())
+        known.join(suspects, "shipment_id", "left_semi")
         .groupBy("shipment_id")
         .agg(*[F.count_distinct(c).alias(f"d_{i}") for i, c in enumerate(columns)])
     )
@@ -103,10 +112,13 @@ def revenue_rule_violations(events: DataFrame, tolerance: float = 0.005) -> Data
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
-    """Payloads (exact bytes) sent two or more times: copies, first and last id, time span."""
+    """Payloads sent two or more times: copies, first and last id, time span.
+
+    Payloads are told apart by their SHA-256 digest, so the shuffle carries 32 bytes of each.
+    """
     return (
         messages.where(F.col("value").isNotNull())
-        .groupBy("value")
+        .groupBy(F.unhex(F.sha2("value", 256)).alias("digest"))
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("message_id").alias("first_message_id"),
@@ -140,18 +152,18 @@ def distinct_events(parsed: DataFrame) -> DataFrame:
 def late_arrivals(
     messages: DataFrame,
     delay_seconds: float = 10.0,
-    bucket_seconds: int = 60,
 ) -> DataFrame:
     """Messages whose event time is more than ``delay_seconds`` behind the latest event time
     already received (arrival order: msg_timestamp, then message_id).
 
     The running maximum over arrival order is computed as a distributed prefix
-    scan: arrival time is cut into ``bucket_seconds`` buckets, a window gives the
-    maximum of earlier rows inside each bucket, and a running maximum over the
-    small per-bucket table carries in everything received in earlier buckets.
-    Both parts need the parsed times, so the narrow (id, arrival, event time)
-    table is checkpointed to the shared checkpoint folder once instead of
-    parsing every payload twice.
+    scan: messages are range-partitioned by arrival into buckets of like size, a
+    window gives the maximum of earlier rows inside each bucket, and a running
+    maximum over the small per-bucket table carries in everything received in
+    earlier buckets. A burst that arrives at one moment is split by message id.
+    The narrow (id, arrival, event time) table is checkpointed before the range
+    bounds are sampled, so payloads are parsed once, and again with its buckets,
+    so both parts see the same ones.
     """
     checkpoint_root(messages.sparkSession)
     parsed = parse_events(messages, "value", keep=("message_id", "msg_timestamp"))
@@ -162,7 +174,9 @@ def late_arrivals(
             event_time("timestamp").alias("event_time"),
         )
         .where(F.col("event_time").isNotNull())
-        .withColumn("bucket", F.floor(F.unix_micros("msg_timestamp") / F.lit(bucket_seconds * 1_000_000)))
+        .checkpoint()
+        .repartitionByRange("msg_timestamp", "message_id")
+        .withColumn("bucket", F.spark_partition_id())
         .checkpoint()
     )
     inside = Window.partitionBy("bucket").orderBy("msg_timestamp", "message_id").rowsBetween(
@@ -170,7 +184,7 @@ def late_arrivals(
     )
     with_inside = timed.withColumn("inside_max", F.max("event_time").over(inside))
     bucket_max = timed.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
-    # One row per arrival bucket: the size follows the arrival time span, not the data volume.
+    # One row per bucket, of which there are as many as shuffle partitions.
     carried = bucket_max.withColumn(
         "carry_max",
         F.max("bucket_max").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),

@@ -6,10 +6,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from shipflow.llm.words import text_bytes
 
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of a few megabytes, unless the session asks for still less.
+
+    Batches bounded by rows alone take the memory of ten thousand whole texts, on both sides.
+    """
+    if not 0 < int(spark.conf.get(_BATCH_BYTES_KEY).rstrip("b")) <= SLICE_BYTES:
+        spark.conf.set(_BATCH_BYTES_KEY, f"{SLICE_BYTES}b")
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -21,3 +32,4 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES
             end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + most, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+    pa.default_memory_pool().release_unused()

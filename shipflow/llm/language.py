@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.llm.batches import slices
+from shipflow.llm.batches import bound_batches, slices
 from shipflow.llm.sampling import bounded_sample, id_class
 
 SIZES = (1, 2, 3)
@@ -70,6 +70,7 @@ def train_languages(documents: DataFrame, most: int = TRAINING_ROWS) -> Language
                 [pa.array([language] * len(some), pa.string()), pa.array(some.astype(np.int32)), pa.array(total[some])],
                 names=["lang", "bucket", "n"])
 
+    bound_batches(documents.sparkSession)
     known = documents.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     table = bounded_sample(known, "doc_id", most).select("lang", "text").mapInArrow(
         counts, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
@@ -88,6 +89,7 @@ def identify_languages(spark: SparkSession, documents: DataFrame, model: Languag
 
     A null text, one without a letter, and any text under a model without languages is ``und`` with score 0.
     """
+    bound_batches(spark)
     sent = spark.sparkContext.broadcast(model)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

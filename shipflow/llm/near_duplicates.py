@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.llm.batches import slices
+from shipflow.llm.batches import bound_batches, slices
 from shipflow.llm.components import connected_components, written
 from shipflow.llm.words import distinct, hashed_words, mix, word_windows
 
@@ -175,6 +175,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, percent: int = 80
     are left out. Returns per row: doc_id, n_shingles, component_id (the smallest id in its
     group) and kept (whether it has that id). Rows that repeat an id each get their own row.
     """
+    bound_batches(spark)
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")).where(
         "doc_id is not null")
     signed = written(spark, texts.mapInArrow(_signed, "doc_id long, n_shingles long, node long, signature binary"), "signatures")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.llm.batches import slices
+from shipflow.llm.batches import bound_batches, slices
 from shipflow.llm.components import written
 from shipflow.llm.words import hashed_words, mix, text_bytes
 
@@ -72,6 +72,7 @@ def repeated_units(spark: SparkSession, documents: DataFrame, min_words: int = M
     Null and empty texts have no units; rows with a null id are left out. Counting combines equal
     units before the shuffle, so a unit that most documents share is no burden for one task.
     """
+    bound_batches(spark)
     texts = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     units = written(spark, texts.mapInArrow(_units(min_words), "digest long, doc_id long, start int, end int, n_words int"), "units")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.llm.batches import slices
+from shipflow.llm.batches import bound_batches, slices
 from shipflow.llm.sampling import bounded_sample, id_class
 from shipflow.llm.word_features import BUCKETS, Features, FtrlRegression, ngram_features, scores
 from shipflow.llm.words import Words, hashed_words
@@ -43,6 +43,7 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, label: s
     difference of the two scores is penalised with the strength ``agreement``. Rows with a null
     label or id are left out; without any labelled row all weights are 0.
     """
+    bound_batches(documents.sparkSession)
     known = bounded_sample(labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select(
         "doc_id", F.col(label).cast("int").alias("label")), "doc_id", most)
 
@@ -81,6 +82,7 @@ def score(spark: SparkSession, documents: DataFrame, weights: np.ndarray, *, low
     """doc_id and the probability of label 1 for every text, in one pass without a shuffle. Null counts as empty."""
     if weights.shape != (BUCKETS,):
         raise ValueError(f"a model has {BUCKETS} weights")
+    bound_batches(spark)
     sent = spark.sparkContext.broadcast(weights)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shipflow.llm.batches import slices
+from shipflow.llm.batches import bound_batches, slices
 from shipflow.llm.token_codec import decode_ids, encode_ids
 from shipflow.llm.word_tokens import WordTokens
 from shipflow.session import new_work_dir
@@ -73,6 +73,7 @@ def write_token_file(documents: DataFrame, path: str, tokenizer: str, end_id: in
         if docs:
             yield block()
 
+    bound_batches(documents.sparkSession)
     ordered = (documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id"))
     ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(path)

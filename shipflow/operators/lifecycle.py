@@ -166,6 +166,25 @@ def lane_transit_times(events: DataFrame) -> DataFrame:
         F.percentile("lead_hours", F.lit(0.9)).alias("p90_hours"))
 
 
+def stage_dwell_by_destination(events: DataFrame) -> DataFrame:
+    """Per destination and stage: shipments, mean and 90th percentile hours until the next stage.
+
+    A shipment's destination is the one on the earliest event of the stage; of several, the
+    least, NULL last. Negative times count, as stages may be logged out of order.
+    """
+    pos, t = stage_position("status"), event_time("timestamp")
+    event = F.struct(t.alias("t"), F.isnull("destination").alias("unknown"), "destination")
+    stages = events.where(F.col("shipment_id").isNotNull()).groupBy("shipment_id").agg(
+        *[F.min(F.when((pos == k) & t.isNotNull(), event)).alias(f"s{k}") for k in range(len(STAGES))])
+    dwells = F.explode(F.array(*[
+        F.struct(F.col(f"s{k}.destination").alias("destination"), F.lit(STAGES[k]).alias("status"),
+                 ((F.unix_micros(f"s{k + 1}.t") - F.unix_micros(f"s{k}.t")) / F.lit(3600 * _MICROS)).alias("hours"))
+        for k in range(len(STAGES) - 1)]))
+    return stages.select(dwells.alias("d")).select("d.*").where("hours is not null").groupBy("destination", "status").agg(
+        F.count("*").alias("shipments"), F.avg("hours").alias("mean_hours"),
+        F.percentile("hours", F.lit(0.9)).alias("p90_hours"))
+
+
 def stage_delay_anomalies(events: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Transitions slower than mean + ``threshold`` population standard deviations of their stage pair.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shipflow.functions import count_text, money_text, weight_text, window_label
-from shipflow.sources.tables import table_exists
+from shipflow.sources.versions import current_path
 
 
 def _positioned(df: DataFrame, order: list[Column]) -> DataFrame:
@@ -139,6 +139,11 @@ def recent_events(events: DataFrame, n: int = 15) -> DataFrame:
     )
 
 
+def event_log_table(events: DataFrame, n: int = 15) -> DataFrame:
+    """The live event log: the ``n`` most recent events with display column names."""
+    return report_columns(recent_events(events, n), {"position": "position", **EVENT_LOG_LABELS})
+
+
 def top_vehicles(events: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` vehicles with the most events, ties by vehicle id."""
     counts = (
@@ -159,9 +164,10 @@ def table_audit(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Per named table: whether it exists at its path and how many rows it holds."""
     parts = []
     for name, path in tables.items():
-        if table_exists(spark, path):
+        current = current_path(spark, path)
+        if current is not None:
             parts.append(
-                spark.read.parquet(path).agg(
+                spark.read.parquet(current).agg(
                     F.lit(name).alias("table_name"),
                     F.lit(True).alias("present"),
                     F.count(F.lit(1)).alias("row_count"),

@@ -114,6 +114,11 @@ def lane_transit_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.lane_transit_times(log(spark, data_dir))
 
 
+def stage_dwell_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination and stage: mean and 90th percentile hours a shipment stays in the stage."""
+    return lifecycle.stage_dwell_by_destination(log(spark, data_dir))
+
+
 def stage_delay_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage transitions more than three standard deviations slower than the mean."""
     return lifecycle.stage_delay_anomalies(log(spark, data_dir), 3.0)
@@ -189,6 +194,11 @@ def recent_windows_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.recent_windows_table(metrics.tumbling_metrics(log(spark, data_dir)), 10)
 
 
+def event_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's live event log: fifteen most recent events with display names."""
+    return reports.event_log_table(log(spark, data_dir), 15)
+
+
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen log rows with the greatest timestamp text."""
     return reports.recent_events(log(spark, data_dir), 15)

@@ -15,7 +15,7 @@ from shipflow.operators import metrics, reports
 from shipflow.plans.inputs import log
 from shipflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, RESULT_SCHEMAS
 from shipflow.session import configure, new_work_dir
-from shipflow.sources.sinks import jdbc_sink, read_jdbc
+from shipflow.sources.sinks import jdbc_sink, read_jdbc, snapshot_batch
 from shipflow.sources.tables import read_result_table as read_typed
 from shipflow.sources.tables import table_path
 
@@ -104,12 +104,7 @@ def write_snapshots(events: DataFrame, out_root: str) -> dict[str, str]:
     paths = {}
     for name, frame in snapshot_frames(events).items():
         path = f"{out_root}/{name}"
-        frame = frame.select(*RESULT_SCHEMAS[name].fieldNames()).persist()
-        try:
-            if not frame.isEmpty():
-                frame.write.mode("overwrite").parquet(path)
-        finally:
-            frame.unpersist()
+        snapshot_batch(path)(frame.select(*RESULT_SCHEMAS[name].fieldNames()), 0)
         paths[name] = path
     return paths
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shipflow.sources.versions import delete_version, version_path, versions
+
 BatchFn = Callable[[DataFrame, int], None]
 
 
@@ -41,8 +43,12 @@ def snapshot_batch(target: str, transform: Callable[[DataFrame], DataFrame] | No
     """foreachBatch writer that replaces a table with the latest whole result.
 
     An empty result leaves the table as it is, so a result table is never
-    erased by a batch that brought nothing to report.
+    erased by a batch that brought nothing to report. Each result is a new version of
+    the table, which ``read_result_table`` reads once it is complete, so readers always
+    find a whole table. The writer removes its own versions but for the newest three;
+    those of an earlier run stay.
     """
+    written: list[int] = []
 
     def write(df: DataFrame, batch_id: int) -> None:
         out = transform(df) if transform else df
@@ -50,7 +56,11 @@ def snapshot_batch(target: str, transform: Callable[[DataFrame], DataFrame] | No
         try:
             if out.isEmpty():
                 return
-            out.write.mode("overwrite").parquet(target)
+            number = max(versions(df.sparkSession, target, complete=False), default=-1) + 1
+            out.write.parquet(version_path(target, number))
+            written.append(number)
+            while len(written) > 3:
+                delete_version(df.sparkSession, target, written.pop(0))
         finally:
             out.unpersist()
 
@@ -136,10 +146,15 @@ def kafka_source(
     return reader.load()
 
 
+def kafka_messages(df: DataFrame) -> DataFrame:
+    """The frame a topic takes: no key, and ``value`` as bytes."""
+    return df.select(F.lit(None).cast(T.BinaryType()).alias("key"), F.col("value").cast(T.BinaryType()))
+
+
 def kafka_sink(df: DataFrame, servers: str, topic: str) -> None:
     """Publish a batch of ``value`` messages (no key) to a Kafka topic."""
     (
-        df.select(F.lit(None).cast(T.BinaryType()).alias("key"), F.col("value").cast(T.BinaryType()))
+        kafka_messages(df)
         .write.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("topic", topic)

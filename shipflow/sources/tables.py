@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from shipflow.schema import MESSAGE_SCHEMA
+from shipflow.sources.versions import current_path, fs_and_path
 
 
 def table_path(root: str, name: str) -> str:
@@ -14,20 +15,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = fs_and_path(spark, path)
     return bool(fs.exists(jpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = fs_and_path(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
@@ -45,15 +39,16 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
 
 
 def read_result_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a stored table whole with its declared schema.
+    """Read a stored table whole with its declared schema; of a table kept in versions, the newest.
 
     A table that does not exist reads as zero rows with that schema; every other
     error (unreadable files, a schema that does not fit) is raised.
     """
-    if not path_exists(spark, path):
+    current = current_path(spark, path)
+    if current is None:
         return spark.createDataFrame([], schema)
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.schema(schema).parquet(current)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)

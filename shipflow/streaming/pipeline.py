@@ -145,8 +145,8 @@ def start_pipeline(
     as Spark shares no scan between streaming queries, and the tables agree once
     all have drained. With ``share_parse`` only the raw-log query parses
     messages; the six aggregates stream the written log instead, so each
-    payload is parsed once. The log query first works through the backlog, then
-    the aggregates start and follow the log one trigger behind.
+    payload is parsed once. On a live source they start together and follow the log
+    one trigger behind; with ``available_now`` the log is drained first.
     """
     cadence = {**DEFAULT_TRIGGERS, **(triggers or {})}
     spark = messages.sparkSession
@@ -163,7 +163,8 @@ def start_pipeline(
         )
     }
     if share_parse:
-        queries["shipments"].processAllAvailable()
+        if available_now:
+            queries["shipments"].processAllAvailable()
         _ensure_folder(spark, log_path)
         events = read_log_stream(spark, log_path)
     for name in RUNNING_METRICS:

@@ -13,32 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-VERSION_PREFIX = "v="
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(found)
-
-
-def version_path(root: str, version: int) -> str:
-    return f"{root}/{VERSION_PREFIX}{version:020d}"
-
-
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Newest complete version, optionally only among those older than ``before``."""
-    vs = [v for v in _versions(spark, root) if before is None or v < before]
-    return vs[-1] if vs else None
+from shipflow.sources.versions import delete_version, latest_version, version_path
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
@@ -80,12 +55,6 @@ def merge_batch(
         changes.unpersist()
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
 class VersionedWriter:
     """foreachBatch writer that upserts each micro-batch into a versioned keyed table.
 
@@ -107,4 +76,4 @@ class VersionedWriter:
         if batch_id not in self.written:
             self.written.append(batch_id)
         while len(self.written) > self.retain:
-            _delete(changes.sparkSession, version_path(self.root, self.written.pop(0)))
+            delete_version(changes.sparkSession, self.root, self.written.pop(0))

@@ -41,9 +41,13 @@ def test_table_audit_reports_missing_tables(spark):
 def test_snapshot_sink_keeps_table_when_result_is_empty(spark):
     target = f"{tempfile.mkdtemp()}/kpis"
     write = snapshot_batch(target)
+
+    def rows_of(path):
+        return [tuple(r) for r in read_result_table(spark, path, RESULT_SCHEMAS["kpis"]).collect()]
+
     write(spark.createDataFrame([(10, 1.0, 2.0)], RESULT_SCHEMAS["kpis"]), 0)
     write(spark.createDataFrame([], RESULT_SCHEMAS["kpis"]), 1)
-    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [(10, 1.0, 2.0)]
+    assert rows_of(target) == [(10, 1.0, 2.0)]
 
 
 def test_sql_table_round_trip_append_and_replace(spark):

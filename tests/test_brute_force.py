@@ -114,7 +114,7 @@ def test_late_arrivals_match_running_maximum(spark):
         value = payload(("SH-1", "A", "B", "V-1", 1.0, "Low", 10.0, "In Transit", text))
         msgs.append((i, arrive, value, t if i % 17 else None))
     df = spark.createDataFrame([(i, a, v) for i, a, v, _ in msgs], "message_id long, msg_timestamp timestamp, value binary")
-    got = sorted((r[0], r[3]) for r in quality.late_arrivals(df, 10.0, bucket_seconds=120).collect())
+    got = sorted((r[0], r[3]) for r in quality.late_arrivals(df, 10.0).collect())
     want, best = [], None
     for i, _, _, t in sorted(msgs, key=lambda m: (m[1], m[0])):
         if t is not None and best is not None and (best - t).total_seconds() > 10:

@@ -1,8 +1,8 @@
 """Repeated passages: find sentences and lines that occur before, and cut them out.
 
 A unit is a line, or a sentence of a line. Its words are compared without regard to the
-case of A to Z and to white space. Units of fewer than ``min_words`` words recur by chance
-and are left alone. Of equal units, the one in the smallest document, and there the first,
+case of A to Z and to white space. Sentences of fewer than ``min_words`` words inside a line
+recur by chance and are left alone; a whole line counts whatever its length. Of equal units, the one in the smallest document, and there the first,
 stays; the others are reported with their place in the original text.
 """
 
@@ -24,39 +24,38 @@ _TURN = 0xD6E8FEB86659FD93
 
 
 def text_units(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Each unit's text number, first byte, end, number of words, and 64-bit digest."""
+    """Each unit's text number, first byte, end, number of words, 64-bit digest, and whether it is a whole line."""
     raw, _ = text_bytes(texts)
     words = hashed_words(texts)
     n = len(words.hashes)
     if not n:
         none = np.zeros(0, np.int64)
-        return none, none, none, none, np.zeros(0, np.uint64)
-    last = np.zeros(n, bool)
-    final = raw[words.ends - 1]
-    last |= (final == ord(".")) | (final == ord("!")) | (final == ord("?"))
+        return none, none, none, none, np.zeros(0, np.uint64), np.zeros(0, bool)
+    line_end = np.zeros(n, bool)
     lines = np.flatnonzero(raw == ord("\n"))
     before = np.searchsorted(words.starts, lines) - 1
-    last[before[before >= 0]] = True
-    ends_text = words.bounds[1:][np.diff(words.bounds) > 0] - 1
-    last[ends_text] = True
-    end = np.flatnonzero(last)
+    line_end[before[before >= 0]] = True
+    line_end[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
+    final = raw[words.ends - 1]
+    end = np.flatnonzero(line_end | (final == ord(".")) | (final == ord("!")) | (final == ord("?")))
     first = np.concatenate(([0], end[:-1] + 1))
     place = np.arange(n) - np.repeat(first, end - first + 1)
     power = np.full(int(place.max()) + 1, _TURN, np.uint64)
     power[0] = 1
     digest = mix(np.add.reduceat(words.hashes * np.cumprod(power)[place], first))
     text = np.searchsorted(words.bounds, first, "right") - 1
-    return text, words.starts[first], words.ends[end], end - first + 1, digest
+    whole = line_end[end] & line_end[first - 1]  # the last word of all ends a line too
+    return text, words.starts[first], words.ends[end], end - first + 1, digest, whole
 
 
 def _units(min_words: int):
     def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            text, start, end, size, digest = text_units(batch["text"])
+            text, start, end, size, digest, whole = text_units(batch["text"])
             raw, bounds = text_bytes(batch["text"])
             # Places are told in characters: bytes that do not continue one.
             characters = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
-            kept = np.flatnonzero(size >= min_words)
+            kept = np.flatnonzero(whole | (size >= min_words))
             text, start, end, size, digest = (x[kept] for x in (text, start, end, size, digest))
             base = characters[bounds[text]]
             yield pa.RecordBatch.from_arrays(

@@ -159,9 +159,16 @@ def test_repeated_sentences_are_cut_out(spark):
     texts = [f"Début first. {shared}", f"Other é words here. {shared} Rest", "Too short.", "Too short."]
     docs = documents(spark, texts)
     repeats = repeated_units.repeated_units(spark, docs)
-    assert [(row["doc_id"], texts[1][row["start"] : row["end"]], row["first_doc_id"]) for row in repeats.collect()] == [(1, shared, 0)]
+    found = sorted((row["doc_id"], texts[row["doc_id"]][row["start"] : row["end"]], row["first_doc_id"]) for row in repeats.collect())
+    assert found == [(1, shared, 0), (3, "Too short.", 2)]
     left = {row["doc_id"]: row["text"] for row in repeated_units.without_repeats(docs, repeats).collect()}
-    assert left == {0: texts[0], 1: "Other é words here.  Rest", 2: texts[2], 3: texts[3]}
+    assert left == {0: texts[0], 1: "Other é words here.  Rest", 2: texts[2], 3: ""}
+
+
+def test_short_lines_repeat_and_short_sentences_inside_a_line_do_not(spark):
+    texts = ["Share this\nBalor konem. Midus tuvik", "Repar sagon\n share THIS \n\nTates. Midus tuvik", "Midus tuvik repar. Balor konem."]
+    got = repeated_units.repeated_units(spark, documents(spark, texts)).collect()
+    assert [(row["doc_id"], texts[row["doc_id"]][row["start"] : row["end"]], row["first_doc_id"]) for row in got] == [(1, "share THIS", 0)]
 
 
 def test_language_and_swapped_terms(spark):

@@ -1,6 +1,6 @@
 """Repeated passages: find sentences and lines that occur before, and cut them out.
 
-A unit is a line, or a sentence of a line. Its words are compared without regard to the
+A unit is a whole line, or a sentence of a line; both are compared. Its words are compared without regard to the
 case of A to Z and to white space. Sentences of fewer than ``min_words`` words inside a line
 recur by chance and are left alone; a whole line counts whatever its length. Of equal units, the one in the smallest document, and there the first,
 stays; the others are reported with their place in the original text.
@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shipflow.llm.batches import bound_batches, slices
 from shipflow.llm.components import written
@@ -37,15 +38,25 @@ def text_units(texts: pa.Array) -> tuple[np.ndarray, ...]:
     line_end[before[before >= 0]] = True
     line_end[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
     final = raw[words.ends - 1]
-    end = np.flatnonzero(line_end | (final == ord(".")) | (final == ord("!")) | (final == ord("?")))
+    sentences = _spans(words.hashes, line_end | (final == ord(".")) | (final == ord("!")) | (final == ord("?")))
+    lines = _spans(words.hashes, line_end)
+    whole = line_end[sentences[1]] & line_end[sentences[0] - 1]  # the last word of all ends a line too
+    # A line of one sentence is one unit.
+    longer = ~np.isin(lines[0], sentences[0][whole])
+    first, end, digest = (np.concatenate((x, y[longer])) for x, y in zip(sentences, lines, strict=True))
+    whole = np.concatenate((whole, np.ones(int(longer.sum()), bool)))
+    text = np.searchsorted(words.bounds, first, "right") - 1
+    return text, words.starts[first], words.ends[end], end - first + 1, digest, whole
+
+
+def _spans(hashes: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, last word and digest of each run of words that ends where ``last`` is set."""
+    end = np.flatnonzero(last)
     first = np.concatenate(([0], end[:-1] + 1))
-    place = np.arange(n) - np.repeat(first, end - first + 1)
+    place = np.arange(len(hashes)) - np.repeat(first, end - first + 1)
     power = np.full(int(place.max()) + 1, _TURN, np.uint64)
     power[0] = 1
-    digest = mix(np.add.reduceat(words.hashes * np.cumprod(power)[place], first))
-    text = np.searchsorted(words.bounds, first, "right") - 1
-    whole = line_end[end] & line_end[first - 1]  # the last word of all ends a line too
-    return text, words.starts[first], words.ends[end], end - first + 1, digest, whole
+    return first, end, mix(np.add.reduceat(hashes * np.cumprod(power)[place], first))
 
 
 def _units(min_words: int):
@@ -84,7 +95,10 @@ def repeated_units(spark: SparkSession, documents: DataFrame, min_words: int = M
 
 def without_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     """The documents with the reported units cut out of their texts; all rows and other columns stay."""
-    cuts = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
+    # A line and its sentences can both be reported: each unit is cut from where those before it end.
+    before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    apart = repeats.withColumn("start", F.greatest("start", F.max("end").over(before))).where("start < end")
+    cuts = apart.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
     pieces = F.expr(
         "array_join(transform(sequence(0, size(_cuts)), i -> substring(text, "
         "if(i = 0, 0, _cuts[i - 1].end) + 1, "

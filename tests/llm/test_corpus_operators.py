@@ -171,6 +171,16 @@ def test_short_lines_repeat_and_short_sentences_inside_a_line_do_not(spark):
     assert [(row["doc_id"], texts[row["doc_id"]][row["start"] : row["end"]], row["first_doc_id"]) for row in got] == [(1, "share THIS", 0)]
 
 
+def test_lines_of_several_sentences_repeat_whole(spark):
+    line, long = "Balor konem. Midus tuvik! Repar sagon.", "Tates balor konem midus tuvik repar sagon. Dus vik."
+    texts = [f"{line}\n{long}", f"Korin\n{line}\n{long}\nLorem"]
+    docs = documents(spark, texts)
+    repeats = repeated_units.repeated_units(spark, docs)
+    assert sorted(texts[1][row["start"] : row["end"]] for row in repeats.collect()) == sorted([line, long, long[:-9]])
+    left = {row["doc_id"]: row["text"] for row in repeated_units.without_repeats(docs, repeats).collect()}
+    assert left == {0: texts[0], 1: "Korin\n\n\nLorem"}
+
+
 def test_language_and_swapped_terms(spark):
     texts = ["the cat and the dog are here", "der Hund und die Katze sind hier"] * 20
     rows = [(k, t, "en" if k % 2 == 0 else "de") for k, t in enumerate(texts)]

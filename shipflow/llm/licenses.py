@@ -44,10 +44,10 @@ def license_notices(spark: SparkSession, documents: DataFrame, likeness: float =
     """
     templates = spark.createDataFrame(list(notices), "license string, notice string").selectExpr(
         "license", f"{_pairs('notice')} AS template").withColumn("n", F.size("template")).where("n > 0")
-    # The coefficient is at most 2 * smaller size / sum of sizes.
+    # The coefficient is at most 2 * smaller size / sum of sizes. The margin takes up rounding.
     low, high = likeness / (2 - likeness), (2 - likeness) / likeness
     templates = templates.withColumn("size", F.explode(F.expr(
-        f"sequence(cast(ceil(n * {low!r}) AS int), cast(floor(n * {high!r}) AS int))")))
+        f"sequence(cast(ceil(n * {low!r} - 1e-9D) AS int), cast(floor(n * {high!r} + 1e-9D) AS int))")))
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     pairs = lines.selectExpr("doc_id", "line", f"{_pairs('content')} AS pairs").withColumn("size", F.size("pairs"))
     # The templates are a fixed short list, so they can be sent to every task.

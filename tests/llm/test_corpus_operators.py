@@ -127,6 +127,11 @@ def test_license_lines(spark):
     assert [(row["doc_id"], row["line"], row["license"]) for row in got] == [(0, 1, "MIT")]
 
 
+def test_license_line_of_exactly_the_least_likeness(spark):
+    got = licenses.license_notices(spark, documents(spark, ["2024 All rights reserved."])).collect()
+    assert [(row["doc_id"], row["line"], row["license"]) for row in got] == [(0, 0, "all-rights-reserved")]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     docs = documents(spark, [" ".join(prose(rng, rng.randrange(5, 40))) for _ in range(900)])

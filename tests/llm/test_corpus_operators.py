@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -132,6 +133,21 @@ def test_license_line_of_exactly_the_least_likeness(spark):
     assert [(row["doc_id"], row["line"], row["license"]) for row in got] == [(0, 0, "all-rights-reserved")]
 
 
+def test_license_texts_wrapped_and_inside_lines(spark):
+    texts = dict.fromkeys(license for license, _ in licenses.NOTICES) | dict(licenses.NOTICES)
+    wrapped = ["Balor konem", *(f" * {line}" for line in textwrap.wrap(texts["MIT"], 60)), "midus tuvik of the"]
+    bsd = ["repar of the", *textwrap.wrap(texts["BSD-3-Clause"].replace("copyright holder nor", "Balor Konem Midus Inc nor"), 50)]
+    docs = ["Copyright 2020 Foo Inc. All rights reserved.", "\n".join(wrapped), "\n".join(bsd),
+            "Sagon\nReleased under\nthe MIT License. Tates", f"Lor nem {' '.join(texts['GPL-3.0'].split())} dus vik", texts["BSD-2-Clause"].strip()]
+    got = {}
+    for row in licenses.license_notices(spark, documents(spark, docs)).collect():
+        got.setdefault(row["doc_id"], {})[row["line"]] = row["license"]
+    assert got == {
+        0: {0: "all-rights-reserved"}, 1: dict.fromkeys(range(1, len(wrapped) - 1), "MIT"), 2: dict.fromkeys(range(1, len(bsd)), "BSD-3-Clause"),
+        3: {1: "MIT", 2: "MIT"}, 4: {0: "GPL-3.0"},
+        5: {k: "BSD-2-Clause" for k, line in enumerate(docs[5].split("\n")) if line}}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     docs = documents(spark, [" ".join(prose(rng, rng.randrange(5, 40))) for _ in range(900)])

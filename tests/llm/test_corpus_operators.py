@@ -123,6 +123,14 @@ def test_changed_benchmark_passage_is_found(spark):
     assert [(row["doc_id"], row["item_id"], row["agreeing"]) for row in got] == [(4, 1, 28)]
 
 
+def test_short_benchmark_items_and_a_changed_first_word_are_found(spark):
+    nine = "balor konem midus tuvik repar sagon tates korin lorem"
+    texts = [f"Dus vik other {nine[6:]} gon", "Gon balor, konem midus. Dus", "balor konem other midus", "Tates", None]
+    items = spark.createDataFrame([(1, nine), (2, "Balor konem midus"), (3, "tates"), (4, "")], "item_id long, text string")
+    got = decontamination.contaminated(spark, documents(spark, texts), items).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 8, 9), (0, 3, 1, 1), (1, 2, 3, 3), (3, 3, 1, 1)]
+
+
 def test_license_lines(spark):
     got = licenses.license_notices(spark, documents(spark, ["text\nReleased under the MIT license", "no licence here", None])).collect()
     assert [(row["doc_id"], row["line"], row["license"]) for row in got] == [(0, 1, "MIT")]
@@ -236,7 +244,7 @@ def test_odd_and_empty_rows_have_defined_results(spark):
     for docs in (odd(spark), odd(spark).limit(0)):
         n = docs.count()
         assert near_duplicates.near_duplicates(spark, docs).count() == n
-        assert decontamination.contaminated(spark, docs, items).count() == 0
+        assert [row["doc_id"] for row in decontamination.contaminated(spark, docs, items).collect()] == ([5] if n else [])
         assert licenses.license_notices(spark, docs).count() == 0
         assert mixing.mix_sources(spark, docs).count() == n
         assert repeated_units.repeated_units(spark, docs).count() == 0

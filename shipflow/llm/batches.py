@@ -17,9 +17,11 @@ _BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 def bound_batches(spark: SparkSession) -> None:
     """Have Spark hand texts to Python in batches of a few megabytes, unless the session asks for still less.
 
-    Batches bounded by rows alone take the memory of ten thousand whole texts, on both sides.
+    Batches bounded by rows alone take the memory of ten thousand whole texts, on both sides. The
+    setting holds for the session from then on, as Spark reads it when a query runs.
     """
-    if not 0 < int(spark.conf.get(_BATCH_BYTES_KEY).rstrip("b")) <= SLICE_BYTES:
+    asked = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_BATCH_BYTES_KEY))
+    if not 0 < asked <= SLICE_BYTES:
         spark.conf.set(_BATCH_BYTES_KEY, f"{SLICE_BYTES}b")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shipflow.llm.batches import bound_batches, slices
 from shipflow.llm.components import written
-from shipflow.llm.spaced_tokens import SpacedTokens, UnitMemory, unit_edges
+from shipflow.llm.spaced_tokens import TEXT_BYTES, SpacedTokens, UnitMemory, unit_edges
 from shipflow.llm.words import distinct, text_bytes
 
 COMMON_PAIRS = 1 << 18
@@ -156,7 +156,7 @@ def align_tokens(documents: DataFrame, path_a: str, path_b: str) -> DataFrame:
     names = ("ids_a", "ids_b", "sizes_a", "sizes_b")
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text"):
+        for piece in slices(batches, "text", TEXT_BYTES):
             found = _aligner(path_a, path_b).align(piece["text"])
             lists = [pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32()), pa.array(values, pa.int32()))
                      for values, n in zip(found[:4], found.counts, strict=True)]

@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 
 from shipflow.llm.batches import bound_batches, slices
 from shipflow.llm.components import written
-from shipflow.llm.spaced_tokens import SpacedTokens
+from shipflow.llm.spaced_tokens import TEXT_BYTES, SpacedTokens
 
 LENGTH = 1024
 #: Ids of a block; a longer document is spread over several.
@@ -50,7 +50,7 @@ def token_blocks(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, place = _tokenizer(tokenizer), TaskContext.get().partitionId(), 0
-        for piece in slices(batches, "text"):
+        for piece in slices(batches, "text", TEXT_BYTES):
             coded, bounds = encoder.encode(piece["text"])
             ids = np.insert(coded, bounds[1:], end_id).astype(np.int32)
             ends = bounds[1:] + np.arange(1, len(piece) + 1)

@@ -15,8 +15,10 @@ import pyarrow as pa
 
 from shipflow.llm.words import text_bytes
 
+#: Text bytes to encode at a time: the ids and their indexes take many times as much.
+TEXT_BYTES = 1 << 20
 #: Distinct units and bytes remembered per process; beyond either, the memory starts afresh.
-UNITS_KEPT = 1 << 20
+UNITS_KEPT = 1 << 19
 BYTES_KEPT = 1 << 26
 _JOINED = 128
 #: The last two bytes of the white space beyond ASCII.

@@ -102,7 +102,7 @@ class Aligner:
         self.a, self.b = SpacedTokens(path_a, plain=True), PieceTokens(path_b)
         self.by_unit = self.a.by_unit and self.b.by_unit
         self.lengths_a, self.lengths_b = (np.array([len(token) for token in side.token_bytes]) for side in (self.a, self.b))
-        self.memory = UnitMemory(5, self._learn)
+        self.memory = UnitMemory(5)
 
     def _learn(self, units: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         sides = [side.encode_units(units) for side in (self.a, self.b)]
@@ -124,7 +124,7 @@ class Aligner:
         """Align texts that begin with a space. A text that a side does not give back byte by byte has no tokens."""
         raw, bounds = text_bytes(texts)
         edges = unit_edges(raw, bounds) if self.by_unit else np.unique(bounds)
-        rows = self.memory.find(raw, edges)
+        rows = self.memory.find(raw, edges, self._learn)
         first = np.searchsorted(edges, bounds)
         broken = np.concatenate(([0], np.cumsum(self.memory.sizes(4, rows))))[first]
         if broken[-1]:

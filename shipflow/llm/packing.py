@@ -24,21 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shipflow.llm.batches import bound_batches, slices
-from shipflow.llm.components import written
 from shipflow.llm.spaced_tokens import TEXT_BYTES, SpacedTokens
+from shipflow.session import new_work_dir
 
 LENGTH = 1024
 #: Ids of a block; a longer document is spread over several.
-BLOCK_IDS = 1 << 19
-_PIECES = "array<struct<offset:int,length:int,doc_id:long,start:long,doc_tokens:long>>"
-
-_tokenizers: dict[str, SpacedTokens] = {}
-
-
-def _tokenizer(path: str) -> SpacedTokens:
-    if path not in _tokenizers:
-        _tokenizers[path] = SpacedTokens(path)
-    return _tokenizers[path]
+BLOCK_IDS = 1 << 16
+GROUP_BYTES = 8 << 20
+_PIECES = "array<struct<offset:int,length:int,doc_id:long,start:long,doc_tokens:long,ids_crc32:long>>"
 
 
 def token_blocks(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -49,7 +42,8 @@ def token_blocks(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, place = _tokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        # Lives as long as the task, so that later steps find the memory free.
+        encoder, task, place = SpacedTokens(tokenizer), TaskContext.get().partitionId(), 0
         for piece in slices(batches, "text", TEXT_BYTES):
             coded, bounds = encoder.encode(piece["text"])
             ids = np.insert(coded, bounds[1:], end_id).astype(np.int32)
@@ -66,7 +60,7 @@ def token_blocks(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame
                 lists = [pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), column.slice(a, b - a)) for column in columns]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([task], pa.int32()), pa.array([place + at]), pa.array([upto - at]), *lists,
-                     pa.array([ids[at:upto].tobytes()], pa.binary())],
+                     pa.array([ids[at:upto].astype("<i4").tobytes()], pa.binary())],
                     names=["task", "place", "n", "doc_ids", "starts", "sizes", "doc_tokens", "ids"])
             place += len(ids)
 
@@ -81,7 +75,7 @@ def _cut(length: int, whole: bool):
         for batch in batches:
             for k in range(len(batch)):
                 first = batch["first"][k].as_py()
-                ids = np.frombuffer(batch["ids"][k].as_buffer(), np.int32)
+                ids = np.frombuffer(batch["ids"][k].as_buffer(), "<i4")
                 doc_ids = batch["doc_ids"][k].values
                 starts, sizes, totals = (batch[name][k].values.to_numpy() for name in ("starts", "sizes", "doc_tokens"))
                 ends = np.cumsum(sizes)
@@ -89,10 +83,12 @@ def _cut(length: int, whole: bool):
                 cuts = np.union1d(ends, edges[1:])
                 begins = np.concatenate(([0], cuts[:-1]))
                 owner = np.searchsorted(ends, begins, "right")
+                crcs = [zlib.crc32(ids[a:b]) for a, b in zip(begins.tolist(), cuts.tolist(), strict=True)]
                 pieces = pa.StructArray.from_arrays(
                     [pa.array((first + begins) % length, pa.int32()), pa.array(cuts - begins, pa.int32()), doc_ids.take(pa.array(owner)),
-                     pa.array(starts[owner] + begins - (ends - sizes)[owner]), pa.array(totals[owner])],
-                    names=["offset", "length", "doc_id", "start", "doc_tokens"])
+                     pa.array(starts[owner] + begins - (ends - sizes)[owner]), pa.array(totals[owner]),
+                     pa.array(crcs, pa.int64())],
+                    names=["offset", "length", "doc_id", "start", "doc_tokens", "ids_crc32"])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((first + edges[:-1]) // length), pa.array((first + edges[:-1]) % length, pa.int32()),
                      pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids)),
@@ -108,8 +104,8 @@ def pack(spark: SparkSession, documents: DataFrame, tokenizer: str, end_id: int,
 
     ``tokenizer`` is a vocabulary file of the ``tokenizers`` library that every executor can open. Returns
     sequence_id, ids and pieces: the parts of documents in the sequence, each with its offset there, its
-    length, doc_id, start (the document's ids before it) and doc_tokens (all ids of the document, the end id
-    included). Only the last sequence can be shorter. With ``pad_id`` it is filled up, unless its size is a
+    length, doc_id, start (the document's ids before it), doc_tokens (all ids of the document, the end id
+    included) and ids_crc32 (the CRC-32 of its ids as little-endian 32-bit integers). Only the last sequence can be shorter. With ``pad_id`` it is filled up, unless its size is a
     power of two, which trainers take as it is.
 
     Null and empty texts hold only the end id. Rows with a null or repeated id are packed like any other. An
@@ -117,7 +113,11 @@ def pack(spark: SparkSession, documents: DataFrame, tokenizer: str, end_id: int,
     """
     bound_batches(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    blocks = written(spark, token_blocks(texts, tokenizer, end_id), "token-blocks")
+    path = new_work_dir(spark, "token-blocks")
+    # Rows are large and are read a row group at a time, so pages and groups are kept small.
+    token_blocks(texts, tokenizer, end_id).write.options(
+        **{"parquet.page.size.row.check.min": 1, "parquet.block.size": GROUP_BYTES}).parquet(path)
+    blocks = spark.read.parquet(path)
     totals = blocks.groupBy("task").agg(F.sum("n").alias("n"))  # one row per task
     before = totals.select("task", (F.sum("n").over(Window.orderBy("task")) - F.col("n")).alias("before"))
     placed = blocks.join(F.broadcast(before), "task").withColumn("first", F.col("before") + F.col("place"))
@@ -133,28 +133,14 @@ def pack(spark: SparkSession, documents: DataFrame, tokenizer: str, end_id: int,
     return placed.mapInArrow(_cut(length, whole=True), schema).drop("offset").unionByName(joined)
 
 
-def piece_checksums(sequences: DataFrame) -> DataFrame:
-    """The pieces of packed sequences, one row each, with the CRC-32 of their ids as little-endian 32-bit integers."""
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = batch["pieces"].value_lengths().to_numpy()
-            rows = batch["pieces"].flatten()
-            ids = batch["ids"].flatten().to_numpy().astype("<u4")
-            sizes = batch["ids"].value_lengths().to_numpy()
-            offset, length = rows.field("offset").to_numpy(), rows.field("length").to_numpy()
-            begin = np.repeat(np.cumsum(sizes) - sizes, counts) + offset
-            crcs = [zlib.crc32(ids[a:b]) for a, b in zip(begin.tolist(), (begin + length).tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [rows.field("doc_id"), rows.field("start"), pa.array(length, pa.int64()), pa.array(crcs, pa.int64()),
-                 rows.field("doc_tokens"), pa.array(np.repeat(batch["sequence_id"].to_numpy(), counts)), pa.array(offset, pa.int64())],
-                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
-
-    return sequences.mapInArrow(pieces, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-                                        "sequence_id long, offset long")
+def placed_pieces(sequences: DataFrame) -> DataFrame:
+    """Where each piece of each document lies: one row for each piece of the packed sequences."""
+    pieces = sequences.select("sequence_id", F.explode("pieces").alias("piece"))
+    wide = [F.col(f"piece.{name}").cast("long").alias(name) for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")]
+    return pieces.select(*wide, "sequence_id", F.col("piece.offset").cast("long").alias("offset"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each part of each document lies when all documents are packed into sequences of 1,024 ids."""
-    return piece_checksums(pack(spark, spark.read.parquet(f"{data_dir}/documents.parquet"),
-                                os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0))
+    return placed_pieces(pack(spark, spark.read.parquet(f"{data_dir}/documents.parquet"),
+                              os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0))

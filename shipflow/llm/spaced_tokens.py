@@ -47,14 +47,10 @@ def ragged(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
 
 
 class UnitMemory:
-    """Rows of numbers for units of text, worked out by ``learn`` for each unit not seen before.
+    """Rows of numbers for units of text, each with ``columns`` columns of any length."""
 
-    ``learn`` takes a list of units and gives, for each of ``columns`` columns, the numbers of all
-    units in a row and how many belong to each.
-    """
-
-    def __init__(self, columns: int, learn: Callable[[list[bytes]], list[tuple[np.ndarray, np.ndarray]]]) -> None:
-        self.columns, self.learn = columns, learn
+    def __init__(self, columns: int) -> None:
+        self.columns = columns
         self._clear()
 
     def _clear(self) -> None:
@@ -63,8 +59,13 @@ class UnitMemory:
         self.values = [np.zeros(0, np.int32) for _ in range(self.columns)]
         self.firsts = [np.zeros(1, np.int64) for _ in range(self.columns)]
 
-    def find(self, raw: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """The row of each unit; rows hold until the next call."""
+    def find(self, raw: np.ndarray, edges: np.ndarray,
+             learn: Callable[[list[bytes]], list[tuple[np.ndarray, np.ndarray]]]) -> np.ndarray:
+        """The row of each unit; rows hold until the next call.
+
+        ``learn`` takes the units not seen before and gives, for each column, the numbers of all
+        units in a row and how many belong to each.
+        """
         if len(self.rows) > UNITS_KEPT or self.bytes > BYTES_KEPT:
             self._clear()
         buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(raw))]
@@ -75,7 +76,7 @@ class UnitMemory:
             known = len(self.rows)
             self.rows.update(zip(missing, range(known, known + len(missing)), strict=True))
             self.bytes += sum(map(len, missing))
-            for k, (new, sizes) in enumerate(self.learn(missing)):
+            for k, (new, sizes) in enumerate(learn(missing)):
                 self.values[k] = np.concatenate((self.values[k], new), dtype=np.int32)
                 self.firsts[k] = np.concatenate((self.firsts[k], self.firsts[k][-1] + np.cumsum(sizes)))
         return np.array([self.rows[unit] for unit in distinct], np.int64)[units.indices.to_numpy()]
@@ -118,7 +119,7 @@ class SpacedTokens:
             known = number not in added and all(letter in letters for letter in token)
             self.token_bytes[number] = bytes(letters[letter] for letter in token) if known else token.encode()
         self.lengths = np.array([len(token) for token in self.token_bytes])
-        self.memory = UnitMemory(1, lambda units: [self.encode_units(units)])
+        self.memory = UnitMemory(1)
         raw, bounds = text_bytes(pa.array([_PROBE]))
         edges = unit_edges(raw, bounds).tolist()
         parts = self._ids([raw[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)])[0]
@@ -153,6 +154,6 @@ class SpacedTokens:
         """The ids of all texts in a row, and each text's first id and the end. Null counts as empty."""
         raw, bounds = text_bytes(texts)
         edges = unit_edges(raw, bounds) if self.by_unit else np.unique(bounds)
-        rows = self.memory.find(raw, edges)
+        rows = self.memory.find(raw, edges, lambda units: [self.encode_units(units)])
         upto = np.concatenate(([0], np.cumsum(self.memory.sizes(0, rows))))
         return self.memory.take(0, rows), upto[np.searchsorted(edges, bounds)]

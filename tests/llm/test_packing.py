@@ -51,7 +51,7 @@ def test_every_id_lies_in_one_piece(spark, vocabulary, monkeypatch, block):
         found = sorted(parts[number])
         assert [start for start, _ in found] == np.cumsum([0] + [len(part) for _, part in found])[:-1].tolist()
         assert [i for _, part in found for i in part] == ids.tolist()
-    for row in packing.piece_checksums(sequences).collect():
+    for row in packing.placed_pieces(sequences).collect():
         part = whole[row["doc_id"]][row["start"] : row["start"] + row["length"]]
         assert row["ids_crc32"] == zlib.crc32(part.astype("<u4").tobytes())
 
@@ -65,6 +65,6 @@ def test_only_the_last_sequence_is_padded(spark, vocabulary):
 
 def test_odd_rows(spark, vocabulary):
     frame = documents(spark, ["a", "a", None], ids=[3, 3, None])
-    pieces = packing.piece_checksums(packing.pack(spark, frame, vocabulary, end_id=0)).collect()
+    pieces = packing.placed_pieces(packing.pack(spark, frame, vocabulary, end_id=0)).collect()
     assert sorted((row["doc_id"] or 0, row["length"]) for row in pieces) == [(0, 1), (3, 2), (3, 2)]
     assert packing.pack(spark, frame.limit(0), vocabulary, end_id=0).count() == 0

@@ -33,6 +33,15 @@ BLOCK_IDS = 1 << 16
 GROUP_BYTES = 8 << 20
 _PIECES = "array<struct<offset:int,length:int,doc_id:long,start:long,doc_tokens:long,ids_crc32:long>>"
 
+_tokenizers: dict[str, SpacedTokens] = {}
+
+
+def _tokenizer(path: str) -> SpacedTokens:
+    """One tokenizer per process, so that later tasks find the units of earlier ones."""
+    if path not in _tokenizers:
+        _tokenizers[path] = SpacedTokens(path)
+    return _tokenizers[path]
+
 
 def token_blocks(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """The ids of whole documents in blocks, each with its task and its place in the task's ids.
@@ -42,8 +51,7 @@ def token_blocks(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Lives as long as the task, so that later steps find the memory free.
-        encoder, task, place = SpacedTokens(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, task, place = _tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         for piece in slices(batches, "text", TEXT_BYTES):
             coded, bounds = encoder.encode(piece["text"])
             ids = np.insert(coded, bounds[1:], end_id).astype(np.int32)

@@ -18,7 +18,7 @@ from shipflow.llm.words import text_bytes
 #: Text bytes to encode at a time: the ids and their indexes take many times as much.
 TEXT_BYTES = 1 << 20
 #: Distinct units and bytes remembered per process; beyond either, the memory starts afresh.
-UNITS_KEPT = 1 << 19
+UNITS_KEPT = 1 << 20
 BYTES_KEPT = 1 << 26
 _JOINED = 128
 #: The last two bytes of the white space beyond ASCII.
@@ -70,16 +70,21 @@ class UnitMemory:
             self._clear()
         buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(raw))]
         units = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
-        distinct = units.dictionary.to_pylist()
-        missing = [unit for unit in distinct if unit not in self.rows]
-        if missing:
+        letters, bounds = text_bytes(units.dictionary)
+        letters, bounds = letters.tobytes(), bounds.tolist()
+        distinct = [letters[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        rows = np.array([self.rows.get(unit, -1) for unit in distinct], np.int64)
+        new = np.flatnonzero(rows < 0)
+        if len(new):
+            missing = [distinct[k] for k in new.tolist()]
             known = len(self.rows)
             self.rows.update(zip(missing, range(known, known + len(missing)), strict=True))
             self.bytes += sum(map(len, missing))
-            for k, (new, sizes) in enumerate(learn(missing)):
-                self.values[k] = np.concatenate((self.values[k], new), dtype=np.int32)
+            rows[new] = np.arange(known, known + len(new))
+            for k, (values, sizes) in enumerate(learn(missing)):
+                self.values[k] = np.concatenate((self.values[k], values), dtype=np.int32)
                 self.firsts[k] = np.concatenate((self.firsts[k], self.firsts[k][-1] + np.cumsum(sizes)))
-        return np.array([self.rows[unit] for unit in distinct], np.int64)[units.indices.to_numpy()]
+        return rows[units.indices.to_numpy()]
 
     def sizes(self, column: int, rows: np.ndarray) -> np.ndarray:
         return self.firsts[column][rows + 1] - self.firsts[column][rows]

@@ -169,7 +169,7 @@ def align_tokens(documents: DataFrame, path_a: str, path_b: str) -> DataFrame:
 
 def linked_tokens(ids_a: np.ndarray, ids_b: np.ndarray, lengths_a: np.ndarray, lengths_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All pairs of tokens whose bytes overlap, as places in ``ids_a`` and ``ids_b``, and the byte after each overlap."""
-    ends_a, ends_b = np.cumsum(lengths_a[ids_a]), np.cumsum(lengths_b[ids_b])
+    ends_a, ends_b = np.cumsum(lengths_a[ids_a], dtype=np.int64), np.cumsum(lengths_b[ids_b], dtype=np.int64)
     ended = np.zeros((ends_a[-1] if len(ends_a) else 0) + 1, np.uint8)
     ended[ends_a] = 1
     ended[ends_b] |= 2
@@ -200,18 +200,18 @@ def group_texts(found: Aligned, most: int) -> tuple[np.ndarray, np.ndarray]:
     return letters[np.arange(digits + 1) <= size[:, None]], ends[np.cumsum(found.counts[0] + found.counts[1])]
 
 
-def _measured(path_a: str, path_b: str):
+def _measured(lengths_a: np.ndarray, lengths_b: np.ndarray):
     """Counts, the digest of the groups, and the distinct linked id pairs of each text with their numbers."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, task, row = _aligner(path_a, path_b), TaskContext.get().partitionId(), 0
+        task, row = TaskContext.get().partitionId(), 0
         for batch in batches:
             columns = [batch[name] for name in ("ids_a", "ids_b", "sizes_a", "sizes_b")]
             found = Aligned(*[column.flatten().to_numpy() for column in columns], [column.value_lengths().to_numpy() for column in columns])
-            letters, ends = group_texts(found, max(len(aligner.lengths_a), len(aligner.lengths_b)))
+            letters, ends = group_texts(found, max(len(lengths_a), len(lengths_b)))
             digests = [hashlib.sha256(letters[a : b - 1]).hexdigest() if b > a else ""
                        for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
-            at_a, at_b, _ = linked_tokens(found.ids_a, found.ids_b, aligner.lengths_a, aligner.lengths_b)
+            at_a, at_b, _ = linked_tokens(found.ids_a, found.ids_b, lengths_a, lengths_b)
             owner = np.repeat(np.arange(len(batch)), found.counts[0])[at_a]
             keys = owner.astype(np.uint64) << np.uint64(2 * _ID_BITS) | found.ids_a[at_a].astype(np.uint64) << np.uint64(_ID_BITS) | (
                 found.ids_b[at_b].astype(np.uint64))
@@ -237,8 +237,9 @@ def alignment_counts(spark: SparkSession, documents: DataFrame, path_a: str, pat
     with which it is linked in most documents), count_sum (over all links, the documents that hold the same
     pair of ids linked) and groups_sha256. Rows without tokens have zeros and an empty digest.
     """
+    lengths = [np.array([len(token) for token in side.token_bytes], np.uint16) for side in (SpacedTokens(path_a), PieceTokens(path_b))]
     measured = written(spark, align_tokens(documents, path_a, path_b).mapInArrow(
-        _measured(path_a, path_b), "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+        _measured(*lengths), "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
                                    "pairs array<long>, times array<int>"), "alignments")
     pairs = written(spark, measured.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n")), "id-pairs")
     first = F.shiftright("pair", _ID_BITS)

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from shipflow.session import new_work_dir
 
+GROUP_BYTES = 16 << 20
+
 
 def written(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
-    """Write the frame to the shared work folder and read it back, so that a lost executor costs no recomputation."""
+    """Write the frame to the shared work folder and read it back, so that a lost executor costs no recomputation.
+
+    Row groups are small, as a task that reads long binary values holds a whole group of them.
+    """
     path = new_work_dir(spark, name)
     schema = frame.schema
-    frame.write.parquet(path)
+    frame.write.option("parquet.block.size", GROUP_BYTES).parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 

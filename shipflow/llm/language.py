@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipflow.llm.batches import bound_batches, slices
 from shipflow.llm.sampling import bounded_sample, id_class
@@ -84,12 +85,17 @@ def _has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
-def identify_languages(spark: SparkSession, documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(spark: SparkSession, documents: DataFrame, model: LanguageModel, carry: bool = False) -> DataFrame:
     """doc_id, lang_pred and score (its posterior probability) of every whole text.
 
     A null text, one without a letter, and any text under a model without languages is ``und`` with score 0.
+    With ``carry``, the result also has the text and all other columns of the documents, so that they need
+    not be joined back; two columns of the same name as the prediction's would then clash, so they are left out.
     """
     bound_batches(spark)
+    result = ("doc_id", "text", "lang_pred", "score")
+    others = [field for field in documents.schema if carry and field.name not in result]
+    carried = ["text", *[field.name for field in others]] if carry else []
     sent = spark.sparkContext.broadcast(model)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,11 +112,14 @@ def identify_languages(spark: SparkSession, documents: DataFrame, model: Languag
                 best = total.argmax(axis=0)
                 names[known] = np.array(languages, object)[best[known]]
                 score[known] = (1 / np.exp(total - total.max(axis=0)).sum(axis=0))[known]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(score)],
-                                             names=["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(names, pa.string()), pa.array(score), *[batch[name] for name in carried]],
+                names=["doc_id", "lang_pred", "score", *carried])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        predicted, "doc_id long, lang_pred string, score double")
+    schema = T.StructType.fromDDL("doc_id long, lang_pred string, score double" + ", text string" * carry)
+    return documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *[field.name for field in others]
+    ).mapInArrow(predicted, T.StructType(schema.fields + others))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

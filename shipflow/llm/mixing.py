@@ -46,10 +46,12 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: Sequence[flo
 
     Sources in code point order, null last, get the weights in turn. Returns doc_id, source, size
     (words), source_size, target, copies and taken (words times copies). Null and empty texts have
-    size 0 and follow the same draw. Equal rows are drawn alike. Draws depend on ids only, so reruns agree.
+    size 0 and follow the same draw. Draws depend on id and text, so reruns agree, rows that share an id or
+    have none are drawn one by one, and only rows equal in both are drawn alike.
     """
     sized = written(spark, documents.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")), "sizes")
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64("doc_id", "text", F.lit("mix")).alias("lot")), "sizes")
     # One row per source; documents stay on the executors.
     sources = sorted(sized.groupBy("source").agg(F.sum("size").alias("n")).collect(),
                      key=lambda row: (row["source"] is None, row["source"] or ""))
@@ -63,7 +65,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: Sequence[flo
     mixed = sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["source"])).drop(plan["source"])
 
     chance = F.least(F.greatest(F.col("rest") / F.greatest("source_size", F.lit(1)), F.lit(1e-12)), F.lit(1 - 1e-12))
-    draw = (F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    draw = (F.pmod("lot", F.lit(1 << 52)) + 0.5) / float(1 << 52)
     odds = (draw / (1 - draw)) / (chance / (1 - chance))
     ranked = mixed.withColumn("order", odds / (1 + odds)).withColumn("rank", F.floor(F.col("order") * _RANKS))
     last = _cut(_cut(ranked.withColumn("before", F.lit(0)), F.floor(F.col("rank") / _STEP), "coarse"), F.col("rank"), "fine")

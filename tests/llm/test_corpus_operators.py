@@ -261,3 +261,28 @@ def test_pipeline_stages_keep_the_columns(spark, sf001):
         assert kept.columns == docs.columns
         docs = spark.createDataFrame(kept.collect(), docs.schema)
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf001).count() == docs.count() > 0
+
+
+def test_pipeline_stages_on_odd_rows(spark, sf001):
+    rng = random.Random(8)
+    schema = "doc_id long, text string, lang string, source string, n_chars int, _copies int, score string, lang_pred string, copies int"
+    texts = [" ".join(prose(rng, 60)) for _ in range(8)]
+    passage = spark.read.parquet(f"{sf001}/benchmark.parquet").where("text is not null").first()["text"]
+    # Made up: null ids, an id with two texts, a row twice, and a benchmark passage under the id of a clean text.
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[4]), (2, texts[4]), (3, texts[5]), (3, passage), (4, texts[6]),
+            (5, None), (6, ""), (7, "!?")]
+    docs = spark.createDataFrame([(k, text, "en", "s", 0, 5, "own", "own", 5) for k, text in rows], schema)
+    kept = [sorted((row["doc_id"] or 0, row["text"] or "") for row in stage(spark, docs, sf001).collect())
+            for _, stage in corpus_pipeline.STAGES[:-1]]
+    rows = [(k or 0, text or "") for k, text in rows]
+    assert kept[0] == sorted(row for row in rows if row[1] not in ("", "!?"))
+    assert kept[1] == sorted(set(rows))
+    assert kept[2] == sorted(row for row in rows if row[1] != passage)
+    assert len(kept[3]) > len(rows) // 2 and set(kept[3]) <= set(rows)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, sf001)
+        assert out.columns == docs.columns
+        assert {row["score"] for row in out.collect()} == {"own"}
+        assert stage(spark, docs.limit(0), sf001).count() == 0
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, sf001).count() == len(rows)
+    assert corpus_pipeline.STAGES[-1][1](spark, docs.limit(0), sf001).count() == 0

@@ -19,6 +19,7 @@ from shipflow.schema import EVENT_SCHEMA, RESULT_SCHEMAS, RESULT_TABLES
 from shipflow.session import configure_streaming, new_work_dir
 from shipflow.sources.tables import read_message_stream, read_result_table
 from shipflow.streaming.ingest import start_log_ingest, start_validated_ingest
+from shipflow.streaming.keyed_tables import read_keyed_table
 from shipflow.streaming.pipeline import run_bounded, start_pipeline
 from shipflow.streaming.running import start_running_aggregate, start_window_snapshot
 from shipflow.streaming.state import (
@@ -27,7 +28,6 @@ from shipflow.streaming.state import (
     start_active_shipments,
     start_shipment_state,
 )
-from shipflow.streaming.versioned import read_latest
 from shipflow.streaming.watermark import start_watermarked_windows
 
 DRAIN = {"availableNow": True}
@@ -142,16 +142,16 @@ def running_active_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     events = parse_events(stream, "value")
     q = start_active_shipments(events, f"{work}/active", f"{work}/_checkpoints/active", available_now=True)
     run_bounded([q], wait_for="all")
-    return read_latest(spark, f"{work}/active", ACTIVE_SHIPMENTS_SCHEMA)
+    return read_keyed_table(spark, f"{work}/active", ["shipment_id"], ACTIVE_SHIPMENTS_SCHEMA)
 
 
 def shipment_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current-state row per shipment, merged every micro-batch."""
+    """One current-state row per shipment, brought up to date every micro-batch."""
     stream, work = _stream(spark, data_dir, "shipment-state")
     events = parse_events(stream, "value")
     q = start_shipment_state(events, f"{work}/state", f"{work}/_checkpoints/state", available_now=True)
     run_bounded([q], wait_for="all")
-    return read_latest(spark, f"{work}/state", SHIPMENT_STATE_SCHEMA)
+    return read_keyed_table(spark, f"{work}/state", ["shipment_id"], SHIPMENT_STATE_SCHEMA)
 
 
 def _audit_outputs(spark: SparkSession, out_root: str) -> DataFrame:

@@ -4,8 +4,8 @@ current-state row per shipment.
 The state store keeps, per shipment, the highest stage reached (a maximum, so
 late or repeated events never lower it), the latest event time and the event
 count. Update mode emits only shipments changed by a micro-batch, and those are
-merged into a keyed table (see ``shipflow.streaming.versioned``), so the work
-per batch follows the batch and the table, not the whole history.
+logged in a keyed table (see ``shipflow.streaming.keyed_tables``), so what a
+batch writes follows the batch, not the table.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shipflow.functions import event_time, stage_name, stage_position
 from shipflow.schema import DELIVERED_IDX
+from shipflow.streaming.keyed_tables import KeyedTableWriter
 from shipflow.streaming.pipeline import with_trigger
-from shipflow.streaming.versioned import VersionedWriter
 
 SHIPMENT_STATE_SCHEMA = T.StructType(
     [
@@ -71,7 +71,7 @@ def start_shipment_state(
         shipment_state_updates(events)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(VersionedWriter(target, ["shipment_id"], SHIPMENT_STATE_SCHEMA))
+        .foreachBatch(KeyedTableWriter(target, ["shipment_id"], SHIPMENT_STATE_SCHEMA))
     )
     return with_trigger(writer, interval, available_now).start()
 
@@ -90,7 +90,7 @@ def start_active_shipments(
     because the stored stage is a maximum.
     """
 
-    upsert = VersionedWriter(
+    upsert = KeyedTableWriter(
         target,
         ["shipment_id"],
         ACTIVE_SHIPMENTS_SCHEMA,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import random
 import tempfile
 
 import pytest
@@ -12,13 +14,13 @@ from shipflow.schema import EVENT_SCHEMA, RESULT_SCHEMAS
 from shipflow.sources.tables import read_message_stream, read_result_table
 from shipflow.streaming import run_bounded, start_pipeline
 from shipflow.streaming.ingest import start_log_ingest, start_validated_ingest
+from shipflow.streaming.keyed_tables import KeyedTableWriter, read_keyed_table
 from shipflow.streaming.state import (
     ACTIVE_SHIPMENTS_SCHEMA,
     SHIPMENT_STATE_SCHEMA,
     start_active_shipments,
     start_shipment_state,
 )
-from shipflow.streaming.versioned import read_latest
 from shipflow.streaming.watermark import start_watermarked_windows
 from tests.compare import assert_same_rows
 from tests.golden import ALL_NULL, GOLDEN_EVENTS
@@ -124,7 +126,6 @@ def test_update_mode_drops_late_events(spark, work):
 
 
 def test_update_mode_rewrites_only_touched_dates(spark, work):
-    import os
 
     def at(day, t):
         return payload(("SH-1", "A", "B", "V-1", 1.0, "Low", 10.0, "In Transit", f"2024-03-0{day} {t}"))
@@ -185,23 +186,22 @@ def test_active_shipments_follow_late_and_repeated_events(spark, work):
     q1 = start_active_shipments(events, f"{work}/active", f"{work}/ck1", available_now=True)
     q2 = start_shipment_state(events, f"{work}/state", f"{work}/ck2", available_now=True)
     run_bounded([q1, q2], 600, wait_for="all")
-    assert rows(read_latest(spark, f"{work}/active", ACTIVE_SHIPMENTS_SCHEMA)) == [("SH-2", "In Transit")]
-    state = {r["shipment_id"]: r for r in read_latest(spark, f"{work}/state", SHIPMENT_STATE_SCHEMA).collect()}
+    assert rows(read_keyed_table(spark, f"{work}/active", ["shipment_id"], ACTIVE_SHIPMENTS_SCHEMA)) == [("SH-2", "In Transit")]
+    state = {r["shipment_id"]: r for r in read_keyed_table(spark, f"{work}/state", ["shipment_id"], SHIPMENT_STATE_SCHEMA).collect()}
     assert state["SH-1"]["stage_idx"] == 4 and state["SH-1"]["event_count"] == 3
     assert state["SH-2"]["status"] == "In Transit" and state["SH-2"]["event_count"] == 3
     assert state["SH-3"]["status"] is None and state["SH-3"]["stage_idx"] is None
 
 
 def test_replayed_merge_changes_nothing(spark, work):
-    from shipflow.streaming.versioned import merge_batch
-
     first = spark.createDataFrame([("SH-1", "In Transit")], ACTIVE_SHIPMENTS_SCHEMA)
     second = spark.createDataFrame([("SH-2", "Shipment Created"), ("SH-1", "Out for Delivery")], ACTIVE_SHIPMENTS_SCHEMA)
-    merge_batch(first, f"{work}/t", 0, ["shipment_id"], ACTIVE_SHIPMENTS_SCHEMA)
-    merge_batch(second, f"{work}/t", 1, ["shipment_id"], ACTIVE_SHIPMENTS_SCHEMA)
-    once = sorted(rows(read_latest(spark, f"{work}/t", ACTIVE_SHIPMENTS_SCHEMA)))
-    merge_batch(second, f"{work}/t", 1, ["shipment_id"], ACTIVE_SHIPMENTS_SCHEMA)
-    assert sorted(rows(read_latest(spark, f"{work}/t", ACTIVE_SHIPMENTS_SCHEMA))) == once
+    writer = KeyedTableWriter(f"{work}/t", ["shipment_id"], ACTIVE_SHIPMENTS_SCHEMA)
+    writer(first, 0)
+    writer(second, 1)
+    once = sorted(rows(read_keyed_table(spark, f"{work}/t", ["shipment_id"], ACTIVE_SHIPMENTS_SCHEMA)))
+    KeyedTableWriter(f"{work}/t", ["shipment_id"], ACTIVE_SHIPMENTS_SCHEMA)(second, 1)
+    assert sorted(rows(read_keyed_table(spark, f"{work}/t", ["shipment_id"], ACTIVE_SHIPMENTS_SCHEMA))) == once
     assert once == [("SH-1", "Out for Delivery"), ("SH-2", "Shipment Created")]
 
 
@@ -213,7 +213,7 @@ def test_stream_active_shipments_equal_batch(spark, work):
     batch = lifecycle.active_shipments(
         ev.parse_events(spark.createDataFrame([(v,) for v in values], "value binary"), "value")
     )
-    same(read_latest(spark, f"{work}/active", ACTIVE_SHIPMENTS_SCHEMA), batch, "active shipments")
+    same(read_keyed_table(spark, f"{work}/active", ["shipment_id"], ACTIVE_SHIPMENTS_SCHEMA), batch, "active shipments")
 
 
 def test_unique_vehicles_stream_counts_null_once(spark, work):
@@ -271,16 +271,40 @@ def test_shared_parse_pipeline_follows_new_files(spark, work):
             q.stop()
 
 
-def test_versioned_writer_keeps_only_its_newest_versions(spark, work):
-    import os
-
-    from shipflow.streaming.versioned import VersionedWriter
-
-    writer = VersionedWriter(f"{work}/t", ["shipment_id"], ACTIVE_SHIPMENTS_SCHEMA, retain=2)
-    for i in range(5):
-        writer(spark.createDataFrame([(f"SH-{i}", "In Transit")], ACTIVE_SHIPMENTS_SCHEMA), i)
-    assert sorted(os.listdir(f"{work}/t")) == ["v=00000000000000000003", "v=00000000000000000004"]
-    assert len(rows(read_latest(spark, f"{work}/t", ACTIVE_SHIPMENTS_SCHEMA))) == 5
+def folder_bytes(path):
+    return sum(os.path.getsize(f"{folder}/{name}") for folder, _, names in os.walk(path) for name in names)
+
+
+def test_keyed_table_writes_follow_the_batch_and_match_a_dictionary(spark, work):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(3)
+    root, keys = f"{work}/t", ["shipment_id"]
+    writer = KeyedTableWriter(root, keys, ACTIVE_SHIPMENTS_SCHEMA, keep=F.col("status") != "Delivered", most_changes=6)
+    start = [(f"SH-{k}", f"stage {rng.random()}") for k in range(30_000)] + [(None, "a")]
+    batches = [start] + [[(f"SH-{rng.randrange(30_000)}", rng.choice(["Delivered", "b", "c"]))] for _ in range(9)] + [[(None, "Delivered")]]
+    want, full_tables = {}, []
+    for number, batch in enumerate(batches):
+        writer(spark.createDataFrame(batch, ACTIVE_SHIPMENTS_SCHEMA).coalesce(1), number)
+        want.update(batch)
+        full_tables.append(os.path.isdir(f"{root}/whole/v={number:020d}"))
+    assert full_tables == [number == 5 for number in range(len(batches))]
+    small = [folder_bytes(f"{root}/changes/v={number:020d}") for number in range(1, len(batches))]
+    assert max(small) * 50 < folder_bytes(f"{root}/changes/v={0:020d}")
+    got = dict(rows(read_keyed_table(spark, root, keys, ACTIVE_SHIPMENTS_SCHEMA)))
+    assert got == {key: status for key, status in want.items() if status != "Delivered"}
+
+
+def test_keyed_table_deletes_its_old_versions_and_survives_replays(spark, work):
+    root, keys = f"{work}/t", ["shipment_id"]
+    os.makedirs(f"{root}/changes/v={0:020d}")  # begun by a batch that failed
+    writer = KeyedTableWriter(root, keys, ACTIVE_SHIPMENTS_SCHEMA, most_changes=2)
+    for number in range(9):
+        for _ in range(2):
+            writer(spark.createDataFrame([(f"SH-{number}", "In Transit"), ("SH-0", str(number))], ACTIVE_SHIPMENTS_SCHEMA), number)
+    got = dict(rows(read_keyed_table(spark, root, keys, ACTIVE_SHIPMENTS_SCHEMA)))
+    assert got == {f"SH-{number}": "In Transit" for number in range(1, 9)} | {"SH-0": "8"}
+    assert len(os.listdir(f"{root}/whole")) <= 2 and len(os.listdir(f"{root}/changes")) <= 5
 
 
 def test_run_bounded_any_stops_the_rest_and_timeout_stops_all(spark, work):

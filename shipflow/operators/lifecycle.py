@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shipflow.functions import event_time, stage_name, stage_position
+from shipflow.operators.percentiles import exact_percentile
 from shipflow.schema import DELIVERED_IDX, STAGES
 from shipflow.session import checkpoint_root
 
@@ -152,6 +153,14 @@ def delivery_lead_time(events: DataFrame) -> DataFrame:
     )
 
 
+def _mean_and_p90_hours(durations: DataFrame, by: list[str]) -> DataFrame:
+    """Per group: shipments, and the mean and exact 90th percentile of ``micros`` in hours."""
+    hour = F.lit(3600 * _MICROS)
+    return exact_percentile(durations, by, "micros", 0.9).select(
+        *by, F.col("rows").alias("shipments"), (F.col("total") / F.col("rows") / hour).alias("mean_hours"),
+        (F.col("percentile") / hour).alias("p90_hours"))
+
+
 def lane_transit_times(events: DataFrame) -> DataFrame:
     """Per origin-destination lane: delivered shipments, mean and 90th percentile hours from creation to delivery.
 
@@ -161,9 +170,9 @@ def lane_transit_times(events: DataFrame) -> DataFrame:
     created = events.where(F.col("status") == STAGES[0]).withColumn("t", event_time("timestamp")).where("t is not null")
     first = F.min(F.struct("t", F.isnull("origin").alias("a"), "origin", F.isnull("destination").alias("b"), "destination"))
     lanes = created.groupBy("shipment_id").agg(first.alias("first")).select("shipment_id", "first.origin", "first.destination")
-    return delivery_lead_time(events).join(lanes, "shipment_id").groupBy("origin", "destination").agg(
-        F.count("*").alias("shipments"), F.avg("lead_hours").alias("mean_hours"),
-        F.percentile("lead_hours", F.lit(0.9)).alias("p90_hours"))
+    micros = F.unix_micros("delivered_time") - F.unix_micros("created_time")
+    leads = delivery_lead_time(events).join(lanes, "shipment_id").select("origin", "destination", micros.alias("micros"))
+    return _mean_and_p90_hours(leads, ["origin", "destination"])
 
 
 def stage_dwell_by_destination(events: DataFrame) -> DataFrame:
@@ -178,11 +187,9 @@ def stage_dwell_by_destination(events: DataFrame) -> DataFrame:
         *[F.min(F.when((pos == k) & t.isNotNull(), event)).alias(f"s{k}") for k in range(len(STAGES))])
     dwells = F.explode(F.array(*[
         F.struct(F.col(f"s{k}.destination").alias("destination"), F.lit(STAGES[k]).alias("status"),
-                 ((F.unix_micros(f"s{k + 1}.t") - F.unix_micros(f"s{k}.t")) / F.lit(3600 * _MICROS)).alias("hours"))
+                 (F.unix_micros(f"s{k + 1}.t") - F.unix_micros(f"s{k}.t")).alias("micros"))
         for k in range(len(STAGES) - 1)]))
-    return stages.select(dwells.alias("d")).select("d.*").where("hours is not null").groupBy("destination", "status").agg(
-        F.count("*").alias("shipments"), F.avg("hours").alias("mean_hours"),
-        F.percentile("hours", F.lit(0.9)).alias("p90_hours"))
+    return _mean_and_p90_hours(stages.select(dwells.alias("d")).select("d.*"), ["destination", "status"])
 
 
 def stage_delay_anomalies(events: DataFrame, threshold: float = 3.0) -> DataFrame:

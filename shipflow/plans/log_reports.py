@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shipflow.operators import events as ev
-from shipflow.operators import graph, lifecycle, metrics, models, quality, reports, sketches
+from shipflow.operators import graph, lifecycle, metrics, models, quality, reports, shipments, sketches
 from shipflow.plans.inputs import log, stage_catalog
 
 
@@ -109,6 +109,21 @@ def delivery_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.delivery_lead_time(log(spark, data_dir))
 
 
+def shipment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per shipment: its usual attributes and the time it reached each stage."""
+    return shipments.shipment_facts(log(spark, data_dir))
+
+
+def vehicle_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: the greatest total weight aboard at one moment, to find overloaded vehicles."""
+    return shipments.vehicle_peak_load(log(spark, data_dir))
+
+
+def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination and day: shipments created, delivered and still open, to see where work piles up."""
+    return shipments.daily_backlog(log(spark, data_dir))
+
+
 def lane_transit_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lane: delivered shipments, mean and 90th percentile hours from creation to delivery."""
     return lifecycle.lane_transit_times(log(spark, data_dir))

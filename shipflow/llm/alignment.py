@@ -29,6 +29,8 @@ from shipflow.llm.spaced_tokens import TEXT_BYTES, SpacedTokens, UnitMemory, uni
 from shipflow.llm.words import distinct, text_bytes
 
 COMMON_PAIRS = 1 << 18
+#: Distinct units whose alignment is remembered; each takes more memory than its ids alone.
+UNITS_KEPT = 1 << 18
 _ID_BITS = 20
 
 
@@ -102,7 +104,7 @@ class Aligner:
         self.a, self.b = SpacedTokens(path_a, plain=True), PieceTokens(path_b)
         self.by_unit = self.a.by_unit and self.b.by_unit
         self.lengths_a, self.lengths_b = (np.array([len(token) for token in side.token_bytes]) for side in (self.a, self.b))
-        self.memory = UnitMemory(5)
+        self.memory = UnitMemory(5, UNITS_KEPT)
 
     def _learn(self, units: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         sides = [side.encode_units(units) for side in (self.a, self.b)]

@@ -49,8 +49,8 @@ def ragged(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
 class UnitMemory:
     """Rows of numbers for units of text, each with ``columns`` columns of any length."""
 
-    def __init__(self, columns: int) -> None:
-        self.columns = columns
+    def __init__(self, columns: int, units_kept: int = UNITS_KEPT) -> None:
+        self.columns, self.units_kept = columns, units_kept
         self._clear()
 
     def _clear(self) -> None:
@@ -66,7 +66,7 @@ class UnitMemory:
         ``learn`` takes the units not seen before and gives, for each column, the numbers of all
         units in a row and how many belong to each.
         """
-        if len(self.rows) > UNITS_KEPT or self.bytes > BYTES_KEPT:
+        if len(self.rows) > self.units_kept or self.bytes > BYTES_KEPT:
             self._clear()
         buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(raw))]
         units = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()

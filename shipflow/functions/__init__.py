@@ -8,7 +8,8 @@ DataFrames alike.
 
 from shipflow.functions.events import (
     event_time,
-    parse_payload,
+    json_object,
+    parsed_fields,
     payload_text,
     stage_name,
     stage_position,
@@ -30,7 +31,8 @@ __all__ = [
     "event_time",
     "id_text",
     "money_text",
-    "parse_payload",
+    "json_object",
+    "parsed_fields",
     "payload_text",
     "price",
     "stage_name",

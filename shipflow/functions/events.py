@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from shipflow.schema import EVENT_SCHEMA, STAGES
 
-# A number field whose value is a non-finite number in quotes, which the JSON reader would take as the number.
-QUOTED_NON_FINITE = r'(?i)("(?:weight|revenue)"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
+# Closes the object that a payload is wrapped in, to tell whether the payload was whole.
+END_OF_PAYLOAD = "end_of_payload"
 
 # ISO-8601 date or date-time: a date, optionally followed by 'T' or a space and a
 # time with optional fraction, optionally ending in 'Z' or a numeric offset.
@@ -28,18 +28,35 @@ def payload_text(value: Column | str = "value") -> Column:
     return _col(value).cast(T.StringType())
 
 
-def parse_payload(value: Column | str = "value", schema: T.StructType = EVENT_SCHEMA) -> Column:
-    """Parse a binary or text JSON payload into a struct of the event schema.
+def json_object(value: Column | str, data_type: T.StructType | T.MapType) -> Column:
+    """A binary or text JSON object read as ``data_type``; anything else gives NULL.
 
-    Text that is not a JSON object gives a struct of NULLs, and a field of the
-    wrong type is NULL while the others are kept. A number field given as quoted
-    text is NULL, "NaN" and "Infinity" included; the bare words are numbers.
+    The JSON reader ignores what follows an object. The text is therefore read as a field of an
+    object around it, whose last field is only found if the text held one object and no more. That field is
+    the index 0 of a one-element array, so no branch keeps the parse from being shared by all columns.
     """
-    text = _col(value).cast(T.StringType())
-    text = F.regexp_replace(text, QUOTED_NON_FINITE, "$1null")
-    # The reader ignores what follows the object, so the text must end with it.
-    whole = F.when(text.rlike(r"\}\s*$"), text)
-    return F.from_json(F.coalesce(whole, F.lit("")), schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    text = F.concat(F.lit('{"payload":'), payload_text(value), F.lit(f',"{END_OF_PAYLOAD}":0}}'))
+    schema = T.StructType([T.StructField("payload", data_type), T.StructField(END_OF_PAYLOAD, T.IntegerType())])
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.get(F.array(parsed["payload"]), parsed[END_OF_PAYLOAD])
+
+
+def parsed_fields(value: Column | str = "value", schema: T.StructType = EVENT_SCHEMA) -> list[Column]:
+    """The fields of a binary or text JSON payload, typed and named as in ``schema``.
+
+    Text that is not a JSON object gives NULLs, and a field of the wrong type is NULL while the others are
+    kept. A number field given as quoted text is NULL, "NaN" and "Infinity" included; the bare words are numbers.
+    """
+    event = json_object(value, schema)
+    fields = []
+    for field in schema.fields:
+        c = event[field.name]
+        if isinstance(field.dataType, T.DoubleType):
+            # The reader takes "NaN" in quotes for the number, so the text of such rows is looked at.
+            quoted = payload_text(value).rlike(rf'"{field.name}"\s*:\s*"')
+            c = F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.when(~quoted, c)).otherwise(c)
+        fields.append(c.alias(field.name))
+    return fields
 
 
 def event_time(text: Column | str = "timestamp") -> Column:

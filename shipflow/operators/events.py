@@ -14,7 +14,7 @@ from shipflow.functions import (
     encode_event_json,
     event_time,
     id_text,
-    parse_payload,
+    parsed_fields,
     price,
     stage_name,
     whole_second_text,
@@ -22,11 +22,6 @@ from shipflow.functions import (
 from shipflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, HIGH_PRIORITY
 
 
-def decode_payload(df: DataFrame, col: str = "value", alias: str = "json_payload") -> DataFrame:
-    """Add the message bytes decoded as UTF-8 text."""
-    return df.withColumn(alias, F.col(col).cast(T.StringType()))
-
-
 def parse_events(df: DataFrame, col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each JSON payload into the nine typed event columns.
 
@@ -34,8 +29,7 @@ def parse_events(df: DataFrame, col: str = "value", keep: tuple[str, ...] = ())
     NULLs; a field of the wrong type is NULL on its own. ``keep`` names input
     columns carried in front of the event fields.
     """
-    parsed = parse_payload(col, EVENT_SCHEMA)
-    return df.select(*keep, *[parsed.getField(c).alias(c) for c in EVENT_COLUMNS])
+    return df.select(*keep, *parsed_fields(col, EVENT_SCHEMA))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

@@ -122,4 +122,3 @@ RESULT_SCHEMAS: dict[str, T.StructType] = {
 }
 
 RESULT_TABLES = tuple(RESULT_SCHEMAS)
-AGGREGATE_TABLES = tuple(t for t in RESULT_TABLES if t != "shipments")

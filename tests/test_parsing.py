@@ -55,10 +55,14 @@ def test_only_whole_json_objects_are_parsed(spark):
         (2, b'{"shipment_id": "SH-2"} junk'),
         (3, b'{"shipment_id": "SH-3", "weight": "NaN", "revenue": "Infinity"}'),
         (4, b'{"shipment_id": "SH-4", "weight": NaN} \n'),
+        (5, b'{"shipment_id": "SH-5"} {"x": 1}'),
+        (6, b'{"shipment_id": "SH-6"} junk}'),
+        (7, b'{"shipment_id": "SH-7"}} junk'),
+        (8, b'[{"shipment_id": "SH-8"}]'),
     ]
     df = spark.createDataFrame(lines, "message_id long, value binary")
     got = {r["message_id"]: r for r in ev.parse_messages(df).collect()}
-    assert got[1]["shipment_id"] is None and got[2]["shipment_id"] is None
+    assert [n for n in got if got[n]["shipment_id"] is None] == [1, 2, 5, 6, 7, 8]
     assert (got[3]["shipment_id"], got[3]["weight"], got[3]["revenue"]) == ("SH-3", None, None)
     assert got[4]["shipment_id"] == "SH-4" and math.isnan(got[4]["weight"])
 

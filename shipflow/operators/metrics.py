@@ -14,6 +14,8 @@ Money and weight are doubles; a NaN input makes its sum or mean NaN.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,6 +119,61 @@ def tumbling_metrics(events: DataFrame, size: str = "10 seconds", by: str = "des
     return flatten_window(windowed(timed.where(F.col("timestamp_parsed").isNotNull()), size, by), by)
 
 
+def latest_tumbling_metrics(events: DataFrame, rows: int) -> DataFrame:
+    """The rows of ``tumbling_metrics`` for the last days of the log, as many days as ``rows`` rows need.
+
+    Only the event times are read over the whole log. The stretch that is aggregated starts at a midnight, which no
+    10-second window crosses, and doubles until it holds enough rows. Its bound on the text lets the scan
+    skip older data by the statistics of the files.
+    """
+    time = event_time("timestamp")
+    first, last = events.agg(F.to_date(F.min(time)), F.to_date(F.max(time))).first()
+    if last is None:
+        return tumbling_metrics(events.where(F.lit(False)))
+    days = 1
+    while True:
+        start = last - dt.timedelta(days=days - 1)
+        # A time zone in the text can put its date a day before the UTC date.
+        recent = events.where(F.col("timestamp") >= F.lit(str(start - dt.timedelta(days=1)))).where(time >= F.lit(start))
+        windows = tumbling_metrics(recent)
+        if start <= first or windows.limit(rows).count() == rows:
+            return windows
+        days *= 2
+
+
+def partial_measures(events: DataFrame) -> DataFrame:
+    """Counts and sums from one pass, small enough to roll every headline table up from.
+
+    There is a row per destination, status and whether the priority is High (``per_vehicle`` false), and one per
+    vehicle (``per_vehicle`` true).
+    """
+    keys = ["destination", "status", "high", "vehicle_id"]
+    return events.withColumn("high", F.col("priority").eqNullSafe(HIGH_PRIORITY)).groupingSets(
+        [[F.col(k) for k in keys[:3]], [F.col("vehicle_id")]], *keys
+    ).agg(
+        (F.grouping("vehicle_id") == 0).alias("per_vehicle"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count("shipment_id").alias("shipments"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("weight").alias("weight"),
+        F.count("weight").alias("weights"),
+    )
+
+
+def roll_up(partial: DataFrame) -> dict[str, DataFrame]:
+    """The headline tables, equal to those of the functions above, from ``partial_measures``."""
+    cells = partial.where(~F.col("per_vehicle"))
+    shipments = F.coalesce(F.sum("shipments"), F.lit(0))
+    revenue, weight = F.sum("revenue"), F.try_divide(F.sum("weight"), F.sum("weights")).alias("avg_weight")
+    return {
+        "kpis": cells.agg(shipments.alias("total_shipments"), revenue.alias("total_revenue"), weight),
+        "city_metrics": cells.groupBy("destination").agg(shipments.alias("shipment_count"), revenue.alias("revenue"), weight),
+        "status_metrics": cells.groupBy("status").agg(F.sum("rows").alias("count")),
+        "vehicle_metrics": partial.agg(F.count_if("per_vehicle").alias("unique_vehicles")),
+        "high_priority_metrics": cells.where("high").groupBy("destination").agg(shipments.alias("shipment_count"), weight),
+    }
+
+
 def revenue_by_priority(events: DataFrame) -> DataFrame:
     """Per priority text: events, revenue, mean weight and percent of all revenue."""
     grouped = events.groupBy("priority").agg(

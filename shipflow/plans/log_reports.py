@@ -201,12 +201,12 @@ def high_priority_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten window-and-city rows with the latest window end."""
-    return reports.latest_windows(metrics.tumbling_metrics(log(spark, data_dir)), 10)
+    return reports.latest_windows(metrics.latest_tumbling_metrics(log(spark, data_dir), 10), 10)
 
 
 def recent_windows_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's recent-windows table: latest ten windows, labelled, with display names."""
-    return reports.recent_windows_table(metrics.tumbling_metrics(log(spark, data_dir)), 10)
+    return reports.recent_windows_table(metrics.latest_tumbling_metrics(log(spark, data_dir), 10), 10)
 
 
 def event_log_table(spark: SparkSession, data_dir: str) -> DataFrame:

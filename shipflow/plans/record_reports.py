@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from shipflow.operators import events as ev
 from shipflow.plans.inputs import records
 from shipflow.session import new_work_dir
-from shipflow.sources.sinks import publish_messages
+from shipflow.sources.sinks import kafka_sink, publish_messages
 
 
 def price_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,11 @@ def publish_records(spark: SparkSession, data_dir: str, topic_path: str) -> None
     publish_messages(ev.event_messages(records(spark, data_dir)), topic_path)
 
 
+def publish_to_kafka(spark: SparkSession, data_dir: str, servers: str, topic: str) -> None:
+    """Publish every record as a keyless JSON event message to a Kafka topic."""
+    kafka_sink(ev.event_messages(records(spark, data_dir)), servers, topic)
+
+
 def publish_shipment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the records as messages, then read the topic back and parse each message.
 

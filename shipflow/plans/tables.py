@@ -14,7 +14,7 @@ from shipflow.functions import event_time
 from shipflow.operators import metrics, reports
 from shipflow.plans.inputs import log
 from shipflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, RESULT_SCHEMAS
-from shipflow.session import configure, new_work_dir
+from shipflow.session import checkpoint_root, configure, new_work_dir
 from shipflow.sources.sinks import jdbc_sink, read_jdbc, snapshot_batch
 from shipflow.sources.tables import read_result_table as read_typed
 from shipflow.sources.tables import table_path
@@ -43,16 +43,20 @@ def derby_url(folder: str, name: str = "shipments") -> str:
     return f"jdbc:derby:{folder}/{name};create=true"
 
 
-def write_log_to_sql(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "shipments") -> DataFrame:
-    """Write the event log to a SQL table in replace mode and read it back.
+def write_log_to_sql(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "shipments", buckets: int = 32
+) -> DataFrame:
+    """Write the event log to a SQL table in replace mode and read it back with ``buckets`` tasks.
 
     Without ``url`` the database is an embedded Derby database in a fresh work
-    folder, which only this process can open.
+    folder. Only this process can open it, so a cluster needs a ``url``.
     """
     events = log(spark, data_dir)
+    if not url and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("on a cluster, pass the JDBC url of a database that every executor reaches")
     url = url or derby_url(new_work_dir(spark, "sql"))
-    jdbc_sink(events, url, table, mode="overwrite")
-    return read_jdbc(spark, url, table, EVENT_SCHEMA)
+    jdbc_sink(events, url, table, mode="overwrite", buckets=buckets)
+    return read_jdbc(spark, url, table, EVENT_SCHEMA, buckets=buckets)
 
 
 COMPACT_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("event_date", T.DateType(), True)])
@@ -88,15 +92,14 @@ def compact_log_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_frames(events: DataFrame) -> dict[str, DataFrame]:
-    """The six aggregate tables computed in batch from an event log."""
-    return {
-        "kpis": metrics.overall_kpis(events),
-        "city_metrics": metrics.city_metrics(events),
-        "status_metrics": metrics.status_metrics(events),
-        "vehicle_metrics": metrics.unique_vehicles(events),
-        "high_priority_metrics": metrics.high_priority_metrics(events),
-        "windowed_metrics": metrics.tumbling_metrics(events),
-    }
+    """The six aggregate tables computed in batch from an event log.
+
+    The log is read twice: once for the windows, and once for partial sums that the other five
+    are rolled up from. The sums are checkpointed, so each table starts from them.
+    """
+    checkpoint_root(events.sparkSession)
+    partial = metrics.partial_measures(events).checkpoint()
+    return {**metrics.roll_up(partial), "windowed_metrics": metrics.tumbling_metrics(events)}
 
 
 def write_snapshots(events: DataFrame, out_root: str) -> dict[str, str]:
@@ -128,9 +131,6 @@ def read_results(spark: SparkSession, out_root: str, paths: dict[str, str] | Non
     return {name: read_typed(spark, where[name], schema) for name, schema in RESULT_SCHEMAS.items()}
 
 
-PANEL_SCHEMA = "panel string, position int, label string, value string"
-
-
 def dashboard_panels(results: dict[str, DataFrame]) -> DataFrame:
     """Every dashboard element as rows of (panel, position, label, value).
 

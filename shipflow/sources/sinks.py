@@ -76,7 +76,18 @@ def _double_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
 
 
-def jdbc_sink(df: DataFrame, url: str, table: str, mode: str = "append", properties: dict | None = None) -> None:
+# Column of a SQL table that splits its rows evenly between the tasks of a later read.
+BUCKET_COLUMN = "row_bucket"
+
+
+def jdbc_sink(
+    df: DataFrame,
+    url: str,
+    table: str,
+    mode: str = "append",
+    properties: dict | None = None,
+    buckets: int | None = None,
+) -> None:
     """Append to or replace a SQL database table, creating it on first write.
 
     Each task writes its partition over its own connection in batches of
@@ -85,7 +96,9 @@ def jdbc_sink(df: DataFrame, url: str, table: str, mode: str = "append", propert
     Write errors are raised to the caller; nothing is swallowed. An append is
     not idempotent, so a retried append can add a batch twice. On Derby, double
     columns are stored as text that reads back to the identical double,
-    NaN included.
+    NaN included. With ``buckets`` the table gets a column ``row_bucket`` from 0 to
+    ``buckets`` - 1, by which ``read_jdbc`` reads it in parallel; rows are dealt out in turn, so
+    that repeated rows don't share a bucket.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
@@ -94,6 +107,10 @@ def jdbc_sink(df: DataFrame, url: str, table: str, mode: str = "append", propert
         doubles = _double_columns(df.schema)
         if doubles:
             df = df.select(*[F.col(c).cast(T.StringType()).alias(c) if c in doubles else F.col(c) for c in df.columns])
+    if buckets:
+        # Each partition starts at another bucket, so that small partitions fill all of them too.
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+        df = df.withColumn(BUCKET_COLUMN, (turn % buckets).cast(T.IntegerType()))
     df.write.jdbc(url=url, table=table, mode=mode, properties=props)
 
 
@@ -103,13 +120,19 @@ def read_jdbc(
     table: str,
     schema: T.StructType | None = None,
     properties: dict | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Read a SQL database table whole; with ``schema``, columns are named and typed as declared."""
+    """Read a SQL database table whole; with ``schema``, columns are named and typed as declared.
+
+    A table written with ``buckets`` is read by as many tasks if the same number is given here.
+    """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**dict(properties or {}))
     if _doubles_as_text(url):
         # Derby stores Spark strings as CLOB, which it cannot compare, so filters stay in Spark.
         reader = reader.option("pushDownPredicate", "false")
-    df = reader.load()
+    if buckets:
+        reader = reader.options(partitionColumn=BUCKET_COLUMN, lowerBound=0, upperBound=buckets, numPartitions=buckets)
+    df = reader.load().drop(BUCKET_COLUMN)
     if schema is None:
         return df
     stored = {c.lower(): c for c in df.columns}

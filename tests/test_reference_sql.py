@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from shipflow.plans import log_reports, message_reports, record_reports, stream_jobs, tables
+from shipflow.plans import clean_events, log_reports, message_reports, record_reports, stream_jobs, tables
 from shipflow.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
-JOB_MODULES = (log_reports, message_reports, record_reports, stream_jobs, tables)
+JOB_MODULES = (clean_events, log_reports, message_reports, record_reports, stream_jobs, tables)
 SQL = reference_sql()
 
 

@@ -9,11 +9,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shipflow.operators import reports
-from shipflow.plans import tables
+from shipflow.operators import metrics, reports
+from shipflow.plans import inputs, tables
 from shipflow.schema import EVENT_SCHEMA, RESULT_SCHEMAS
 from shipflow.sources.sinks import jdbc_sink, read_jdbc, snapshot_batch
 from shipflow.sources.tables import read_result_table
+from tests.compare import assert_same_rows, spark_rows
 from tests.golden import ALL_NULL, GOLDEN_EVENTS, events
 
 
@@ -65,6 +66,41 @@ def test_sql_table_round_trip_append_and_replace(spark):
     assert read_jdbc(spark, url, "shipments", EVENT_SCHEMA).count() == 5
 
 
+def test_sql_table_is_read_by_several_tasks(spark):
+    df = events(spark, GOLDEN_EVENTS + [ALL_NULL] * 6)
+    url = tables.derby_url(tempfile.mkdtemp())
+    jdbc_sink(df, url, "shipments", mode="overwrite", buckets=4)
+    back = read_jdbc(spark, url, "shipments", EVENT_SCHEMA, buckets=4)
+    assert back.columns == df.columns and back.exceptAll(df).count() == 0 and back.count() == 16
+    assert back.select(F.spark_partition_id()).distinct().count() == 4
+
+
+@pytest.mark.parametrize("source", ["sf001", "odd", "empty"])
+def test_rolled_up_tables_equal_the_single_ones(spark, request, source):
+    df = events(spark, []) if source == "empty" else inputs.log(spark, request.getfixturevalue(source))
+    single = {
+        "kpis": metrics.overall_kpis(df),
+        "city_metrics": metrics.city_metrics(df),
+        "status_metrics": metrics.status_metrics(df),
+        "vehicle_metrics": metrics.unique_vehicles(df),
+        "high_priority_metrics": metrics.high_priority_metrics(df),
+    }
+    rolled = tables.snapshot_frames(df)
+    for name, want in single.items():
+        assert_same_rows(*spark_rows(rolled[name]), *spark_rows(want), name)
+
+
+def test_latest_windows_widen_until_enough_rows_are_found(spark):
+    row = list(GOLDEN_EVENTS[0])
+    times = ["2024-03-09 00:00:05", "2024-03-08T23:59:59-02:00", "2024-03-02 10:00:00", "2024-02-01", "oops", None]
+    df = events(spark, [tuple(row[:8] + [t]) for t in times])
+    every = metrics.tumbling_metrics(df)
+    for n, found in ((1, 2), (2, 2), (3, 3), (4, 4), (9, 4)):
+        assert metrics.latest_tumbling_metrics(df, n).count() == found
+        assert reports.latest_windows(metrics.latest_tumbling_metrics(df, n), n).collect() == reports.latest_windows(every, n).collect()
+    assert metrics.latest_tumbling_metrics(df.where("false"), 3).count() == 0
+
+
 def test_sql_write_errors_are_raised(spark):
     with pytest.raises(Exception):
         jdbc_sink(events(spark), "jdbc:derby:/nonexistent-folder/db", "shipments", mode="append")

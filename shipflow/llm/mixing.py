@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -41,30 +41,34 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
-                most_copies: int = MOST_COPIES) -> DataFrame:
+                most_copies: int = MOST_COPIES, importance: Column | None = None) -> DataFrame:
     """How often each document enters a mix of ``share`` times all words.
 
-    Sources in code point order, null last, get the weights in turn. Returns doc_id, source, size
+    Sources in code point order, null last, get the weights in turn. Within its source, a document's chance of
+    entering the sample is proportional to ``importance``, a positive number computed from its row (all alike if not
+    given; null, NaN and what isn't positive count as next to none). Returns doc_id, source, size
     (words), source_size, target, copies and taken (words times copies). Null and empty texts have
     size 0 and follow the same draw. Draws depend on id and text, so reruns agree, rows that share an id or
     have none are drawn one by one, and only rows equal in both are drawn alike.
     """
     sized = written(spark, documents.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64("doc_id", "text", F.lit("mix")).alias("lot")), "sizes")
+        F.xxhash64("doc_id", "text", F.lit("mix")).alias("lot"), _positive(importance).alias("importance")), "sizes")
     # One row per source; documents stay on the executors.
-    sources = sorted(sized.groupBy("source").agg(F.sum("size").alias("n")).collect(),
+    sources = sorted(sized.groupBy("source").agg(F.sum("size").alias("n"), F.sum(F.col("size") * F.col("importance")).alias("weighted")).collect(),
                      key=lambda row: (row["source"] is None, row["source"] or ""))
     sizes = [row["n"] for row in sources]
     targets = source_targets(sizes, [weights[k % len(weights)] for k in range(len(sources))], share * sum(sizes), most_copies)
     rows = []
     for row, size, target in zip(sources, sizes, targets, strict=True):
         whole = min(int(target // size), most_copies) if size else 0
-        rows.append((row["source"], size, target, whole, max(0.0, target - whole * size)))
-    plan = spark.createDataFrame(rows, "source string, source_size long, target double, whole int, rest double")
+        rows.append((row["source"], size, target, whole, max(0.0, target - whole * size), row["weighted"]))
+    plan = spark.createDataFrame(rows, "source string, source_size long, target double, whole int, rest double, weighted double")
     mixed = sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["source"])).drop(plan["source"])
 
-    chance = F.least(F.greatest(F.col("rest") / F.greatest("source_size", F.lit(1)), F.lit(1e-12)), F.lit(1 - 1e-12))
+    # With these chances the expected words of the sample are the rest of the target.
+    expected = F.col("rest") * F.col("importance") / F.greatest("weighted", F.lit(1e-9))
+    chance = F.least(F.greatest(expected, F.lit(1e-12)), F.lit(1 - 1e-12))
     draw = (F.pmod("lot", F.lit(1 << 52)) + 0.5) / float(1 << 52)
     odds = (draw / (1 - draw)) / (chance / (1 - chance))
     ranked = mixed.withColumn("order", odds / (1 + odds)).withColumn("rank", F.floor(F.col("order") * _RANKS))
@@ -83,6 +87,11 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: Sequence[flo
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def _positive(importance: Column | None) -> Column:
+    value = (F.lit(1.0) if importance is None else importance).cast("double")
+    return F.when((value > 1e-9) & (value < float("inf")), value).otherwise(F.lit(1e-9))
+
+
 def _cut(rows: DataFrame, part, name: str) -> DataFrame:
     """Keep the part of each source's order in which the remaining target is met, with the words before it."""
     rows = rows.withColumn(name, part)
@@ -96,6 +105,7 @@ def _cut(rows: DataFrame, part, name: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of all documents."""
-    return mix_sources(spark, spark.read.parquet(f"{data_dir}/documents.parquet")).select(
+    """The mix of all documents; of a source, longer documents are somewhat likelier to be drawn."""
+    longer = F.log2(F.coalesce(F.length("text"), F.lit(0)) + 2)
+    return mix_sources(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), importance=longer).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -31,10 +31,10 @@ GROUP_QUERIES = 1 << 12
 
 
 def integer_vectors(vectors: DataFrame) -> DataFrame:
-    """vec_id and floor(1024 * x) of each component; vectors null or with a null or non-finite component are left out."""
+    """vec_id and floor(1024 * x) of each component; vectors null or empty, or with a null or non-finite component, are left out."""
     # Written so that NaN fails too.
     whole = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
-    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(whole).select(
+    return vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0)).where(whole).select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("long")).alias("v"))
 

@@ -70,40 +70,48 @@ def _units(min_words: int):
             text, start, end, size, digest = (x[kept] for x in (text, start, end, size, digest))
             base = characters[bounds[text]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digest.view(np.int64)), batch["doc_id"].take(pa.array(text)),
+                [pa.array(digest.view(np.int64)), *(batch[name].take(pa.array(text)) for name in ("doc_id", "text_hash", "row")),
                  pa.array((characters[start] - base).astype(np.int32)), pa.array((characters[end] - base).astype(np.int32)),
-                 pa.array(size.astype(np.int32))], names=["digest", "doc_id", "start", "end", "n_words"])
+                 pa.array(size.astype(np.int32))], names=["digest", "doc_id", "text_hash", "row", "start", "end", "n_words"])
     return units
 
 
 def repeated_units(spark: SparkSession, documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every unit that repeats an earlier one: doc_id, start, end (characters), n_words, first_doc_id, first_start.
 
-    Null and empty texts have no units; rows with a null id are left out. Counting combines equal
+    ``text_hash`` tells rows of one id with different texts apart. Of rows equal in id and text, each but one
+    repeats the other's units; ``own_copy`` marks these. Null and empty texts have no units; rows with a
+    null id are left out. Counting combines equal
     units before the shuffle, so a unit that most documents share is no burden for one task.
     """
     bound_batches(spark)
     texts = documents.where("doc_id is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    units = written(spark, texts.mapInArrow(_units(min_words), "digest long, doc_id long, start int, end int, n_words int"), "units")
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+        F.xxhash64(F.col("text").cast("string")).alias("text_hash"), F.monotonically_increasing_id().alias("row"))
+    units = written(spark, texts.mapInArrow(_units(min_words), "digest long, doc_id long, text_hash long, row long, start int, end int, n_words int"), "units")
     repeated = units.groupBy("digest").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first")).where("n > 1").select(
-        "digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
-    return units.join(repeated, "digest").where("doc_id <> first_doc_id or start <> first_start").select(
-        "doc_id", "start", "end", "n_words", "first_doc_id", "first_start")
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "text_hash", "row")).alias("first")).where("n > 1").select("digest", "first")
+    same_place = "doc_id = first.doc_id and start = first.start and text_hash = first.text_hash"
+    return units.join(repeated, "digest").where(f"not ({same_place} and row = first.row)").select(
+        "doc_id", "start", "end", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"),
+        "text_hash", F.expr(same_place).alias("own_copy"))
 
 
 def without_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
-    """The documents with the reported units cut out of their texts; all rows and other columns stay."""
+    """The documents with the reported units cut out of their texts; all rows and other columns stay.
+
+    Rows equal in id and text can't be told apart here, so what only repeats between them stays in all of them.
+    """
     # A line and its sentences can both be reported: each unit is cut from where those before it end.
-    before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    apart = repeats.withColumn("start", F.greatest("start", F.max("end").over(before))).where("start < end")
-    cuts = apart.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
+    before = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    apart = repeats.where("not own_copy").withColumn("start", F.greatest("start", F.max("end").over(before))).where("start < end")
+    cuts = apart.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
     pieces = F.expr(
         "array_join(transform(sequence(0, size(_cuts)), i -> substring(text, "
         "if(i = 0, 0, _cuts[i - 1].end) + 1, "
         "if(i = size(_cuts), length(text), _cuts[i].start) - if(i = 0, 0, _cuts[i - 1].end))), '')")
-    return documents.join(cuts, "doc_id", "left").withColumn(
+    return documents.join(cuts, (documents["doc_id"] == F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_hash")), "left").withColumn(
         "text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(pieces)).select(documents.columns)
 
 

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shipflow.llm import (
@@ -168,10 +169,31 @@ def test_mix_meets_its_targets(spark):
     assert mixing.source_targets([100, 100, 100], [3, 1, 2], 450, 2) == pytest.approx([200, 250 / 3, 500 / 3])
 
 
+def test_mix_draws_documents_by_their_importance(spark):
+    rng = random.Random(5)
+    docs = documents(spark, [" ".join(prose(rng, 20)) for _ in range(6000)])
+    docs = docs.withColumn("source", F.lit("a"))
+    weight = F.when(F.col("doc_id") % 3 == 0, 3.0).when(F.col("doc_id") % 3 == 1, 1.0)
+    rows = mixing.mix_sources(spark, docs, share=0.2, importance=weight).collect()
+    drawn = [sum(row["copies"] for row in rows if row["doc_id"] % 3 == k) / 2000 for k in range(3)]
+    assert drawn == pytest.approx([0.45, 0.15, 0], abs=0.04)
+    assert abs(sum(row["taken"] for row in rows) - rows[0]["target"]) <= 20
+
+
+def test_mix_of_rows_without_id_meets_the_target(spark):
+    rng = random.Random(6)
+    docs = documents(spark, [" ".join(prose(rng, rng.randrange(5, 40))) for _ in range(900)]).withColumn(
+        "doc_id", F.when(F.col("doc_id") % 2 == 0, F.col("doc_id")))
+    rows = mixing.mix_sources(spark, docs).collect()
+    for source in ("a", "b", None):
+        mine = [row for row in rows if row["source"] == source]
+        assert abs(sum(row["taken"] for row in mine) - mine[0]["target"]) <= 40
+
+
 def test_top_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     points = np.round(rng.normal(size=(3000, 8)), 1)
-    rows = [(k, p.tolist()) for k, p in enumerate(points)] + [(9000, None), (9100, [float("nan")] * 8), (9200, [None] * 8)]
+    rows = [(k, p.tolist()) for k, p in enumerate(points)] + [(9000, None), (9100, [float("nan")] * 8), (9200, [None] * 8), (9300, [])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = top_vectors.top_vectors(spark, frame, frame.where("vec_id % 100 = 0")).orderBy("query_id", "rank").collect()
     whole = np.floor(points * 1024).astype(np.int64)
@@ -194,6 +216,17 @@ def test_repeated_sentences_are_cut_out(spark):
     assert left == {0: texts[0], 1: "Other é words here.  Rest", 2: texts[2], 3: ""}
 
 
+def test_rows_that_share_an_id_repeat_each_other(spark):
+    line, other = "Balor konem midus tuvik", "Repar sagon tates"
+    rows = [(1, line), (1, line), (1, f"{other}\n{line}"), (2, f"{other}\n{other}"), (None, line)]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in rows], "doc_id long, text string, row string")
+    repeats = repeated_units.repeated_units(spark, docs)
+    assert sorted((r["doc_id"], r["start"], r["own_copy"]) for r in repeats.collect()) == [
+        (1, 0, True), (1, 18, False), (2, 0, False), (2, 18, False)]
+    left = sorted(r["text"] for r in repeated_units.without_repeats(docs, repeats).collect())
+    assert left == sorted([line, line, f"{other}\n", "\n", line])
+
+
 def test_short_lines_repeat_and_short_sentences_inside_a_line_do_not(spark):
     texts = ["Share this\nBalor konem. Midus tuvik", "Repar sagon\n share THIS \n\nTates. Midus tuvik", "Midus tuvik repar. Balor konem."]
     got = repeated_units.repeated_units(spark, documents(spark, texts)).collect()

@@ -9,7 +9,9 @@ groups.
    at most ``distance`` slots, but for a chance of ``MISSED``. The signature is cut into so
    many chunks that one of them has at most one wrong slot, so every pair within the
    distance shares a key made of a chunk with one slot left out.
-3. Nodes that share keys, directly or over others, form a family; links exist only inside it.
+3. Nodes that share a key are compared by signature. Those within the distance, directly or over
+   others, form a family; links exist only inside it. A passage that many documents have in common
+   makes them share keys, but not a family.
 4. In each family the node that shares most is compared with all others on full sets. Only
    those that it is not linked with are compared with the whole family, in blocks of
    bounded size, so a large group of copies costs a pass over it and not all of its pairs.
@@ -30,10 +32,13 @@ from shipflow.llm.components import connected_components, written
 from shipflow.llm.words import distinct, hashed_words, mix, word_windows
 
 SHINGLE_WORDS = 5
-SLOTS = 32
+SLOTS = 40
 MISSED = 1e-4
 BLOCK_SETS = 512
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 18
+BLOCK_SIGNATURES = 1 << 13
+#: Text cut into shingles at a time; its arrays take many times as much memory.
+TEXT_BYTES = 1 << 20
 
 _SEEDS = mix(np.arange(1, 2 * SLOTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -77,7 +82,7 @@ def chunk_keys(signatures: np.ndarray, distance: int) -> np.ndarray:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", TEXT_BYTES):
         shingles, bounds = shingle_sets(batch["text"])
         sizes = np.diff(bounds)
         some = np.flatnonzero(sizes)
@@ -106,8 +111,43 @@ def _keys(distance: int):
     return keys
 
 
+def near_pairs(groups: np.ndarray, signatures: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of signatures within the distance, in the same group, enough of them to connect all such rows.
+
+    ``groups`` is ascending. Each pass compares every row with the one that stands ``step`` rows further on.
+    """
+    top = np.arange(len(groups))
+    left, right = [top[:0]], [top[:0]]
+    rows, step = top, 1
+    while True:
+        rows = rows[: np.searchsorted(rows, len(groups) - step)]
+        rows = rows[groups[rows] == groups[rows + step]]
+        if not len(rows):
+            return np.concatenate(left), np.concatenate(right)
+        apart = rows[top[rows] != top[rows + step]]
+        near = apart[np.count_nonzero(signatures[apart] != signatures[apart + step], axis=1) <= distance]
+        if len(near):
+            left.append(near)
+            right.append(near + step)
+            a, b = top[near], top[near + step]
+            top[np.maximum(a, b)] = np.minimum(a, b)
+            while (top != top[top]).any():
+                top = top[top]
+        step += 1
+
+
+def _near(distance: int):
+    def near(block: pa.Table) -> pa.Table:
+        block = block.sort_by("low").combine_chunks()
+        nodes = block["node"].to_numpy()
+        signatures = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint16).reshape(-1, SLOTS)
+        a, b = near_pairs(block["low"].to_numpy(), signatures, distance)
+        return pa.table({"a": nodes[a], "b": nodes[b]})
+    return near
+
+
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", TEXT_BYTES):
         shingles, bounds = shingle_sets(batch["text"])
         sizes = np.diff(bounds)
         # A repeated id can bring another text along; it is not the one that the node stands for.
@@ -182,11 +222,11 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, percent: int = 80
     least = -(-percent // (100 - percent)) if percent < 100 else 1 << 62  # smaller sets are linked only when equal
     nodes = signed.where(F.col("n_shingles") >= least).groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.max("n_shingles").alias("n_shingles"))
-    keys = nodes.select("node", "signature").mapInArrow(_keys(allowed_distance(percent)), "key long, node long")
-    keys = written(spark, keys, "keys")
+    distance = allowed_distance(percent)
+    keys = nodes.select("node", "signature").mapInArrow(_keys(distance), "key long, node long")
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
     pairs = written(spark, keys.join(shared, "key").groupBy("node", "low").agg(F.sum("n").alias("n")), "shared-keys")
-    family = connected_components(spark, pairs.select(F.col("node").alias("a"), F.col("low").alias("b")))
+    family = connected_components(spark, _near_signatures(pairs, nodes, distance))
 
     asked = family.join(pairs.groupBy("node").agg(F.sum("n").alias("shared")), "node").join(
         nodes.select("node", "doc_id"), "node").select("doc_id", "node", F.col("root").alias("family"), "shared")
@@ -205,6 +245,25 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, percent: int = 80
         "kept", F.col("doc_id") == F.col("component_id"))
 
 
+def _near_signatures(pairs: DataFrame, nodes: DataFrame, distance: int) -> DataFrame:
+    """Nodes that share a key and whose signatures are within the distance, enough pairs to connect each family.
+
+    All nodes of a key have its lowest node in common, so they are compared by that one. Small groups are
+    compared many at a time; a large one is cut into blocks, and each two of them are compared.
+    """
+    groups = pairs.groupBy("low").agg(F.count("*").alias("size"))
+    blocks = F.ceil(F.col("size") / BLOCK_SIGNATURES).cast("int")
+    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    two = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.least(own, other).alias("first"), F.greatest(own, other).alias("second")))
+    bins = max(1, pairs.count() // BLOCK_SIGNATURES)
+    members = pairs.select("node", "low").join(groups.select("low", blocks.alias("blocks")), "low").withColumn("two", F.explode(two))
+    bin_ = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("low"), F.lit(bins))).otherwise(F.col("low"))
+    return members.join(nodes.select("node", "signature"), "node").select(
+        "low", "node", "signature", "blocks", "two", bin_.alias("bin")).groupBy(
+        F.col("blocks") > 1, "bin", "two").applyInArrow(_near(distance), "a long, b long")
+
+
 def _blocks():
     """Into how many blocks of bounded size a group of sets is cut."""
     return F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")

@@ -112,6 +112,25 @@ def test_signatures_within_the_distance_share_a_key():
         assert keys.any(axis=1).all()
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SIGNATURES, 4])
+def test_documents_that_share_a_passage_are_no_family(spark, monkeypatch, block):
+    rng = random.Random(6)
+    passage = " ".join(prose(rng, 60))
+    texts = [f"{passage} {' '.join(prose(rng, 45))}" for _ in range(40)]
+    texts += [f"{text} once" for text in texts[:3]]
+    largest, links = [], near_duplicates._links
+
+    def seen(spark, sets, percent):
+        largest.extend(row["count"] for row in sets.groupBy("family").count().collect())
+        return links(spark, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "_links", seen)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", block)
+    got = near_duplicates.near_duplicates(spark, documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row["component_id"] for row in got] == [*range(40), 0, 1, 2]
+    assert max(largest) < 10
+
+
 def test_changed_benchmark_passage_is_found(spark):
     rng = random.Random(9)
     item = prose(rng, 30)

@@ -8,15 +8,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+SPLIT_BYTES_KEY = "spark.sql.files.maxPartitionBytes"
+#: Stored events take a few bytes a row, so a task that reads 128 MB of them, as Spark has it, unpacks gigabytes.
+SPLIT_BYTES = 16 << 20
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Settings every job relies on: UTC times and adaptive execution."""
+    """Settings every job relies on: UTC times, adaptive execution, and tasks that read ``SPLIT_BYTES`` of a table at most."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(SPLIT_BYTES_KEY)) > SPLIT_BYTES:
+        spark.conf.set(SPLIT_BYTES_KEY, f"{SPLIT_BYTES}b")
     return spark
 
 

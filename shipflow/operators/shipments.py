@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipflow.functions import event_time, stage_position
-from shipflow.schema import EVENT_COLUMNS, STAGES
+from shipflow.schema import EVENT_COLUMNS
 
 ATTRIBUTES = ("origin", "destination", "vehicle_id", "weight", "priority", "revenue")
 STAGE_TIMES = ("created_time", "assigned_time", "in_transit_time", "out_for_delivery_time", "delivered_time")
@@ -20,12 +20,15 @@ def shipment_facts(events: DataFrame) -> DataFrame:
 
     An attribute is the value that most of the shipment's distinct rows carry, the least one of several,
     leaving out NULL and NaN. Rows are counted per shipment and value before any value is chosen, so
-    a shipment with very many rows needs no more memory than another.
+    a shipment with very many rows needs no more memory than another. Rows alike in all attributes become
+    one before that, as each row is then counted once for every attribute.
     """
+    time, stage = event_time("timestamp"), stage_position("status")
     distinct = events.where(F.col("shipment_id").isNotNull()).select(*EVENT_COLUMNS).distinct()
-    sets = [["shipment_id", name] for name in ATTRIBUTES] + [["shipment_id", "status", "timestamp"]]
-    counts = distinct.groupingSets(
-        [[F.col(name) for name in columns] for columns in sets], "shipment_id", *ATTRIBUTES, "status", "timestamp").agg(F.count("*").alias("n"))
+    alike = distinct.groupBy("shipment_id", *ATTRIBUTES).agg(
+        F.count("*").alias("n"), *[F.min(F.when(stage == k, time)).alias(name) for k, name in enumerate(STAGE_TIMES)])
+    counts = alike.groupingSets([[F.col("shipment_id"), F.col(name)] for name in ATTRIBUTES], "shipment_id", *ATTRIBUTES).agg(
+        F.sum("n").alias("n"), *[F.min(name).alias(name) for name in STAGE_TIMES])
 
     def usual(name: str):
         known = F.col(name).isNotNull()
@@ -33,10 +36,8 @@ def shipment_facts(events: DataFrame) -> DataFrame:
             known = known & ~F.isnan(name)
         return F.min(F.when(known, F.struct(-F.col("n"), F.col(name).alias("value"))))["value"].alias(name)
 
-    time, stage = event_time("timestamp"), stage_position("status")
     return counts.groupBy("shipment_id").agg(
-        *[usual(name) for name in ATTRIBUTES],
-        *[F.min(F.when(stage == k, time)).alias(name) for k, name in enumerate(STAGE_TIMES[: len(STAGES)])])
+        *[usual(name) for name in ATTRIBUTES], *[F.min(name).alias(name) for name in STAGE_TIMES])
 
 
 def vehicle_peak_load(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:

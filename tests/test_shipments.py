@@ -28,6 +28,14 @@ def test_repeated_rows_do_not_change_the_usual_value(spark):
         assert facts["SH-2"]["destination"] == "B" and facts["SH-2"]["delivered_time"] is None
 
 
+@pytest.mark.parametrize("job", [shipments.shipment_facts])
+def test_events_are_joined_by_shipment_before_they_are_multiplied(spark, job):
+    frame = job(spark.createDataFrame([event("SH-1", 0, 1)], EVENT_SCHEMA))
+    plan = frame._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    multiplied = [line for line in plan if "Expand" in line]
+    assert multiplied and not any("timestamp#" in line for line in multiplied)
+
+
 @pytest.mark.parametrize("bucket", [60, 3600, 10**7])
 def test_peak_load_matches_a_sweep_over_all_moments(spark, bucket):
     rng = random.Random(9)

@@ -28,7 +28,7 @@ def test_repeated_rows_do_not_change_the_usual_value(spark):
         assert facts["SH-2"]["destination"] == "B" and facts["SH-2"]["delivered_time"] is None
 
 
-@pytest.mark.parametrize("job", [shipments.shipment_facts, shipments.daily_backlog])
+@pytest.mark.parametrize("job", [shipments.shipment_facts, shipments.daily_backlog, shipments.vehicle_peak_load])
 def test_events_are_joined_by_shipment_before_they_are_multiplied(spark, job):
     frame = job(spark.createDataFrame([event("SH-1", 0, 1)], EVENT_SCHEMA))
     plan = frame._jdf.queryExecution().optimizedPlan().toString().splitlines()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shipflow.operators import events as ev
 from shipflow.operators import graph, lifecycle, metrics, models, quality, reports, shipments, sketches
 from shipflow.plans.inputs import log, stage_catalog
+from shipflow.session import configure_large_groups
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def delivery_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per shipment: its usual attributes and the time it reached each stage."""
-    return shipments.shipment_facts(log(spark, data_dir))
+    return shipments.shipment_facts(log(configure_large_groups(spark), data_dir))
 
 
 def vehicle_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def vehicle_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per destination and day: shipments created, delivered and still open, to see where work piles up."""
-    return shipments.daily_backlog(log(spark, data_dir))
+    return shipments.daily_backlog(log(configure_large_groups(spark), data_dir))
 
 
 def lane_transit_times(spark: SparkSession, data_dir: str) -> DataFrame:

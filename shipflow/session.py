@@ -11,6 +11,10 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 SPLIT_BYTES_KEY = "spark.sql.files.maxPartitionBytes"
 #: Stored events take a few bytes a row, so a task that reads 128 MB of them, as Spark has it, unpacks gigabytes.
 SPLIT_BYTES = 16 << 20
+SHUFFLE_BYTES_KEY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SHUFFLE_PARTS_KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+#: Shuffled data is cut into so many parts at least; small parts are then joined up to ``SPLIT_BYTES``.
+SHUFFLE_PARTS = 200
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -20,8 +24,24 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(SPLIT_BYTES_KEY)) > SPLIT_BYTES:
-        spark.conf.set(SPLIT_BYTES_KEY, f"{SPLIT_BYTES}b")
+    _split_at_most(spark, SPLIT_BYTES_KEY)
+    return spark
+
+
+def _split_at_most(spark: SparkSession, key: str) -> None:
+    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key)) > SPLIT_BYTES:
+        spark.conf.set(key, f"{SPLIT_BYTES}b")
+
+
+def configure_large_groups(spark: SparkSession) -> SparkSession:
+    """Settings for jobs that group whole events by shipment: tasks that take about ``SPLIT_BYTES`` of shuffled data.
+
+    A task keeps all its groups in memory, so with few and large parts it needs more memory the longer the log is.
+    """
+    configure(spark)
+    _split_at_most(spark, SHUFFLE_BYTES_KEY)
+    parts = int(spark.conf.get(SHUFFLE_PARTS_KEY, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set(SHUFFLE_PARTS_KEY, str(max(parts, SHUFFLE_PARTS)))
     return spark
 
 

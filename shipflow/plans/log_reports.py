@@ -117,7 +117,7 @@ def shipment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle: the greatest total weight aboard at one moment, to find overloaded vehicles."""
-    return shipments.vehicle_peak_load(log(spark, data_dir))
+    return shipments.vehicle_peak_load(log(configure_large_groups(spark), data_dir))
 
 
 def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def test_tasks_read_a_bounded_part_of_a_table(spark):
     assert configure(own).conf.get(SPLIT_BYTES_KEY) == "1m"
 
 
-@pytest.mark.parametrize("job", [log_reports.shipment_facts, log_reports.daily_backlog])
+@pytest.mark.parametrize("job", [log_reports.shipment_facts, log_reports.daily_backlog, log_reports.vehicle_peak_load])
 def test_tasks_take_a_bounded_part_of_the_shuffled_events(spark, sf001, job):
     own = spark.newSession()
     own.conf.set("spark.sql.shuffle.partitions", "8")
